@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialise
 
 RESET = 0.15
 DAMPING = 1.0 - RESET
@@ -27,8 +27,7 @@ ROUNDS_PER_BLOCK = 8
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df)
 
 
 def iterate(state: DataFrame, step, done, max_rounds: int, block: int = ROUNDS_PER_BLOCK,

@@ -4,14 +4,14 @@ A series is the set of rows sharing ``key`` (a vehicle), ordered by
 ``order`` (ascending, nulls first).  One vehicle may hold a large share of all
 rows, so nothing here sorts a whole series in one task.  Each series is cut
 into buckets by a column that never decreases along the order (the day of the
-sample time).  Work runs per (key, bucket).  A small per-bucket summary then
-supplies what crosses a bucket edge: the last row of the previous non-empty
-bucket, the first row of the next one, or the count of earlier markers.  The
-summary has one row per vehicle-day, so its own per-vehicle window is small.
-
-Each operator starts with one shuffle on (key, bucket).  The in-bucket
-window and the bucket summary both read that same exchange, which Spark
-reuses, so the input is computed once per step, however long the chain.
+sample time).  Work runs per (key, bucket).  What crosses a bucket edge (the
+neighbour of a bucket's first or last row, or the count of earlier markers)
+comes from a few rows per bucket, windowed per series; a series has one
+bucket per day, so that window is small.
+
+Each operator starts with one shuffle on (key, bucket).  Both branches of a
+step read that same exchange, which Spark reuses, so the input is computed
+once per step, however long the chain.
 """
 
 from __future__ import annotations
@@ -37,39 +37,35 @@ def with_neighbours(df: DataFrame, key: Sequence[str], order: Sequence[str],
     arbitrarily.  ``bucket`` is a column of ``df`` that never decreases along
     ``order``.  The output has the input columns plus ``prev_<v>`` and
     ``next_<v>``, null where the row has no such neighbour.
+
+    Neighbours are first taken within each (key, bucket).  Only a bucket's
+    first and last rows can lack one.  Those edge rows, two per bucket, get
+    theirs from a window over the edge rows of the whole series, which is
+    small because a series has one bucket per day.  Inner and edge rows are
+    then put back together with a union, without a join.
     """
     key = list(key)
     part = key + [bucket]
     vals = F.struct(*[F.col(v) for v in values])
     w = Window.partitionBy(*part).orderBy(*_sorted(order))
-    d = df.repartition(*part)
-    if previous:
-        d = d.withColumn("__in_prev", F.lag(vals).over(w))
-    if following:
-        d = d.withColumn("__in_next", F.lead(vals).over(w))
-
-    # First and last row of each bucket, taken from the same partitioned data.
-    ordered = F.struct(F.struct(*[F.col(c) for c in order]).alias("o"), vals.alias("v"))
-    edges = d.groupBy(*part).agg(F.min(ordered)["v"].alias("__first"),
-                                 F.max(ordered)["v"].alias("__last"))
-    wb = Window.partitionBy(*key).orderBy(bucket)
-    cols = list(part)
-    if previous:
-        edges = edges.withColumn("__edge_prev", F.lag("__last").over(wb))
-        cols.append("__edge_prev")
-    if following:
-        edges = edges.withColumn("__edge_next", F.lead("__first").over(wb))
-        cols.append("__edge_next")
-    d = d.join(edges.select(*cols), on=part, how="inner")
+    d = df.repartition(*part).withColumn("__in_prev", F.lag(vals).over(w)) \
+                             .withColumn("__in_next", F.lead(vals).over(w))
+    edge = F.col("__in_prev").isNull() | F.col("__in_next").isNull()
+    we = Window.partitionBy(*key).orderBy(F.col(bucket).asc_nulls_first(), *_sorted(order))
+    edges = d.where(edge).withColumn("__e_prev", F.lag(vals).over(we)) \
+                         .withColumn("__e_next", F.lead(vals).over(we))
+    inner = d.where(~edge).withColumn("__e_prev", F.lit(None).cast(edges.schema["__e_prev"].dataType)) \
+                          .withColumn("__e_next", F.lit(None).cast(edges.schema["__e_next"].dataType))
+    both = inner.unionByName(edges)
 
     out = [F.col(c) for c in df.columns]
     if previous:
-        prev = F.coalesce(F.col("__in_prev"), F.col("__edge_prev"))
+        prev = F.coalesce(F.col("__in_prev"), F.col("__e_prev"))
         out += [prev[v].alias(prev_prefix + v) for v in values]
     if following:
-        nxt = F.coalesce(F.col("__in_next"), F.col("__edge_next"))
+        nxt = F.coalesce(F.col("__in_next"), F.col("__e_next"))
         out += [nxt[v].alias(next_prefix + v) for v in values]
-    return d.select(*out)
+    return both.select(*out)
 
 
 def label_by_rules(prev: Column, cur: Column, nxt: Column,

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import minutes_between, space_tokens
 from ..operators import telemetry as tm
+from ..operators.graph import cut_lineage
 from ..operators.sequences import pair_by_ordinal
 from ..session import read_table, run_folder
 from .tables import distinct_messages, parse_ratings
@@ -66,7 +67,7 @@ def status_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     Index 0 is the most frequent label, ties in code-point order; the last
     label encodes as all zeros.
     """
-    status = tm.label_charge_status(_samples(spark, tables_dir)).select("status")
+    status = _status(spark, tables_dir).select("status")
     indexer = StringIndexer(inputCol="status", outputCol="idx", stringOrderType="frequencyDesc").fit(status)
     counts = status.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     indexed = indexer.transform(counts)
@@ -246,11 +247,14 @@ def embedding_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.label_charge_status(_samples(spark, tables_dir))
+    """Charge-status labels, materialised once: estimators pass over their input many times."""
+    return cut_lineage(tm.public(tm.label_charge_status(_samples(spark, tables_dir))))
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.trips(tm.drive_status(tm.stop_flags(_status(spark, tables_dir))))
+    """Trips, materialised once for the same reason."""
+    stops = cut_lineage(tm.stop_flags(_status(spark, tables_dir)))
+    return cut_lineage(tm.trips(cut_lineage(tm.drive_status(stops))))
 
 
 def trip_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +264,7 @@ def trip_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     split 70/30; predictions are decoded back to vehicle codes.  Reports
     accuracy, test error and the tree's rules.
     """
-    trips = assemble(_trips(spark, tables_dir), TRIP_FEATURES)
+    trips = cut_lineage(assemble(_trips(spark, tables_dir), TRIP_FEATURES))
     labels = StringIndexer(inputCol="SystemNo", outputCol="label").fit(trips)
     features = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=6).fit(trips)
     train, test = trips.randomSplit([0.7, 0.3], seed=SEED)
@@ -311,7 +315,7 @@ def soc_kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_gaussian_mixture(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Three-component Gaussian mixture on trip features: weight, mean and covariance."""
-    trips = assemble(_trips(spark, tables_dir), TRIP_FEATURES)
+    trips = cut_lineage(assemble(_trips(spark, tables_dir), TRIP_FEATURES))
     model = GaussianMixture(k=k, seed=SEED).fit(trips)
     weights = model.weights
     g = model.gaussiansDF.collect()
@@ -339,7 +343,7 @@ def charge_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
                             minutes.cast("double").alias("label")) \
         .where((F.col("delta_Soc") > 0) & (F.col("label") > 0) & (F.col("label") < tm.SESSION_MAX_MINUTES)) \
         .withColumn("censor", F.lit(1.0))
-    data = assemble(sessions, ["start_soc"])
+    data = cut_lineage(assemble(sessions, ["start_soc"]))
     aft = AFTSurvivalRegression(quantileProbabilities=[0.3, 0.6], quantilesCol="quantiles")
     model = aft.fit(data)
     q = vector_to_array("quantiles")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import telemetry as tm
-from ..session import read_table, run_folder, table_path
+from ..session import materialise, read_table, run_folder, table_path
 from ..sources.files import write_parquet
 
 
@@ -43,7 +43,8 @@ def charge_status_job(spark: SparkSession, input_path: str, output_path: str) ->
 def drive_status_job(spark: SparkSession, status_path: str, output_path: str) -> DataFrame:
     """Labelled samples -> drive status table, written as Parquet."""
     status = spark.read.parquet(status_path)
-    return _persist(spark, tm.drive_status(tm.stop_flags(status)), output_path)
+    stops = materialise(tm.stop_flags(status))
+    return _persist(spark, tm.drive_status(stops), output_path)
 
 
 def trips_job(spark: SparkSession, drive_path: str, output_path: str) -> DataFrame:
@@ -53,7 +54,7 @@ def trips_job(spark: SparkSession, drive_path: str, output_path: str) -> DataFra
 
 def regen_episodes_job(spark: SparkSession, drive_path: str, output_path: str) -> DataFrame:
     """Drive status -> regeneration episodes, written as Parquet."""
-    markers = tm.regen_markers(tm.power_mode(spark.read.parquet(drive_path)))
+    markers = materialise(tm.regen_markers(tm.power_mode(spark.read.parquet(drive_path))))
     return _persist(spark, tm.regen_episodes(markers), output_path)
 
 
@@ -91,6 +92,11 @@ def charge_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charge_status_job(spark, table_path(tables_dir, "vehicle_samples"), f"{out}/status")
 
 
+def _status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled samples, materialised: every later step starts from them."""
+    return materialise(tm.label_charge_status(_samples(spark, tables_dir)))
+
+
 def unknown_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of samples the charge rules leave unlabelled."""
     return tm.unknown_ratio(tm.label_charge_status(_samples(spark, tables_dir)))
@@ -98,16 +104,22 @@ def unknown_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def charge_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charging sessions: charge gained and minutes taken."""
-    return tm.charge_sessions(tm.label_charge_status(_samples(spark, tables_dir)))
+    return tm.charge_sessions(_status(spark, tables_dir))
 
 
 def stop_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stopped or moving flag of every non-charging sample."""
-    return tm.public(tm.stop_flags(tm.label_charge_status(_samples(spark, tables_dir))))
+    return tm.public(tm.stop_flags(_status(spark, tables_dir)))
 
 
 def _drive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.drive_status(tm.stop_flags(tm.label_charge_status(_samples(spark, tables_dir))))
+    """Drive-status rows, each neighbour step materialised before the next."""
+    stops = materialise(tm.stop_flags(_status(spark, tables_dir)))
+    return materialise(tm.drive_status(stops))
+
+
+def _modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tm.power_mode(_drive(spark, tables_dir))
 
 
 def drive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,19 +136,19 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def power_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driving or energy-recovery mode of every moving sample."""
-    return tm.public(tm.power_mode(_drive(spark, tables_dir)))
+    return tm.public(_modes(spark, tables_dir))
 
 
 def regen_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples bounding each regenerative-braking run."""
-    markers = tm.regen_markers(tm.power_mode(_drive(spark, tables_dir)))
+    markers = tm.regen_markers(_modes(spark, tables_dir))
     return markers.select(*tm.MARKER_COLUMNS)
 
 
 def regen_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regeneration episodes, written as Parquet for the recovery job."""
     out = run_folder(spark, "regen_episodes")
-    episodes = tm.regen_episodes(tm.regen_markers(tm.power_mode(_drive(spark, tables_dir))))
+    episodes = tm.regen_episodes(materialise(tm.regen_markers(_modes(spark, tables_dir))))
     return _persist(spark, episodes, f"{out}/episodes")
 
 
@@ -145,7 +157,8 @@ def recovery_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "recovery_ratio")
     drive = _persist(spark, _drive(spark, tables_dir), f"{out}/drive")
     _persist(spark, tm.trips(drive), f"{out}/trips")
-    _persist(spark, tm.regen_episodes(tm.regen_markers(tm.power_mode(drive))), f"{out}/episodes")
+    markers = materialise(tm.regen_markers(tm.power_mode(drive)))
+    _persist(spark, tm.regen_episodes(markers), f"{out}/episodes")
     return recovery_ratio_job(spark, f"{out}/trips", f"{out}/episodes", f"{out}/ratio")
 
 

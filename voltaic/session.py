@@ -72,6 +72,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/voltaic/{job}/{uuid.uuid4().hex}"
 
 
+def materialise(df):
+    """Write ``df`` as a reliable checkpoint in the shared folder and drop its lineage.
+
+    Used between the steps of long chains: later steps plan against a
+    small, fixed input, and a lost executor never forces recomputation of
+    earlier steps.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
