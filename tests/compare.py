@@ -6,9 +6,16 @@ import math
 from datetime import timezone
 from collections import Counter
 
+import os
+
 import duckdb
 
 
+def tables_dir(scale: str) -> str:
+    """Folder of one scale of the test tables, below the TEST_DATA_DIR folder."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(tables_dir: str, sql: str, tables) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

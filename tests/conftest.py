@@ -2,25 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
 from voltaic.session import build_session
 
-TABLES = ["signal_readings", "vehicle_samples", "members", "follow_edges", "rating_lines",
-          "stream_messages", "person_docs", "fault_itemsets", "embeddings"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8"}
