@@ -67,3 +67,17 @@ def minutes_between(start: Column, end: Column) -> Column:
     s = F.unix_seconds(F.date_trunc("minute", start))
     e = F.unix_seconds(F.date_trunc("minute", end))
     return ((e - s) / F.lit(60)).cast("int")
+
+
+def decimal_text(col: Column) -> Column:
+    """A double as shortest round-trip decimal text with at least one fraction digit.
+
+    Spark prints doubles in that form except for very large or small
+    magnitudes, which it writes with an exponent (``1.0E7``); those are
+    rewritten as plain decimals (``10000000.0``).  ``NaN`` and infinities
+    keep their names.
+    """
+    text = col.cast("string")
+    plain = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    return F.when(~text.contains("E"), text).otherwise(F.coalesce(plain, text))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.functions import pandas_udf
+
+from ..functions.text import decimal_text
 
 PROFILE_STATS = ["max", "min", "avg", "stddev", "variance", "skewness", "kurtosis"]
 
@@ -34,19 +33,12 @@ def profile_column(df: DataFrame, col: str) -> DataFrame:
     return stats.withColumn("ColnumName", F.lit(col))
 
 
-@pandas_udf(T.StringType())
-def _shortest_decimal(values: pd.Series) -> pd.Series:
-    """Shortest round-trip decimal text with at least one fraction digit."""
-    return values.map(lambda v: None if v is None or pd.isna(v)
-                      else np.format_float_positional(float(v), unique=True, trim="0"))
-
-
 def profile_table(df: DataFrame, types: Sequence[str] = ("double", "string")) -> DataFrame:
     """The column profile of every column of the given types, one row per column.
 
     One aggregate computes every statistic of every column in a single scan.
     The wide result row is then turned into one row per column.  Extremes are
-    text: doubles in shortest round-trip form, strings in code-point order.
+    text: doubles in shortest round-trip decimal form, strings in code-point order.
     Moments read each value as a number, so text that is not a number is
     skipped.
     """
@@ -60,10 +52,22 @@ def profile_table(df: DataFrame, types: Sequence[str] = ("double", "string")) ->
     wide = df.agg(*aggs)
     rows = []
     for i, f in enumerate(cols):
+        is_double = isinstance(f.dataType, T.DoubleType)
+
+        def extreme(stat: str) -> Column:
+            c = F.col(f"c{i}_{stat}")
+            return c.cast("double") if is_double else F.lit(None).cast("double")
+
         def text(stat: str) -> Column:
             c = F.col(f"c{i}_{stat}")
-            return _shortest_decimal(c) if isinstance(f.dataType, T.DoubleType) else c.cast("string")
-        rows.append(F.struct(F.lit(f.name).alias("ColnumName"), text("max").alias("max"),
-                             text("min").alias("min"),
+            return F.lit(None).cast("string") if is_double else c.cast("string")
+
+        rows.append(F.struct(F.lit(f.name).alias("ColnumName"),
+                             extreme("max").alias("max_num"), extreme("min").alias("min_num"),
+                             text("max").alias("max_text"), text("min").alias("min_text"),
                              *[F.col(f"c{i}_{s}").alias(s) for s in PROFILE_STATS[2:]]))
-    return wide.select(F.inline(F.array(*rows)))
+    long = wide.select(F.inline(F.array(*rows)))
+    return long.select("ColnumName",
+                       F.coalesce(decimal_text(F.col("max_num")), F.col("max_text")).alias("max"),
+                       F.coalesce(decimal_text(F.col("min_num")), F.col("min_text")).alias("min"),
+                       *PROFILE_STATS[2:])
