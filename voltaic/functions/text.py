@@ -81,3 +81,11 @@ def decimal_text(col: Column) -> Column:
     plain = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), "0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     return F.when(~text.contains("E"), text).otherwise(F.coalesce(plain, text))
+
+
+def row_to_map(cols: list[str]) -> Column:
+    """The named columns as a map from column name to the value as text (null stays null)."""
+    pairs = []
+    for c in cols:
+        pairs += [F.lit(c), F.col(c).cast("string")]
+    return F.create_map(*pairs)

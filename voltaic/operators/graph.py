@@ -68,6 +68,34 @@ def with_defaults(vertices: DataFrame, edges: DataFrame, defaults: dict[str, Col
     return joined.select("id", *cols, F.col("__known").isNull().alias("is_default"))
 
 
+def load_edge_list(spark, path: str, canonical: bool = False) -> DataFrame:
+    """Read whitespace-separated ``src dst`` pairs; ``#`` lines are comments; weight 1.
+
+    Duplicates are kept.  ``canonical`` puts the lower id first, as
+    undirected algorithms expect.
+    """
+    lines = spark.read.text(path).where(~F.col("value").startswith("#") & (F.trim("value") != ""))
+    parts = F.split(F.trim(F.col("value")), r"\s+")
+    e = lines.select(F.get(parts, 0).cast("long").alias("src"), F.get(parts, 1).cast("long").alias("dst"))
+    if canonical:
+        e = e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return e.withColumn("weight", F.lit(1))
+
+
+def load_vertex_attributes(spark, path: str, sep: str = ",") -> DataFrame:
+    """Read ``id<sep>attr<sep>attr...`` lines into ``id`` and an ``attrs`` array."""
+    parts = F.split(F.col("value"), sep, -1)
+    return spark.read.text(path).where(F.trim("value") != "").select(
+        F.trim(F.get(parts, 0)).cast("long").alias("id"),
+        F.slice(parts, 2, F.size(parts) - 1).alias("attrs"))
+
+
+def join_vertices(vertices: DataFrame, table: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Attach ``table`` (keyed by ``id``) to every vertex; vertices it lacks get ``defaults``."""
+    joined = vertices.join(table, on="id", how="left")
+    return joined.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
+
+
 def triplets(vertices: DataFrame, edges: DataFrame, attr: str, missing: Column) -> DataFrame:
     """Each edge with ``src_<attr>`` and ``dst_<attr>``; unknown end points get ``missing``."""
     v = vertices.select(F.col("id"), F.col(attr))

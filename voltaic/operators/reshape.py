@@ -21,6 +21,18 @@ def pivot_sum(df: DataFrame, keys: Sequence[str], name: str, value: str,
     return wide.na.fill(fill) if fill is not None else wide
 
 
+def pivot_dense(df: DataFrame, keys: Sequence[str], name: str, value: str,
+                values: Sequence[str]) -> DataFrame:
+    """Long to wide after removing repeated rows; a value absent from a group gives 0.
+
+    One aggregate of conditional sums, so every listed value costs one
+    column of the same pass and no extra scan discovers the values.
+    """
+    distinct = df.select(*keys, name, value).distinct()
+    sums = [F.sum(F.when(F.col(name) == v, F.col(value)).otherwise(F.lit(0))).alias(str(v)) for v in values]
+    return distinct.groupBy(*keys).agg(*sums)
+
+
 def transpose(df: DataFrame, index: str, label: str = "vals", max_width: int = 1000,
               value_type: str = "double") -> DataFrame:
     """Values of ``index`` become column headers; the other columns become rows.

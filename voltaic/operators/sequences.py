@@ -125,3 +125,10 @@ def pair_by_ordinal(df: DataFrame, key: Sequence[str], order: Sequence[str],
 
     return side(start, "start_").join(side(end, "end_"), on=key + ["__ordinal"], how="inner") \
                                 .drop("__ordinal")
+
+
+def forward_delta(df: DataFrame, key: Sequence[str], order: Sequence[str], cols: Sequence[str],
+                  bucket: str, prefix: str = "delta_") -> DataFrame:
+    """Next row's value minus this row's for each of ``cols``; null on a series' last row."""
+    n = with_neighbours(df, key, order, cols, bucket, previous=False, next_prefix="__next_")
+    return n.select(*df.columns, *[(F.col("__next_" + c) - F.col(c)).alias(prefix + c) for c in cols])

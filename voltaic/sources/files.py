@@ -84,6 +84,33 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     return reader.load(path)
 
 
+def convert_format(spark: SparkSession, src: str, fmt: str, cols: Sequence[str], dst: str,
+                   mode: str = "error") -> DataFrame:
+    """Load ``src`` in ``fmt`` (json, parquet, csv...), keep ``cols``, save as Parquet at ``dst``."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    reader.load(src).select(*cols).write.mode(mode).parquet(dst)
+    return spark.read.parquet(dst)
+
+
+def sql_with_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Register each keyword argument as a temporary view of that name, then run ``query``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def share_global_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as a global view and read it back from a new session of the application.
+
+    Global views live in the ``global_temp`` database and are visible to
+    every session until the application stops.
+    """
+    df.createOrReplaceGlobalTempView(name)
+    return df.sparkSession.newSession().table(f"global_temp.{name}")
+
+
 def describe_schema(df: DataFrame) -> DataFrame:
     """List a table's columns: 1-based position, name, SQL type, nullability.
 

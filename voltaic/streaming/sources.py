@@ -73,3 +73,17 @@ def replay_table(df: DataFrame, folder: str, batches: int, order: str) -> str:
             part = part.where(F.col("__k") < hi)
         part.drop("__k").sortWithinPartitions(order).write.parquet(f"{folder}/part-{i:05d}")
     return folder
+
+
+def start_preview(stream: DataFrame, rows: int = 10, name: str | None = None, to_memory: bool = False):
+    """Show the head of every micro-batch on the console, or keep it in a memory table.
+
+    The memory form (queried as ``name``) is for checks and notebooks; both
+    keep everything on the driver, so they are for previews only.
+    """
+    writer = stream.writeStream.outputMode("append")
+    if to_memory:
+        writer = writer.format("memory").queryName(name or "preview")
+    else:
+        writer = writer.format("console").option("numRows", str(rows)).option("truncate", "false")
+    return writer.start()
