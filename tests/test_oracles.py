@@ -24,6 +24,7 @@ PAIRS = [
     (telemetry.regen_markers, telemetry_sql.REGEN_MARKERS_SQL),
     (telemetry.regen_episodes, telemetry_sql.REGEN_EPISODES_SQL),
     (telemetry.recovery_ratio, telemetry_sql.RECOVERY_RATIO_SQL),
+    (telemetry.recovery_ratio_by_date, telemetry_sql.RECOVERY_RATIO_BY_DATE_SQL),
     (telemetry.signals_to_charge_sessions, telemetry_sql.SIGNALS_TO_CHARGE_SESSIONS_SQL),
     (telemetry.signals_to_recovery, telemetry_sql.SIGNALS_TO_RECOVERY_SQL),
     (telemetry.signal_pivot_sums, telemetry_sql.SIGNAL_PIVOT_SUMS_SQL),

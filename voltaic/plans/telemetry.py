@@ -162,6 +162,19 @@ def recovery_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovery_ratio_job(spark, f"{out}/trips", f"{out}/episodes", f"{out}/ratio")
 
 
+def recovery_ratio_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recovery-to-driving ratios per vehicle and calendar start and end date (UTC).
+
+    The same totals and filter as ``recovery_ratio``, but grouped by date,
+    so the same day of different months is no longer merged.
+    """
+    drive = _drive(spark, tables_dir)
+    dated = {"start_date": F.to_date("start_CurrentTime"), "end_date": F.to_date("end_CurrentTime")}
+    trip_table = tm.trips(drive).withColumns(dated)
+    episodes = tm.regen_episodes(materialise(tm.regen_markers(tm.power_mode(drive)))).withColumns(dated)
+    return tm.recovery_ratio(trip_table, episodes, keys=("SystemNo", "start_date", "end_date"))
+
+
 def signals_to_charge_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw readings -> wide -> charge status -> sessions, writing each table."""
     out = run_folder(spark, "signals_to_charge_sessions")

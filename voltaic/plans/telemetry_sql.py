@@ -245,3 +245,16 @@ SELECT {_cols('', _WIDE)} FROM vehicle_samples"""
 
 SAMPLE_TOTALS_SQL = """SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT SystemNo) AS BIGINT) AS n_vehicles,
        max(Mileage) AS max_mileage, sum(Motor_OutputPower) AS sum_power FROM vehicle_samples"""
+
+_RATIO_BY_DATE = _RATIO.replace("start_day, end_day", "start_date, end_date") \
+    .replace("d.start_day, d.end_day", "d.start_date, d.end_date") \
+    .replace("r.start_day = d.start_day", "r.start_date = d.start_date") \
+    .replace("r.end_day = d.end_day", "r.end_date = d.end_date") \
+    .replace("FROM kept_trips", "FROM dated_trips").replace("FROM kept_episodes", "FROM dated_episodes")
+
+RECOVERY_RATIO_BY_DATE_SQL = f"""WITH {_VEHICLE_WIDE.strip()},{_STATUS},{_STOPS},{_DRIVE},{_TRIPS},{_MODES},{_MARKERS},{_EPISODES},
+dated_trips AS (SELECT *, CAST(start_CurrentTime {_UTC} AS DATE) AS start_date,
+                       CAST(end_CurrentTime {_UTC} AS DATE) AS end_date FROM kept_trips),
+dated_episodes AS (SELECT *, CAST(start_CurrentTime {_UTC} AS DATE) AS start_date,
+                          CAST(end_CurrentTime {_UTC} AS DATE) AS end_date FROM kept_episodes),{_RATIO_BY_DATE}
+SELECT * FROM ratio WHERE soc_percent < 1 AND milige_percent < 1 AND time_percent < 1"""
