@@ -1,11 +1,11 @@
 """User-defined aggregates that stay mergeable, and order-based picks.
 
 Spark's Python aggregate UDFs have no partial step: every row of a group
-travels to one task.  The aggregates here therefore run in two phases.
-Phase one reduces each partition to one small buffer per key, inside the
-partition's own task.  Phase two merges those buffers per key, so no task
-ever receives more than one buffer per input partition for a key, however
-hot the key is.
+travels to one task.  The aggregates here therefore run in phases.  Each
+partition first reduces its rows to one small buffer per key, inside the
+partition's own task.  Buffers are then merged per key and hash bucket, and
+finally per key.  No task ever receives more than a bounded number of
+buffers for a key, however hot the key is.
 """
 
 from __future__ import annotations
@@ -22,24 +22,41 @@ from pyspark.sql.types import DoubleType, LongType
 def mergeable_aggregate(df: DataFrame, keys: Sequence[str], buffer_schema: str,
                         reduce: Callable[[pd.DataFrame], pd.DataFrame],
                         merge: Callable[[pd.DataFrame], pd.DataFrame],
-                        output_schema: str) -> DataFrame:
-    """Aggregate whole records per key in two phases.
-
-    ``reduce`` turns the rows of one key within one batch into buffer rows
-    (keys plus buffer columns).  ``merge`` turns all buffers of one key into
-    the output row(s).  ``merge`` must also accept its own input
-    re-partitioned, that is, be associative over buffers.
+                        finish: Callable[[pd.DataFrame], pd.DataFrame],
+                        output_schema: str, fan_in: int = 512) -> DataFrame:
+    """Aggregate whole records per key with user functions, in bounded pieces.
+
+    ``reduce`` turns the rows of one key into buffer rows (keys plus buffer
+    columns); ``merge`` turns buffers of one key into one buffer of the same
+    schema and must be associative; ``finish`` turns a key's final buffer
+    into output rows.  Each partition first folds its rows into one buffer
+    per key.  Buffers are then merged per (key, hash bucket) and finally per
+    key, so no merge sees more than ``fan_in`` buffers of a key per task,
+    however hot the key.
     """
     keys = list(keys)
 
     def partial(batches):
+        held = []
         for pdf in batches:
             if len(pdf):
-                groups = pdf.groupby(keys, dropna=False, sort=False)
-                yield pd.concat([reduce(g) for _, g in groups], ignore_index=True)
+                held.append(pd.concat([reduce(g) for _, g in pdf.groupby(keys, dropna=False, sort=False)],
+                                      ignore_index=True))
+        if held:
+            both = pd.concat(held, ignore_index=True)
+            yield pd.concat([merge(g) for _, g in both.groupby(keys, dropna=False, sort=False)],
+                            ignore_index=True)
 
     buffers = df.mapInPandas(partial, buffer_schema)
-    return buffers.groupBy(*keys).applyInPandas(merge, output_schema)
+    names = buffers.columns
+    salted = buffers.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in names]), F.lit(fan_in)))
+    level = salted.groupBy(*keys, "__salt").applyInPandas(lambda g: merge(g.drop(columns="__salt")),
+                                                         buffer_schema)
+
+    def final(pdf: pd.DataFrame) -> pd.DataFrame:
+        return finish(merge(pdf))
+
+    return level.groupBy(*keys).applyInPandas(final, output_schema)
 
 
 def register_mean_of_partials(spark: SparkSession, mean_name: str = "mean_of_partials",

@@ -158,6 +158,10 @@ def _salary_buffers(pdf):
     return pdf.head(1)[["state"]].assign(total=float(s.sum()), n=int(s.count()))
 
 
+def _salary_merge(pdf):
+    return pdf.head(1)[["state"]].assign(total=float(pdf["total"].sum()), n=int(pdf["n"].sum()))
+
+
 def _salary_mean(pdf):
     n = int(pdf["n"].sum())
     mean = float(pdf["total"].sum() / n) if n else None
@@ -168,8 +172,8 @@ def mean_salary_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean salary per address state by a two-phase aggregate over whole records."""
     valid = _people(spark, tables_dir).where("valid").select("state", "salary")
     return aggregates.mergeable_aggregate(
-        valid, ["state"], "state string, total double, n long", _salary_buffers, _salary_mean,
-        "state string, mean_salary double, n long")
+        valid, ["state"], "state string, total double, n long", _salary_buffers, _salary_merge,
+        _salary_mean, "state string, mean_salary double, n long")
 
 
 # ---------------------------------------------------------------- ratings
