@@ -189,9 +189,17 @@ def _rank_weights(edges: DataFrame) -> DataFrame:
     return pairs.join(out, on="src").select("src", "dst", (F.col("__k") / F.col("__out")).alias("w"))
 
 
-def _send(state: DataFrame, program: DataFrame, own: list[Column], message: list[Column],
-          send_if: Column) -> DataFrame:
-    """One superstep: every vertex emits its own row plus messages along its out-edges."""
+def send_messages(state: DataFrame, program: DataFrame, own: list[Column], message: list[Column],
+                  send_if: Column) -> DataFrame:
+    """One Pregel superstep's output: every vertex's own row plus its messages.
+
+    ``state`` has ``id`` and the vertex values; ``program`` comes from
+    ``vertex_program_edges``.  ``own`` and ``message`` are columns built from
+    the vertex values (and, for messages, the edge weight ``w``); messages go
+    only along edges where ``send_if`` holds.  The result has ``id`` and the
+    fields of ``own``/``message``; grouping it by ``id`` merges messages and
+    gives the next state.  ``iterate`` runs such steps to convergence.
+    """
     j = state.withColumnRenamed("id", "src").join(program, on="src")
     own_row = F.when(F.col("own"), F.struct(F.col("src").alias("id"), *own))
     msg_row = F.when(F.col("dst").isNotNull() & send_if, F.struct(F.col("dst").alias("id"), *message))
@@ -209,7 +217,7 @@ def pagerank_static(ids: DataFrame, edges: DataFrame, iterations: int = 10,
     program = vertex_program_edges(ids, _rank_weights(edges))
 
     def step(ranks: DataFrame) -> DataFrame:
-        sent = _send(ranks, program, [F.lit(0.0).alias("c")],
+        sent = send_messages(ranks, program, [F.lit(0.0).alias("c")],
                      [(F.col("rank") * F.col("w")).alias("c")], F.lit(True))
         return sent.groupBy("id").agg(
             (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("rank"))
@@ -242,7 +250,7 @@ def pagerank_tolerance(ids: DataFrame, edges: DataFrame, tol: float = 1e-4,
     program = vertex_program_edges(ids, _rank_weights(edges))
 
     def step(state: DataFrame) -> DataFrame:
-        sent = _send(state, program,
+        sent = send_messages(state, program,
                      [F.col("rank").alias("r"), F.lit(0.0).alias("m")],
                      [F.lit(0.0).alias("r"), (F.col("delta") * F.col("w")).alias("m")],
                      F.col("delta") > tol)
@@ -351,7 +359,7 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source: int, weight: str =
     is_source = F.col("id") == F.lit(source)
 
     def step(state: DataFrame) -> DataFrame:
-        sent = _send(state, program,
+        sent = send_messages(state, program,
                      [F.col("dist").alias("old"), F.lit(None).cast("double").alias("cand")],
                      [F.lit(None).cast("double").alias("old"), (F.col("dist") + F.col("w")).alias("cand")],
                      F.col("changed"))

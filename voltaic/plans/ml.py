@@ -194,6 +194,9 @@ def logistic_threshold_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       "kind string, x double, y double")
     roc = s.roc.select(F.lit("roc").alias("kind"), F.col("FPR").alias("x"), F.col("TPR").alias("y"))
     best = s.fMeasureByThreshold.orderBy(F.col("F-Measure").desc(), F.col("threshold").desc()).limit(1)
+    chosen = best.first()
+    if chosen is not None:
+        model.setThreshold(float(chosen["threshold"]))
     best = best.select(F.lit("best_threshold").alias("kind"), F.col("threshold").alias("x"),
                        F.col("F-Measure").alias("y"))
     auc = spark.createDataFrame([("auc", None, float(s.areaUnderROC))], "kind string, x double, y double")
