@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, on the smallest tables and on the odd-rows tables."""
+"""Each query against its expected-result SQL, on the smallest tables and on the odd-rows tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
-def test_query_matches_reference_sql(spark, scale, query, sql):
+def test_query_matches_expected_result_sql(spark, scale, query, sql):
     folder = tables_dir(scale)
     ok, message = same_rows(rows_of(query(spark, folder)), duck(folder, sql, TABLES))
     assert ok, message

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the follower-graph queries.
+"""Expected-result SQL (DuckDB dialect) for the follower-graph queries.
 
 Iterative results with a fixed number of rounds are unrolled into one CTE
 per round.  Tolerance-driven and path algorithms are checked in the tests

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs, stated as batch queries."""
+"""Expected-result SQL (DuckDB dialect) for the streaming jobs, stated as batch queries."""
 
 from __future__ import annotations
 

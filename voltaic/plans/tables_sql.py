@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the file, document and profiling queries.
+"""Expected-result SQL (DuckDB dialect) for the file, document and profiling queries.
 
 Tables are views named after the Parquet tables.  Tests run these next to
 the Spark queries and compare the rows.

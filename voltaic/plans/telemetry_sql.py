@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the telemetry queries.
+"""Expected-result SQL (DuckDB dialect) for the telemetry queries.
 
 Written independently of the Spark operators: neighbours come from
 ``row_number`` self-joins instead of ``lag``/``lead``, and pairs from an
