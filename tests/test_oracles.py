@@ -17,6 +17,7 @@ PAIRS = [
     (telemetry.charge_status, telemetry_sql.CHARGE_STATUS_SQL),
     (telemetry.unknown_ratio, telemetry_sql.UNKNOWN_RATIO_SQL),
     (telemetry.charge_sessions, telemetry_sql.CHARGE_SESSIONS_SQL),
+    (telemetry.charge_sessions_adjacent, telemetry_sql.CHARGE_SESSIONS_ADJACENT_SQL),
     (telemetry.stop_flags, telemetry_sql.STOP_FLAGS_SQL),
     (telemetry.drive_status, telemetry_sql.DRIVE_STATUS_SQL),
     (telemetry.trips, telemetry_sql.TRIPS_SQL),

@@ -114,3 +114,13 @@ def test_label_chain_has_no_join(spark):
     plan = tm.label_charge_status(spark.createDataFrame(rows, WIDE_SCHEMA))._jdf.queryExecution() \
         .optimizedPlan().toString()
     assert "Join" not in plan
+
+
+def test_adjacent_pairing_does_not_shift_after_a_lost_marker(spark):
+    # A series that opens mid-charge: its first marker is an end without a start.
+    flags = [1, 1, 0, 0, 1, 1, 1, 0, 0]
+    rows = [wide_row("V", 10 * i, float(f), soc=20.0 + i) for i, f in enumerate(flags)]
+    status = tm.label_charge_status(spark.createDataFrame(rows, WIDE_SCHEMA))
+    adjacent = [(r.delta_Soc, r.delta_time) for r in tm.charge_sessions_adjacent(status).collect()]
+    assert adjacent == [(2.0, 20)]
+    assert tm.charge_sessions(status).count() == 0

@@ -132,3 +132,19 @@ def forward_delta(df: DataFrame, key: Sequence[str], order: Sequence[str], cols:
     """Next row's value minus this row's for each of ``cols``; null on a series' last row."""
     n = with_neighbours(df, key, order, cols, bucket, previous=False, next_prefix="__next_")
     return n.select(*df.columns, *[(F.col("__next_" + c) - F.col(c)).alias(prefix + c) for c in cols])
+
+
+def pair_adjacent(df: DataFrame, key: Sequence[str], order: Sequence[str], marker: str,
+                  start: str, end: str, carry: Sequence[str], bucket: str) -> DataFrame:
+    """Pair each ``start`` row with the next marker row of its series when that row is an ``end``.
+
+    Unlike ordinal pairing, an unmatched start or end (a series that opens
+    mid-episode, a lost marker) drops only itself instead of shifting every
+    later pair.  The result has ``key``, ``start_<c>`` and ``end_<c>``.
+    """
+    marked = df.where(F.col(marker).isin(start, end))
+    n = with_neighbours(marked, key, order, [marker, *carry], bucket, previous=False,
+                        next_prefix="__next_")
+    paired = n.where((F.col(marker) == start) & (F.col("__next_" + marker) == end))
+    return paired.select(*key, *[F.col(c).alias("start_" + c) for c in carry],
+                         *[F.col("__next_" + c).alias("end_" + c) for c in carry])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import before_first, finite, minutes_between, reading_value
-from .sequences import label_by_rules, pair_by_ordinal, with_neighbours
+from .sequences import label_by_rules, pair_adjacent, pair_by_ordinal, with_neighbours
 
 # The ten columns that identify one telemetry sample.
 SAMPLE_KEY = ["SystemNo", "Longitude", "Latitude", "Speed", "Direction", "Elevation",
@@ -215,6 +215,23 @@ def charge_sessions(status: DataFrame, max_minutes: int = SESSION_MAX_MINUTES) -
                      & (F.col("delta_time") < max_minutes))
 
 
+def charge_sessions_adjacent(status: DataFrame, max_minutes: int = SESSION_MAX_MINUTES) -> DataFrame:
+    """Charging sessions where a start pairs only with an immediately following end.
+
+    Same output and filters as ``charge_sessions``.  A start whose next
+    charge marker is another start, or an end without a preceding start,
+    is left unpaired instead of shifting the later sessions.
+    """
+    pairs = pair_adjacent(with_bucket(status), VEHICLE, SERIES_ORDER, "status", "charge_start",
+                          "charge_end", ["CurrentTime", "BMS_SOC"], BUCKET)
+    out = pairs.select(
+        "SystemNo", "start_CurrentTime", "end_CurrentTime",
+        (F.col("end_BMS_SOC") - F.col("start_BMS_SOC")).alias("delta_Soc"),
+        minutes_between(F.col("start_CurrentTime"), F.col("end_CurrentTime")).alias("delta_time"))
+    return out.where((F.col("delta_Soc") > 0) & (F.col("delta_time") > 0)
+                     & (F.col("delta_time") < max_minutes))
+
+
 def stop_flags(status: DataFrame) -> DataFrame:
     """Flag non-charging samples ``stoping`` or ``drive``.
 

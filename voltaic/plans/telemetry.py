@@ -107,6 +107,11 @@ def charge_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tm.charge_sessions(_status(spark, tables_dir))
 
 
+def charge_sessions_adjacent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charging sessions pairing each start with an immediately following end only."""
+    return tm.charge_sessions_adjacent(_status(spark, tables_dir))
+
+
 def stop_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stopped or moving flag of every non-charging sample."""
     return tm.public(tm.stop_flags(_status(spark, tables_dir)))

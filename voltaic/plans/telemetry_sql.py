@@ -258,3 +258,15 @@ dated_trips AS (SELECT *, CAST(start_CurrentTime {_UTC} AS DATE) AS start_date,
 dated_episodes AS (SELECT *, CAST(start_CurrentTime {_UTC} AS DATE) AS start_date,
                           CAST(end_CurrentTime {_UTC} AS DATE) AS end_date FROM kept_episodes),{_RATIO_BY_DATE}
 SELECT * FROM ratio WHERE soc_percent < 1 AND milige_percent < 1 AND time_percent < 1"""
+
+_ADJACENT = f"""
+c_all AS (SELECT SystemNo, status, CurrentTime, BMS_SOC,
+                 row_number() OVER (PARTITION BY SystemNo ORDER BY rn) AS k
+          FROM status WHERE status IN ('charge_start', 'charge_end')),
+adjacent AS (
+  SELECT s.SystemNo, s.CurrentTime AS start_CurrentTime, e.CurrentTime AS end_CurrentTime,
+         e.BMS_SOC - s.BMS_SOC AS delta_Soc, {_minutes('s.CurrentTime', 'e.CurrentTime')} AS delta_time
+  FROM c_all s JOIN c_all e ON e.SystemNo = s.SystemNo AND e.k = s.k + 1
+  WHERE s.status = 'charge_start' AND e.status = 'charge_end')"""
+
+CHARGE_SESSIONS_ADJACENT_SQL = f"WITH {_VEHICLE_WIDE.strip()},{_STATUS},{_ADJACENT}\nSELECT * FROM adjacent {_SESSION_FILTER}"
