@@ -29,7 +29,8 @@ def _sorted(order: Sequence[str]) -> list[Column]:
 def with_neighbours(df: DataFrame, key: Sequence[str], order: Sequence[str],
                     values: Sequence[str], bucket: str, *,
                     previous: bool = True, following: bool = True,
-                    prev_prefix: str = "prev_", next_prefix: str = "next_") -> DataFrame:
+                    prev_prefix: str = "prev_", next_prefix: str = "next_",
+                    partitioned: bool = False) -> DataFrame:
     """Attach the previous and/or next row's ``values`` within each series.
 
     Same result as ``lag``/``lead`` over ``Window.partitionBy(key).orderBy(order)``.
@@ -42,13 +43,15 @@ def with_neighbours(df: DataFrame, key: Sequence[str], order: Sequence[str],
     first and last rows can lack one.  Those edge rows, two per bucket, get
     theirs from a window over the edge rows of the whole series, which is
     small because a series has one bucket per day.  Inner and edge rows are
-    then put back together with a union, without a join.
+    then put back together with a union, without a join.  Pass
+    ``partitioned=True`` when ``df`` was just shuffled on (key, bucket), so
+    that its exchange is shared instead of adding another.
     """
     key = list(key)
     part = key + [bucket]
     vals = F.struct(*[F.col(v) for v in values])
     w = Window.partitionBy(*part).orderBy(*_sorted(order))
-    d = df.repartition(*part).withColumn("__in_prev", F.lag(vals).over(w)) \
+    d = (df if partitioned else df.repartition(*part)).withColumn("__in_prev", F.lag(vals).over(w)) \
                              .withColumn("__in_next", F.lead(vals).over(w))
     edge = F.col("__in_prev").isNull() | F.col("__in_next").isNull()
     we = Window.partitionBy(*key).orderBy(F.col(bucket).asc_nulls_first(), *_sorted(order))

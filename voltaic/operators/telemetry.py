@@ -182,7 +182,7 @@ def label_charge_status(wide: DataFrame, rules=CHARGE_RULES,
     # neighbour step of the chain reuse that partitioning.
     rows = with_bucket(wide.select(*WIDE_COLUMNS)).repartition("SystemNo", BUCKET)
     distinct = rows.dropDuplicates(WIDE_COLUMNS)
-    n = with_neighbours(distinct, VEHICLE, SERIES_ORDER, ["BMS_ChargeSt"], BUCKET)
+    n = with_neighbours(distinct, VEHICLE, SERIES_ORDER, ["BMS_ChargeSt"], BUCKET, partitioned=True)
     status = label_by_rules(F.col("prev_BMS_ChargeSt"), F.col("BMS_ChargeSt"),
                             F.col("next_BMS_ChargeSt"), rules, default)
     return n.select(*WIDE_COLUMNS,
