@@ -31,6 +31,7 @@ PAIRS = [
     (telemetry.signal_pivot_sums, telemetry_sql.SIGNAL_PIVOT_SUMS_SQL),
     (telemetry.union_wide_feeds, telemetry_sql.UNION_WIDE_FEEDS_SQL),
     (telemetry.sample_totals, telemetry_sql.SAMPLE_TOTALS_SQL),
+    (telemetry.vehicle_day_summary, telemetry_sql.VEHICLE_DAY_SUMMARY_SQL),
     (tables.sql_on_parquet_path, tables_sql.SQL_ON_PARQUET_PATH_SQL),
     (tables.partitioned_signals_roundtrip, tables_sql.PARTITIONED_SIGNALS_ROUNDTRIP_SQL),
     (tables.merged_schema_scan, tables_sql.MERGED_SCHEMA_SCAN_SQL),

@@ -215,6 +215,28 @@ def union_wide_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return built.select(*tm.WIDE_COLUMNS).union(_samples(spark, tables_dir).select(*tm.WIDE_COLUMNS))
 
 
+def vehicle_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and calendar day (UTC): samples, time span, distance, charge and power use.
+
+    Exact repeated samples count once.  Distance is the mileage span of the
+    day; charging and recovering samples are those with the charge flag 1
+    and with negative motor power.  One aggregate with map-side partial
+    results, so a very busy vehicle costs one partial row per task and day.
+    """
+    samples = _samples(spark, tables_dir).select(*tm.WIDE_COLUMNS).distinct()
+    return samples.groupBy("SystemNo", F.to_date("CurrentTime").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.min("CurrentTime").alias("first_time"),
+        F.max("CurrentTime").alias("last_time"),
+        (F.max("Mileage") - F.min("Mileage")).alias("distance_km"),
+        F.min("BMS_SOC").alias("min_soc"),
+        F.max("BMS_SOC").alias("max_soc"),
+        F.avg("BMS_SOC").alias("mean_soc"),
+        F.count_if(F.col("BMS_ChargeSt") == 1).alias("charging_samples"),
+        F.count_if(F.col("Motor_OutputPower") < 0).alias("recovering_samples"),
+        F.avg("Speed").alias("mean_speed"))
+
+
 def sample_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct vehicles, top mileage and summed motor power, in one pass."""
     return _samples(spark, tables_dir).agg(

@@ -270,3 +270,12 @@ adjacent AS (
   WHERE s.status = 'charge_start' AND e.status = 'charge_end')"""
 
 CHARGE_SESSIONS_ADJACENT_SQL = f"WITH {_VEHICLE_WIDE.strip()},{_STATUS},{_ADJACENT}\nSELECT * FROM adjacent {_SESSION_FILTER}"
+
+VEHICLE_DAY_SUMMARY_SQL = f"""WITH {_VEHICLE_WIDE.strip()}
+SELECT SystemNo, CAST(CurrentTime {_UTC} AS DATE) AS date, CAST(count(*) AS BIGINT) AS n_samples,
+       min(CurrentTime) AS first_time, max(CurrentTime) AS last_time,
+       max(Mileage) - min(Mileage) AS distance_km, min(BMS_SOC) AS min_soc, max(BMS_SOC) AS max_soc,
+       avg(BMS_SOC) AS mean_soc, CAST(count(*) FILTER (WHERE BMS_ChargeSt = 1) AS BIGINT) AS charging_samples,
+       CAST(count(*) FILTER (WHERE Motor_OutputPower < 0) AS BIGINT) AS recovering_samples,
+       avg(Speed) AS mean_speed
+FROM wide GROUP BY 1, 2"""
