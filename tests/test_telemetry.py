@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+
+import pytest
 from datetime import datetime, timedelta
 
 from pyspark.sql import Window
@@ -86,16 +88,17 @@ def test_widen_counts_equal_readings_once_and_adds_different_ones(spark):
     assert wide["W"].BMS_SOC == 0.0
 
 
-def test_bucketed_neighbours_equal_plain_lag_and_lead(spark):
+@pytest.mark.parametrize("unit", ["day", "minute"])
+def test_bucketed_neighbours_equal_plain_lag_and_lead(spark, unit):
     rnd = random.Random(7)
     rows = []
     for v in ["A", "B", "HOT"]:
         n = 400 if v == "HOT" else rnd.randint(1, 30)
         for i in range(n):
-            rows.append((v, datetime(2024, 3, 1) + timedelta(hours=rnd.randint(0, 24 * 20)), rnd.random(),
-                         rnd.choice([None, 1.0, 2.0])))
+            rows.append((v, datetime(2024, 3, 1) + timedelta(minutes=rnd.randint(0, 60 * 24 * 20)),
+                         rnd.random(), rnd.choice([None, 1.0, 2.0])))
     df = spark.createDataFrame(rows, "k string, t timestamp, tie double, x double") \
-        .withColumn("b", F.to_date("t"))
+        .withColumn("b", F.date_trunc(unit, "t"))
     got = with_neighbours(df, ["k"], ["t", "tie"], ["x", "tie"], "b")
     w = Window.partitionBy("k").orderBy("t", "tie")
     want = df.select("*", F.lag("x").over(w).alias("prev_x"), F.lag("tie").over(w).alias("prev_tie"),

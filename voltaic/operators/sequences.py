@@ -3,11 +3,10 @@
 A series is the set of rows sharing ``key`` (a vehicle), ordered by
 ``order`` (ascending, nulls first).  One vehicle may hold a large share of all
 rows, so nothing here sorts a whole series in one task.  Each series is cut
-into buckets by a column that never decreases along the order (the day of the
-sample time).  Work runs per (key, bucket).  What crosses a bucket edge (the
-neighbour of a bucket's first or last row, or the count of earlier markers)
-comes from a few rows per bucket, windowed per series; a series has one
-bucket per day, so that window is small.
+into buckets by a column that never decreases along the order (the minute of
+the sample time).  Work runs per (key, bucket).  What crosses a bucket edge
+(the neighbour of a bucket's first or last row, or the count of earlier
+markers) comes from at most two rows per bucket, windowed per series.
 
 Each operator starts with one shuffle on (key, bucket).  Both branches of a
 step read that same exchange, which Spark reuses, so the input is computed
@@ -40,9 +39,9 @@ def with_neighbours(df: DataFrame, key: Sequence[str], order: Sequence[str],
     ``next_<v>``, null where the row has no such neighbour.
 
     Neighbours are first taken within each (key, bucket).  Only a bucket's
-    first and last rows can lack one.  Those edge rows, two per bucket, get
-    theirs from a window over the edge rows of the whole series, which is
-    small because a series has one bucket per day.  Inner and edge rows are
+    first and last rows can lack one.  Those edge rows, at most two per
+    bucket, get theirs from a window over the edge rows of the whole series.
+    Inner and edge rows are
     then put back together with a union, without a join.  Pass
     ``partitioned=True`` when ``df`` was just shuffled on (key, bucket), so
     that its exchange is shared instead of adding another.

@@ -9,7 +9,7 @@ The chain is::
     trips + regen episodes -> recovery ratio
 
 Each step is a DataFrame function.  Neighbour lookups and start/end pairing
-run per vehicle and day (see ``operators.sequences``), so one very busy
+run per vehicle and minute (see ``operators.sequences``), so one very busy
 vehicle is spread over many tasks.  The status labels keep their established
 spellings (``unknow``, ``stoping``, ``driver_end``, ``delta_milige``) because
 downstream consumers match on them.
@@ -87,15 +87,22 @@ SESSION_MAX_MINUTES = 735
 
 BUCKET = "_bucket"
 
+# Width of the time buckets that split a vehicle's series.  A minute keeps
+# every in-bucket sort as small as a logger's samples per minute, and every
+# cross-bucket window as small as two rows per minute of a vehicle's history,
+# however many rows the fleet as a whole produces.
+BUCKET_UNIT = "minute"
 
-def day_bucket(time_col: str = "CurrentTime") -> Column:
-    """Calendar day (UTC) of a sample: the unit that splits a vehicle's series."""
-    return F.coalesce(F.to_date(F.col(time_col)), F.lit("0001-01-01").cast("date"))
+
+def series_bucket(time_col: str = "CurrentTime") -> Column:
+    """The time bucket (UTC) of a sample: the unit that splits a vehicle's series."""
+    return F.coalesce(F.date_trunc(BUCKET_UNIT, F.col(time_col)),
+                      F.lit("0001-01-01 00:00:00").cast("timestamp"))
 
 
 def with_bucket(df: DataFrame) -> DataFrame:
-    """Add the hidden day bucket that the chain partitions on, unless present."""
-    return df if BUCKET in df.columns else df.withColumn(BUCKET, day_bucket())
+    """Add the hidden time bucket that the chain partitions on, unless present."""
+    return df if BUCKET in df.columns else df.withColumn(BUCKET, series_bucket())
 
 
 def public(df: DataFrame) -> DataFrame:
@@ -178,8 +185,8 @@ def label_charge_status(wide: DataFrame, rules=CHARGE_RULES,
 
     Adds ``month`` and ``day`` of the sample time and ``status``.
     """
-    # Shuffle once on (vehicle, day); the de-duplication and every later
-    # neighbour step of the chain reuse that partitioning.
+    # Shuffle once on (vehicle, bucket); the de-duplication and the
+    # neighbour step share that exchange.
     rows = with_bucket(wide.select(*WIDE_COLUMNS)).repartition("SystemNo", BUCKET)
     distinct = rows.dropDuplicates(WIDE_COLUMNS)
     n = with_neighbours(distinct, VEHICLE, SERIES_ORDER, ["BMS_ChargeSt"], BUCKET, partitioned=True)
