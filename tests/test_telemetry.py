@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import random
-
-import pytest
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
