@@ -126,3 +126,31 @@ def test_adjacent_pairing_does_not_shift_after_a_lost_marker(spark):
     adjacent = [(r.delta_Soc, r.delta_time) for r in tm.charge_sessions_adjacent(status).collect()]
     assert adjacent == [(2.0, 20)]
     assert tm.charge_sessions(status).count() == 0
+
+
+RULES = {(0, 0, 0): "driving", (0, 0, 1): "driver_end", (0, 1, 1): "charge_start",
+         (1, 1, 1): "charging", (1, 1, 0): "charge_end", (1, 0, 1): "drive_start"}
+
+
+def test_charge_labels_match_a_plain_scan(spark):
+    rnd = random.Random(11)
+    rows, expected = [], {}
+    for v in range(6):
+        n = rnd.choice([1, 2, 5, 40])
+        flags = [rnd.choice([0.0, 0.0, 1.0, 1.0, None, 3.0]) for _ in range(n)]
+        for i, f in enumerate(flags):
+            rows.append(wide_row(f"V{v}", 7 * i + rnd.randint(0, 3) * 1440, f, soc=float(i)))
+        ordered = sorted(((r[9], r[10], r[11]) for r in rows if r[0] == f"V{v}"))
+        labels = []
+        for i, (_, _, f) in enumerate(ordered):
+            if 0 < i < len(ordered) - 1:
+                key = (ordered[i - 1][2], f, ordered[i + 1][2])
+                labels.append(RULES.get(key, "unknow") if None not in key else "unknow")
+            else:
+                labels.append("unknow")
+        expected[f"V{v}"] = labels
+    status = tm.public(tm.label_charge_status(spark.createDataFrame(rows, WIDE_SCHEMA)))
+    got = {}
+    for r in status.orderBy("SystemNo", "CurrentTime", "BMS_SOC").collect():
+        got.setdefault(r.SystemNo, []).append(r.status)
+    assert got == expected

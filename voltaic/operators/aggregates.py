@@ -1,4 +1,4 @@
-"""User-defined aggregates that stay mergeable, and order-based picks.
+"""User-defined aggregates that stay mergeable.
 
 Spark's Python aggregate UDFs have no partial step: every row of a group
 travels to one task.  The aggregates here therefore run in phases.  Each
@@ -78,13 +78,3 @@ def register_mean_of_partials(spark: SparkSession, mean_name: str = "mean_of_par
     spark.udf.register(mean_name, pandas_udf(mean_of_partials, DoubleType()))
     spark.udf.register(count_name, pandas_udf(count_of_partials, LongType()))
     return mean_name, count_name
-
-
-def first_by_order(df: DataFrame, order_cols: Sequence, value_cols: Sequence[str]) -> DataFrame:
-    """The single row that comes first in ``order_cols`` (ascending), as one aggregate.
-
-    A ``min`` over a struct compares field by field, so ties fall through to
-    later fields; no sort of the table is needed.
-    """
-    ordered = F.struct(*[F.struct(*order_cols).alias("o"), F.struct(*value_cols).alias("v")])
-    return df.agg(F.min(ordered)["v"].alias("best")).select("best.*")

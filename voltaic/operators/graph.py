@@ -76,7 +76,7 @@ def load_edge_list(spark, path: str, canonical: bool = False) -> DataFrame:
     """
     lines = spark.read.text(path).where(~F.col("value").startswith("#") & (F.trim("value") != ""))
     parts = F.split(F.trim(F.col("value")), r"\s+")
-    e = lines.select(F.get(parts, 0).cast("long").alias("src"), F.get(parts, 1).cast("long").alias("dst"))
+    e = lines.select(F.get(parts, 0).try_cast("long").alias("src"), F.get(parts, 1).try_cast("long").alias("dst"))
     if canonical:
         e = e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     return e.withColumn("weight", F.lit(1))
@@ -86,7 +86,7 @@ def load_vertex_attributes(spark, path: str, sep: str = ",") -> DataFrame:
     """Read ``id<sep>attr<sep>attr...`` lines into ``id`` and an ``attrs`` array."""
     parts = F.split(F.col("value"), sep, -1)
     return spark.read.text(path).where(F.trim("value") != "").select(
-        F.trim(F.get(parts, 0)).cast("long").alias("id"),
+        F.trim(F.get(parts, 0)).try_cast("long").alias("id"),
         F.slice(parts, 2, F.size(parts) - 1).alias("attrs"))
 
 
