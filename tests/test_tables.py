@@ -102,3 +102,13 @@ def test_partition_filter_prunes_folders(spark, tmp_path):
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
     assert [r.v for r in picked.collect()] == [2]
+
+
+def test_profile_table_scans_once_without_python(spark):
+    from compare import tables_dir
+    samples = spark.read.parquet(f"{tables_dir('sf0.001')}/vehicle_samples.parquet")
+    out = profile.profile_table(samples)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+    assert "EvalPython" not in plan

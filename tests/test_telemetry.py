@@ -154,3 +154,15 @@ def test_charge_labels_match_a_plain_scan(spark):
     for r in status.orderBy("SystemNo", "CurrentTime", "BMS_SOC").collect():
         got.setdefault(r.SystemNo, []).append(r.status)
     assert got == expected
+
+
+def test_chain_runs_without_python_evaluation(spark):
+    rows = [wide_row("V1", 10 * i, float(i % 3 == 0), power=(-1.0 if i % 4 == 0 else 5.0),
+                     speed=float(i % 2) * 30) for i in range(30)]
+    status = tm.label_charge_status(spark.createDataFrame(rows, WIDE_SCHEMA))
+    drive = tm.drive_status(tm.stop_flags(status))
+    plans = [tm.charge_sessions(status), tm.trips(drive),
+             tm.regen_episodes(tm.regen_markers(tm.power_mode(drive)))]
+    for df in plans:
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in text and "PythonUDF" not in text
