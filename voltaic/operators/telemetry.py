@@ -328,7 +328,7 @@ def regen_episodes(markers: DataFrame) -> DataFrame:
 
 def recovery_ratio(trip_table: DataFrame, episodes: DataFrame,
                    keys: Sequence[str] = ("SystemNo", "start_day", "end_day")) -> DataFrame:
-    """Compare energy-recovery totals with driving totals per vehicle and day pair.
+    """Compare energy-recovery totals with driving totals per vehicle and (start, end) day.
 
     Ratios are fractions; a zero driving total gives null and drops the row,
     as does any ratio of 1 or more.
