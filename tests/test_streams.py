@@ -62,3 +62,18 @@ def test_ingest_restart_keeps_one_row_per_id(spark, tmp_path):
 def test_missing_count_table_reads_as_empty(spark, tmp_path):
     empty = counts.read_counts(spark, str(tmp_path / "nothing"), ["word"], "word string, n bigint")
     assert empty.count() == 0
+
+
+def test_ingest_is_exact_when_files_arrive_out_of_order(spark, tmp_path):
+    folder = tables_dir("sf0.001")
+    readings = spark.read.parquet(f"{folder}/signal_readings.parquet")
+    staged = replay_table(readings, str(tmp_path / "all"), 3, "received_at")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = str(tmp_path / "job")
+    for p in sorted(os.listdir(staged), reverse=True):
+        shutil.copytree(os.path.join(staged, p), inbox / p)
+        table = streams.ingest_readings(spark, parquet_stream(spark, str(inbox), 1), job)
+    earliest = readings.groupBy("id").agg(F.min("received_at").alias("m"))
+    assert table.count() == earliest.count()
+    assert table.join(earliest, "id").where(F.col("received_at") != F.col("m")).count() == 0
