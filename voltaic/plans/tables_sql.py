@@ -99,3 +99,11 @@ tokens AS (
 
 BATCH_WORD_COUNT_SQL = f"""WITH {_TOKENS.strip()}
 SELECT word, CAST(count(*) AS BIGINT) AS n FROM tokens GROUP BY word"""
+
+DESCRIBE_COLUMNS_SQL = """SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS name,
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+            WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'VARCHAR[]' THEN 'array<string>'
+            ELSE lower(column_type) END AS type,
+       "null" = 'YES' AS nullable
+FROM (DESCRIBE signal_readings)"""
