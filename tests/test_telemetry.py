@@ -166,3 +166,15 @@ def test_chain_runs_without_python_evaluation(spark):
     for df in plans:
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_calendar_parts_are_utc_in_any_session_zone(spark):
+    rows = [wide_row("V", 0, 0.0, start=datetime(2024, 3, 31, 23, 30))]
+    df = spark.createDataFrame(rows, WIDE_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        r = tm.public(tm.label_charge_status(df)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r.month, r.day) == (3, 31)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import before_first, finite, minutes_between, reading_value
+from ..functions.time import utc_day, utc_hour, utc_minute, utc_month
 from .sequences import label_by_rules, pair_adjacent, pair_by_ordinal, with_neighbours
 
 # The ten columns that identify one telemetry sample.
@@ -193,8 +194,8 @@ def label_charge_status(wide: DataFrame, rules=CHARGE_RULES,
     status = label_by_rules(F.col("prev_BMS_ChargeSt"), F.col("BMS_ChargeSt"),
                             F.col("next_BMS_ChargeSt"), rules, default)
     return n.select(*WIDE_COLUMNS,
-                    F.month("CurrentTime").alias("month"),
-                    F.dayofmonth("CurrentTime").alias("day"),
+                    utc_month(F.col("CurrentTime")).alias("month"),
+                    utc_day(F.col("CurrentTime")).alias("day"),
                     status.alias("status"), BUCKET)
 
 
@@ -263,8 +264,8 @@ def drive_status(stops: DataFrame) -> DataFrame:
     n = with_neighbours(stops, VEHICLE, SERIES_ORDER, ["stop"], BUCKET)
     status = label_by_rules(F.col("prev_stop"), F.col("stop"), F.col("next_stop"), DRIVE_RULES)
     base = [c for c in stops.columns if c not in ("stop", BUCKET)]
-    return n.select(*base, F.hour("CurrentTime").alias("hour"),
-                    F.minute("CurrentTime").alias("minute"), status.alias("status"), BUCKET)
+    return n.select(*base, utc_hour(F.col("CurrentTime")).alias("hour"),
+                    utc_minute(F.col("CurrentTime")).alias("minute"), status.alias("status"), BUCKET)
 
 
 def trips(drive: DataFrame) -> DataFrame:
@@ -273,8 +274,8 @@ def trips(drive: DataFrame) -> DataFrame:
                             "drive_end", ["CurrentTime", "BMS_SOC", "Mileage"], BUCKET)
     out = pairs.select(
         "SystemNo", "start_CurrentTime", "end_CurrentTime",
-        F.dayofmonth("start_CurrentTime").alias("start_day"),
-        F.dayofmonth("end_CurrentTime").alias("end_day"),
+        utc_day(F.col("start_CurrentTime")).alias("start_day"),
+        utc_day(F.col("end_CurrentTime")).alias("end_day"),
         (F.col("end_BMS_SOC") - F.col("start_BMS_SOC")).alias("delta_Soc"),
         (F.col("end_Mileage") - F.col("start_Mileage")).alias("delta_milige"),
         minutes_between(F.col("start_CurrentTime"), F.col("end_CurrentTime")).alias("delta_time"))
@@ -318,8 +319,8 @@ def regen_episodes(markers: DataFrame) -> DataFrame:
     ends = [p + c for p in ("start_", "end_") for c in ["Longitude", "Latitude", "Mileage", "CurrentTime"]]
     out = pairs.select(
         "SystemNo", *ends,
-        F.dayofmonth("start_CurrentTime").alias("start_day"),
-        F.dayofmonth("end_CurrentTime").alias("end_day"),
+        utc_day(F.col("start_CurrentTime")).alias("start_day"),
+        utc_day(F.col("end_CurrentTime")).alias("end_day"),
         (F.col("end_BMS_SOC") - F.col("start_BMS_SOC")).alias("delta_Soc"),
         (F.col("end_Mileage") - F.col("start_Mileage")).alias("delta_milige"),
         minutes_between(F.col("start_CurrentTime"), F.col("end_CurrentTime")).alias("delta_time"))

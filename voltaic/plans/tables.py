@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_decimal, parse_integer, space_tokens, strip_space
+from ..functions.time import utc_date, utc_month
 from ..operators import aggregates, profile, reshape
 from ..operators.telemetry import WIDE_SIGNALS
 from ..session import read_table, run_folder, table_path
@@ -38,7 +39,7 @@ def partitioned_roundtrip(spark: SparkSession, source: DataFrame, root: str) ->
     Partition discovery recovers ``day`` as a date, so a filter on it only
     opens the matching folders.
     """
-    dated = source.withColumn("day", F.to_date("CurrentTime"))
+    dated = source.withColumn("day", utc_date(F.col("CurrentTime")))
     files.write_partitioned(dated, root, ["day"])
     return spark.read.parquet(root)
 
@@ -57,7 +58,7 @@ def merged_schema_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = f"{run_folder(spark, 'merged_schema')}/by_month"
     samples = read_table(spark, tables_dir, "vehicle_samples") \
-        .withColumn("month", F.month("CurrentTime"))
+        .withColumn("month", utc_month(F.col("CurrentTime")))
     narrow = ["SystemNo", "CurrentTime", "BMS_SOC"]
     files.write_partitioned(samples.where("month = 3").select(*narrow, "month"), root, ["month"])
     files.write_partitioned(samples.where("month <> 3").select(*narrow, "Motor_Temperature", "month"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_date
 from ..operators import telemetry as tm
 from ..session import materialise, read_table, run_folder, table_path
 from ..sources.files import write_parquet
@@ -174,7 +175,7 @@ def recovery_ratio_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     so the same day of different months is no longer merged.
     """
     drive = _drive(spark, tables_dir)
-    dated = {"start_date": F.to_date("start_CurrentTime"), "end_date": F.to_date("end_CurrentTime")}
+    dated = {"start_date": utc_date(F.col("start_CurrentTime")), "end_date": utc_date(F.col("end_CurrentTime"))}
     trip_table = tm.trips(drive).withColumns(dated)
     episodes = tm.regen_episodes(materialise(tm.regen_markers(tm.power_mode(drive)))).withColumns(dated)
     return tm.recovery_ratio(trip_table, episodes, keys=("SystemNo", "start_date", "end_date"))
@@ -224,7 +225,7 @@ def vehicle_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     results, so a very busy vehicle costs one partial row per task and day.
     """
     samples = _samples(spark, tables_dir).select(*tm.WIDE_COLUMNS).distinct()
-    return samples.groupBy("SystemNo", F.to_date("CurrentTime").alias("date")).agg(
+    return samples.groupBy("SystemNo", utc_date(F.col("CurrentTime")).alias("date")).agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.min("CurrentTime").alias("first_time"),
         F.max("CurrentTime").alias("last_time"),
