@@ -115,3 +115,22 @@ def test_lognormal_generator_is_seeded_and_bounded(spark):
     stats = a.groupBy("src").count().agg({"count": "max"}).first()[0]
     assert stats <= 49
     assert a.where("dst < 0 or dst >= 50").count() == 0
+
+
+def test_hub_heavy_graph_matches_brute_force(spark):
+    rnd = random.Random(5)
+    pairs = [(h, v) for h in (1, 2) for v in range(3, 120)]
+    pairs += [(rnd.randrange(3, 120), rnd.randrange(3, 120)) for _ in range(60)]
+    pairs += [(1, 2), (2, 1)]
+    ids, e = graph(spark, pairs)
+    nodes = sorted({x for p in pairs for x in p})
+    adj = {v: set() for v in nodes}
+    for a, b in pairs:
+        if a != b:
+            adj[a].add(b)
+            adj[b].add(a)
+    want = {v: sum(1 for x, y in combinations(sorted(adj[v]), 2) if y in adj[x]) for v in nodes}
+    assert {r.id: r.triangles for r in g.triangle_counts(ids, e).collect()} == want
+    deg = {r.id: r.degree for r in g.degrees(e).collect()}
+    assert deg[1] == sum(1 for a, b in pairs if a == 1) + sum(1 for a, b in pairs if b == 1)
+    assert {r.component for r in g.connected_components(ids, e).collect()} == {1}

@@ -112,3 +112,15 @@ def test_profile_table_scans_once_without_python(spark):
     plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
     assert "EvalPython" not in plan
+
+
+def test_json_to_parquet_fails_on_existing_target_unless_overwrite(spark, tmp_path):
+    import pytest
+    # Made-up driver documents for the test.
+    src = str(tmp_path / "docs")
+    spark.createDataFrame([('{"name": "Andy", "age": 30}',), ('{broken',)], "doc string").write.parquet(src)
+    out = str(tmp_path / "people")
+    assert tables.json_to_parquet_job(spark, src, out).count() == 1
+    with pytest.raises(Exception):
+        tables.json_to_parquet_job(spark, src, out)
+    assert tables.json_to_parquet_job(spark, src, out, overwrite=True).count() == 1
