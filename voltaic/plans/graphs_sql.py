@@ -1,8 +1,9 @@
 """Expected-result SQL (DuckDB dialect) for the follower-graph queries.
 
 Iterative results with a fixed number of rounds are unrolled into one CTE
-per round.  Tolerance-driven and path algorithms are checked in the tests
-against plain Python implementations instead.
+per round; components follow every undirected edge with a recursive CTE.
+Tolerance-driven and path algorithms are checked in the tests against plain
+Python implementations instead.
 """
 
 from __future__ import annotations
@@ -81,3 +82,17 @@ PAGERANK_STATIC_SQL = f"""WITH {_IDS.strip()},
 outdeg AS (SELECT src, count(*) AS n FROM follow_edges GROUP BY src),
 {_static_rounds(10)}
 SELECT id, rank * (SELECT count(*) FROM r10) / (SELECT sum(rank) FROM r10) AS rank FROM r10"""
+
+_COMPONENTS = f"""
+{_IDS.strip()},
+und AS (SELECT src AS a, dst AS b FROM follow_edges UNION SELECT dst, src FROM follow_edges),
+reach(id, label) AS (
+  SELECT id, id FROM ids
+  UNION
+  SELECT u.b, r.label FROM reach r JOIN und u ON u.a = r.id),
+components AS (SELECT id, min(label) AS component FROM reach GROUP BY id)"""
+
+CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {_COMPONENTS.strip()}\nSELECT id, component FROM components"
+
+COMPONENT_USERNAMES_SQL = f"""WITH RECURSIVE {_COMPONENTS.strip()}
+SELECT m.member_id, m.attrs[1] AS username, c.component FROM members m JOIN components c ON c.id = m.member_id"""
