@@ -51,6 +51,7 @@ PAIRS = [
     (graphs.pagerank_static, graphs_sql.PAGERANK_STATIC_SQL),
     (graphs.connected_components, graphs_sql.CONNECTED_COMPONENTS_SQL),
     (graphs.component_usernames, graphs_sql.COMPONENT_USERNAMES_SQL),
+    (graphs.shortest_paths, graphs_sql.SHORTEST_PATHS_SQL),
     (graphs.triangle_counts, graphs_sql.TRIANGLE_COUNTS_SQL),
     (graphs.triangle_usernames, graphs_sql.TRIANGLE_USERNAMES_SQL),
     (graphs.graph_with_defaults, graphs_sql.GRAPH_WITH_DEFAULTS_SQL),

@@ -1,9 +1,8 @@
 """Expected-result SQL (DuckDB dialect) for the follower-graph queries.
 
 Iterative results with a fixed number of rounds are unrolled into one CTE
-per round; components follow every undirected edge with a recursive CTE.
-Tolerance-driven and path algorithms are checked in the tests against plain
-Python implementations instead.
+per round; components and shortest paths use recursive CTEs.  Tolerance
+PageRank is checked in the tests against published values instead.
 """
 
 from __future__ import annotations
@@ -96,3 +95,17 @@ CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {_COMPONENTS.strip()}\nSELECT id, co
 
 COMPONENT_USERNAMES_SQL = f"""WITH RECURSIVE {_COMPONENTS.strip()}
 SELECT m.member_id, m.attrs[1] AS username, c.component FROM members m JOIN components c ON c.id = m.member_id"""
+
+# Least weighted distance from member 1: a keyed recursive CTE keeps one best distance per vertex
+# and re-expands only the vertices whose distance improved.
+SHORTEST_PATHS_SQL = f"""WITH RECURSIVE {_IDS.strip()},
+w AS (SELECT src, dst, min(weight)::DOUBLE AS w FROM follow_edges
+      WHERE weight IS NOT NULL AND src <> dst GROUP BY src, dst),
+sp(id, dist) USING KEY (id) AS (
+  SELECT id, 0.0::DOUBLE FROM ids WHERE id = 1
+  UNION
+  SELECT c.id, c.nd FROM (
+    SELECT e.dst AS id, min(s.dist + e.w) AS nd FROM sp s JOIN w e ON e.src = s.id GROUP BY e.dst) c
+  LEFT JOIN recurring.sp r ON r.id = c.id
+  WHERE r.dist IS NULL OR c.nd < r.dist)
+SELECT ids.id, coalesce(sp.dist, 'inf'::DOUBLE) AS distance FROM ids LEFT JOIN sp ON sp.id = ids.id"""
