@@ -48,7 +48,10 @@ PAIRS = [
     (tables.profile_soc, tables_sql.PROFILE_SOC_SQL),
     (tables.fault_association_rules, tables_sql.FAULT_ASSOCIATION_RULES_SQL),
     (tables.batch_word_count, tables_sql.BATCH_WORD_COUNT_SQL),
+    (graphs.pagerank_tolerance, graphs_sql.PAGERANK_TOLERANCE_SQL),
     (graphs.pagerank_static, graphs_sql.PAGERANK_STATIC_SQL),
+    (graphs.pagerank_usernames, graphs_sql.PAGERANK_USERNAMES_SQL),
+    (graphs.top_ranked_members, graphs_sql.TOP_RANKED_MEMBERS_SQL),
     (graphs.connected_components, graphs_sql.CONNECTED_COMPONENTS_SQL),
     (graphs.component_usernames, graphs_sql.COMPONENT_USERNAMES_SQL),
     (graphs.shortest_paths, graphs_sql.SHORTEST_PATHS_SQL),

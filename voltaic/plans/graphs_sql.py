@@ -1,8 +1,8 @@
 """Expected-result SQL (DuckDB dialect) for the follower-graph queries.
 
 Iterative results with a fixed number of rounds are unrolled into one CTE
-per round; components and shortest paths use recursive CTEs.  Tolerance
-PageRank is checked in the tests against published values instead.
+per round; components, shortest paths and PageRank to a tolerance use
+recursive CTEs.
 """
 
 from __future__ import annotations
@@ -109,3 +109,39 @@ sp(id, dist) USING KEY (id) AS (
   LEFT JOIN recurring.sp r ON r.id = c.id
   WHERE r.dist IS NULL OR c.nd < r.dist)
 SELECT ids.id, coalesce(sp.dist, 'inf'::DOUBLE) AS distance FROM ids LEFT JOIN sp ON sp.id = ids.id"""
+
+
+def _tolerance_rank(vertices: str, edges: str, tol: float) -> str:
+    """CTEs ending in ``ranks(id, rank)``: delta PageRank to ``tol``, one iteration number per round."""
+    return f"""
+v AS ({vertices}),
+e AS ({edges}),
+outdeg AS (SELECT src, count(*) AS n FROM e GROUP BY src),
+pr(it, id, r, d) AS (
+  SELECT 0, id, 0.15::DOUBLE, 0.15::DOUBLE FROM v
+  UNION ALL
+  SELECT p.it + 1, p.id, p.r + 0.85 * coalesce(c.s, 0), 0.85 * coalesce(c.s, 0)
+  FROM pr p LEFT JOIN (
+      SELECT e.dst, sum(q.d / o.n) AS s FROM pr q JOIN e ON e.src = q.id
+      JOIN outdeg o ON o.src = q.id WHERE q.d > {tol} GROUP BY e.dst) c ON c.dst = p.id
+  WHERE EXISTS (SELECT 1 FROM pr x WHERE x.d > {tol})),
+last AS (SELECT * FROM pr WHERE it = (SELECT max(it) FROM pr)),
+ranks AS (SELECT id, r * (SELECT count(*) FROM v) / (SELECT sum(r) FROM last) AS rank FROM last)"""
+
+
+_ALL_IDS = ("SELECT member_id AS id FROM members UNION SELECT src FROM follow_edges "
+            "UNION SELECT dst FROM follow_edges")
+
+PAGERANK_TOLERANCE_SQL = f"""WITH RECURSIVE {_tolerance_rank(_ALL_IDS, "SELECT src, dst FROM follow_edges", 0.0001).strip()}
+SELECT id, rank FROM ranks"""
+
+PAGERANK_USERNAMES_SQL = f"""WITH RECURSIVE {_tolerance_rank(_ALL_IDS, "SELECT src, dst FROM follow_edges", 0.0001).strip()}
+SELECT m.member_id, m.attrs[1] AS username, r.rank FROM members m JOIN ranks r ON r.id = m.member_id"""
+
+_PAIRS = "SELECT member_id AS id FROM members WHERE len(attrs) = 2"
+
+TOP_RANKED_MEMBERS_SQL = f"""WITH RECURSIVE {_tolerance_rank(
+    _PAIRS,
+    f"SELECT src, dst FROM follow_edges WHERE src IN ({_PAIRS}) AND dst IN ({_PAIRS})", 0.001).strip()}
+SELECT r.id AS member_id, r.rank, m.attrs FROM ranks r JOIN members m ON m.member_id = r.id
+ORDER BY r.rank DESC, r.id LIMIT 5"""
