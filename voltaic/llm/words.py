@@ -36,12 +36,16 @@ def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[base]
 
 
-def range_hashes(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of ``values[start:end]`` for many ranges, equal for equal content."""
-    up, down = powers(base, len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+class RangeHashes:
+    """Hashes of ranges of ``values``, equal for equal content, from one pass over them."""
+
+    def __init__(self, values: np.ndarray, base: int):
+        up, self.down = powers(base, len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[: len(values)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +83,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row number of every word."""
     starts, ends, rows = word_spans(data, offsets)
-    return range_hashes(data.astype(np.uint64) + np.uint64(1), BYTE_BASE, starts, ends), rows
+    return RangeHashes(data.astype(np.uint64) + np.uint64(1), BYTE_BASE)(starts, ends), rows
 
 
 def window_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every window of ``size`` words within one row, and the index of its first word."""
     starts = np.arange(max(0, len(words) - size + 1))
     starts = starts[rows[starts] == rows[starts + size - 1]]
-    return range_hashes(words, WORD_BASE, starts, starts + size), starts
+    return RangeHashes(words, WORD_BASE)(starts, starts + size), starts
