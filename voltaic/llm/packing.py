@@ -26,7 +26,7 @@ PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _known: dict[str, dict[str, bytes]] = {}
 
 
-def _word_ids(tokenizer, path: str, words: list[str], most: int = 600_000) -> list[bytes]:
+def _word_ids(tokenizer, path: str, words: list[str], most: int = 500_000) -> list[bytes]:
     """Token ids of each word as little-endian 32-bit integers; a worker remembers up to ``most`` words."""
     known = _known.setdefault(path, {})
     new = [w for w in words if w not in known]
@@ -80,8 +80,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_length: int
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
         for whole in batches:
-            for at in range(0, len(whole), 2500):
-                batch = whole.slice(at, 2500)
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
                 ids, ends = token_ids(batch.column("text"), tokenizer, tokenizer_path)
                 ends = ends + np.arange(len(ends))
                 ids = np.insert(ids, ends[1:] - np.arange(1, len(ends)), end_id).astype("<u4") if len(ids) else np.full(len(batch), end_id, "<u4")

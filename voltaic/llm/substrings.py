@@ -19,7 +19,7 @@ from voltaic.llm.storage import written
 from voltaic.llm.words import slices, text_bytes, window_hashes, word_hashes, word_spans
 from voltaic.session import read_table
 
-#: One row per batch and bucket: document ids, how many windows of each, their first words and their hashes.
+#: One row per chunk of text and bucket: document ids, how many windows of each, their first words and their hashes.
 #: Windows without hashes are known to repeat.
 PACKED = "bucket int, docs binary, counts binary, starts binary, hashes binary"
 SPANS = "doc_id long, spans array<int>"
@@ -81,10 +81,10 @@ def repeated_spans(documents: DataFrame, window: int, chars_per_bucket: int = 12
     buckets = int(max(1, -(-chars // chars_per_bucket)))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.take(pc.sort_indices(batch.column("doc_id")))
+        for chunk in (chunk for batch in batches for chunk in slices(batch, "text", 12 << 20)):
+            chunk = chunk.take(pc.sort_indices(chunk.column("doc_id")))
             found = []
-            for part in slices(batch, "text"):
+            for part in slices(chunk, "text"):
                 hashes, rows = word_hashes(*text_bytes(part.column("text")))
                 keys, first = window_hashes(hashes, rows, window)
                 begins = np.searchsorted(rows, rows[first])
@@ -92,7 +92,7 @@ def repeated_spans(documents: DataFrame, window: int, chars_per_bucket: int = 12
             if not found:
                 continue
             hashes, docs, starts = (np.concatenate(x) for x in zip(*found, strict=True))
-            # Repeats within the batch need no counting elsewhere, so a hot passage leaves each batch once.
+            # Repeats within the chunk need no counting elsewhere, so a hot passage leaves each chunk once.
             later = _later(hashes, docs, starts)
             yield _rows((hashes[~later] >> np.uint64(33)).astype(np.int64) % buckets, docs[~later], starts[~later], hashes[~later])
             yield _rows(_home(docs[later], buckets), docs[later], starts[later], None)
