@@ -120,7 +120,7 @@ def train(owners: np.ndarray, features: np.ndarray, target: np.ndarray, share: n
 
 
 def abuse_cues(documents: DataFrame, labels: DataFrame, most: int = 4000) -> np.ndarray:
-    """Words that labelled abusive texts share and other labelled texts lack.
+    """Words that at least one in a hundred labelled abusive texts share and other labelled texts lack.
 
     Read from at most ``most`` labelled documents of each kind, chosen by a hash of their id.
     """
@@ -136,9 +136,11 @@ def abuse_cues(documents: DataFrame, labels: DataFrame, most: int = 4000) -> np.
                                                   part.column("toxic").take(pa.array(pairs[:, 0].astype(np.int64)))], ["word", "toxic"])
 
     # The sample is bounded, so it can go to every task.
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int"))), "doc_id")
+    texts = written(documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int"))), "doc_id")
+                    .dropDuplicates(["text"]), "labelled-texts")
+    least = max(4, texts.where("toxic = 1").count() / 100)
     counted = texts.select("text", "toxic").mapInArrow(words_of, "word long, toxic int").groupBy("word") \
-        .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).where("bad >= 4 and bad >= 0.95 * n")
+        .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).where(f"bad >= {least} and bad >= 0.95 * n")
     return np.unique(np.array([r["word"] for r in counted.select("word").collect()], np.int64).view(np.uint64))
 
 
