@@ -23,12 +23,21 @@ from voltaic.session import read_table
 PIECE = "piece int, start long, length long, ids binary"
 #: A word whose ids do not depend on its case or its neighbours, and perhaps one mark after it.
 PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-_known: dict[str, dict[str, bytes]] = {}
+_loaded: dict[str, tuple] = {}
 
 
-def _word_ids(tokenizer, path: str, words: list[str], most: int = 500_000) -> list[bytes]:
-    """Token ids of each word as little-endian 32-bit integers; a worker remembers up to ``most`` words."""
-    known = _known.setdefault(path, {})
+def _load(path: str) -> tuple:
+    """The tokenizer of a file and the ids of words it has encoded, both kept for a worker's later tasks."""
+    if path not in _loaded:
+        from tokenizers import Tokenizer
+
+        _loaded[path] = Tokenizer.from_file(path), {}
+    return _loaded[path]
+
+
+def _word_ids(path: str, words: list[str], most: int = 300_000) -> list[bytes]:
+    """Token ids of each word as little-endian 32-bit integers; up to ``most`` words are remembered."""
+    tokenizer, known = _load(path)
     new = [w for w in words if w not in known]
     if len(known) + len(new) > most:
         known.clear()
@@ -40,7 +49,7 @@ def _word_ids(tokenizer, path: str, words: list[str], most: int = 500_000) -> li
     return [known[w] for w in words]
 
 
-def token_ids(texts: pa.Array, tokenizer, path: str) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row and where each text's ids begin and end.
 
     For tokenizers that drop white space: a text's ids are those of its words in order, so every distinct word is
@@ -54,7 +63,7 @@ def token_ids(texts: pa.Array, tokenizer, path: str) -> tuple[np.ndarray, np.nda
     # Plain words share the ids of their lower-case stem; the mark after it is a token of its own.
     mark = pc.if_else(plain, pc.if_else(pc.ends_with(distinct, "."), 1, pc.if_else(pc.ends_with(distinct, ","), 2, 0)), 0)
     stems = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(distinct, ".,")), distinct).dictionary_encode()
-    ids = _word_ids(tokenizer, path, [*stems.dictionary.to_pylist(), "", ".", ","])
+    ids = _word_ids(path, [*stems.dictionary.to_pylist(), "", ".", ","])
     tails, ids = ids[-3:], ids[:-3]
     per_word = [ids[s] + tails[m] if m else ids[s] for s, m in zip(stems.indices.to_pylist(), mark.to_pylist(), strict=True)]
     lengths = np.fromiter(map(len, per_word), np.int64, len(per_word)) // 4
@@ -76,13 +85,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_length: int
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
-                ids, ends = token_ids(batch.column("text"), tokenizer, tokenizer_path)
+                ids, ends = token_ids(batch.column("text"), tokenizer_path)
                 ends = ends + np.arange(len(ends))
                 ids = np.insert(ids, ends[1:] - np.arange(1, len(ends)), end_id).astype("<u4") if len(ids) else np.full(len(batch), end_id, "<u4")
                 sizes = np.diff(ends)

@@ -29,7 +29,7 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 class Lattice:
     """The piece table of a byte-pair model, and the words encoded so far (at most ``most`` at a time)."""
 
-    def __init__(self, model_file: str, most: int = 400_000):
+    def __init__(self, model_file: str, most: int = 250_000):
         import sentencepiece
 
         with open(model_file, "rb") as f:
@@ -38,7 +38,11 @@ class Lattice:
         self.bytes = {int(p[3:5], 16): i for i, p in kinds if model.is_byte(i)}
         self.pieces = {p: i for i, p in kinds if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.scores = {p: model.get_score(i) for p, i in self.pieces.items()}
-        self.longest, self.most = max(map(len, self.pieces)), most
+        self.most = most
+        # The longest piece that ends in two given characters bounds how far back an edge can start.
+        self.reach: dict[str, int] = {}
+        for piece in self.pieces:
+            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
@@ -64,9 +68,9 @@ class Lattice:
     def encode_word(self, word: str) -> bytes:
         """The word's ids as little-endian 32-bit integers; characters without a piece become their bytes."""
         best: list[str | None] = [""] + [None] * len(word)
-        scores, pairs, longest = self.scores, self.pairs, self.longest
+        scores, pairs, reach = self.scores, self.pairs, self.reach
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
+            for start in range(max(0, end - reach.get(word[max(0, end - 2): end], 1)), end):
                 piece = word[start:end]
                 if piece in scores or end - start == 1:
                     before = best[start]
@@ -106,14 +110,12 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattices.get(model_file) or _lattices.setdefault(model_file, Lattice(model_file))
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                ids = [None if t is None else lattice.encode(t) for t in batch.column("text").to_pylist()]
-                ends = np.concatenate(([0], np.cumsum([len(i or b"") // 4 for i in ids]))).astype(np.int32)
-                flat = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), "<i4"))
-                lists = pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array([i is None for i in ids]))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "piece_ids"])
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)):
+            ids = [None if t is None else lattice.encode(t) for t in batch.column("text").to_pylist()]
+            ends = np.concatenate(([0], np.cumsum([len(i or b"") // 4 for i in ids]))).astype(np.int32)
+            flat = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), "<i4"))
+            lists = pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array([i is None for i in ids]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "piece_ids"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return documents.mapInArrow(encode, f"{schema}, piece_ids array<int>")
@@ -129,7 +131,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattices.get(model_file) or _lattices.setdefault(model_file, Lattice(model_file))
         table = {i: p.replace(SPACE, " ").encode() for p, i in lattice.pieces.items()} | {i: bytes([b]) for b, i in lattice.bytes.items()}
-        for batch in batches:
+        for batch in (whole.slice(at, 200) for whole in batches for at in range(0, len(whole), 200)):
             texts = [None if ids is None else b"".join(map(table.__getitem__, ids))[1:].decode() for ids in batch.column("piece_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
