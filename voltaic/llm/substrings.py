@@ -56,6 +56,8 @@ def _rows(buckets: np.ndarray, docs: np.ndarray, starts: np.ndarray, hashes: np.
 
 def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which windows have the hash of one that starts earlier.  Ties in document and start are the same window."""
+    if not len(hashes):
+        return np.zeros(0, bool)
     order = np.argsort(hashes, kind="stable")
     ranked = hashes[order]
     same = np.concatenate(([False], ranked[1:] == ranked[:-1]))
