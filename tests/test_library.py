@@ -29,15 +29,15 @@ def test_edge_list_and_vertex_loaders(spark, tmp_path):
 
 
 def test_views_and_format_conversion(spark, tmp_path):
-    people = spark.createDataFrame([(None, "Michael"), (30, "Andy"), (19, "Justin")], "age long, name string")
+    people = spark.createDataFrame([(None, "Ilse"), (52, "Tomas"), (17, "Priya")], "age long, name string")
     got = files.sql_with_views(spark, "SELECT name FROM people WHERE age BETWEEN 13 AND 19", people=people)
-    assert [r.name for r in got.collect()] == ["Justin"]
+    assert [r.name for r in got.collect()] == ["Priya"]
     shared = files.share_global_view(people, "people_shared")
     assert shared.count() == 3
     people.write.json(str(tmp_path / "people.json"))
     out = files.convert_format(spark, str(tmp_path / "people.json"), "json", ["name", "age"],
                                str(tmp_path / "people.parquet"))
-    assert sorted(r.name for r in out.collect()) == ["Andy", "Justin", "Michael"]
+    assert sorted(r.name for r in out.collect()) == ["Ilse", "Priya", "Tomas"]
     described = files.describe_schema(out).collect()
     assert [(r.position, r.name, r.type) for r in described] == [(1, "name", "string"), (2, "age", "bigint")]
 
@@ -57,9 +57,9 @@ def test_forward_delta_and_pivots(spark):
 
 
 def test_row_to_map_keeps_nulls(spark):
-    df = spark.createDataFrame([("Andy", 30, None)], "name string, age int, salary double")
+    df = spark.createDataFrame([("Noor", 41, None)], "name string, age int, salary double")
     assert df.select(row_to_map(["name", "age", "salary"]).alias("m")).first().m == \
-        {"name": "Andy", "age": "30", "salary": None}
+        {"name": "Noor", "age": "41", "salary": None}
 
 
 def test_memory_preview_of_a_stream(spark, tmp_path):
@@ -73,8 +73,8 @@ def test_memory_preview_of_a_stream(spark, tmp_path):
 
 def test_parse_json_strings_with_and_without_schema(spark):
     # Made-up nested document for the test.
-    df = spark.createDataFrame([('{"name": "Yin", "address": {"city": "Columbus", "state": "Ohio"}}',)], "doc string")
-    given = files.parse_json_strings(df, "doc", "name string, address struct<city string, state string>")
-    assert given.first().parsed.address.city == "Columbus"
+    df = spark.createDataFrame([('{"vin": "T-7", "depot": {"hall": "north", "bay": 4}}',)], "doc string")
+    given = files.parse_json_strings(df, "doc", "vin string, depot struct<hall string, bay long>")
+    assert given.first().parsed.depot.hall == "north"
     inferred = files.parse_json_strings(df, "doc")
-    assert inferred.first().parsed.address.state == "Ohio"
+    assert inferred.first().parsed.depot.bay == 4

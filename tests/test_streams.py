@@ -77,3 +77,22 @@ def test_ingest_is_exact_when_files_arrive_out_of_order(spark, tmp_path):
     earliest = readings.groupBy("id").agg(F.min("received_at").alias("m"))
     assert table.count() == earliest.count()
     assert table.join(earliest, "id").where(F.col("received_at") != F.col("m")).count() == 0
+
+
+def test_counts_do_not_depend_on_arrival_order(spark, tmp_path):
+    """Files that each span the whole period: every record still counts, and once."""
+    log = spark.read.parquet(f"{tables_dir('sf0.001')}/stream_messages.parquet")
+    log.repartition(4).write.parquet(str(tmp_path / "inbox"))
+
+    def stream():
+        return parquet_stream(spark, str(tmp_path / "inbox"), max_files_per_trigger=1)
+
+    whole = word_counts_of(log)
+    counted = streams.interval_word_counts(spark, stream(), 3, str(tmp_path / "job"))
+    assert {r.word: r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()} == whole
+
+
+def word_counts_of(log):
+    """Word counts of the distinct records, in one batch."""
+    words = counts.word_rows(log.dropDuplicates(["topic", "partition", "offset"]))
+    return {r.word: r["count"] for r in words.groupBy("word").count().collect()}

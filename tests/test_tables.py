@@ -59,17 +59,17 @@ def test_constant_column_has_null_shape_moments(spark):
 
 
 def test_transpose_small_table(spark):
-    df = spark.createDataFrame([(1, 100, 0), (2, 0, 50), (3, 0, 0), (4, 0, 0)],
-                               "segment_id int, val1 int, val2 int")
-    out = {r.vals: tuple(r)[1:] for r in reshape.transpose(df, "segment_id").collect()}
-    assert out == {"val1": (100.0, 0.0, 0.0, 0.0), "val2": (0.0, 50.0, 0.0, 0.0)}
+    df = spark.createDataFrame([("feb", 7, 31), ("jan", 12, 5), ("mar", 3, 8)],
+                               "month string, trips int, charges int")
+    out = {r.vals: tuple(r)[1:] for r in reshape.transpose(df, "month").collect()}
+    assert out == {"trips": (7.0, 12.0, 3.0), "charges": (31.0, 5.0, 8.0)}
 
 
 def test_association_rule_at_exact_confidence(spark):
-    sets = spark.createDataFrame([(["a"], 15), (["b"], 35), (["b", "a"], 12), (["a", "b", "a"], 10)],
+    sets = spark.createDataFrame([(["p"], 50), (["q"], 90), (["q", "p"], 40), (["p", "q", "r"], 3)],
                                  "items array<string>, freq long")
     rules = [tuple(r) for r in tables.association_rules(sets).collect()]
-    assert rules == [(["a"], "b", 0.8)]
+    assert rules == [(["p"], "q", 0.8)]
 
 
 def test_word_tokens_follow_single_space_rules(spark):
@@ -79,14 +79,14 @@ def test_word_tokens_follow_single_space_rules(spark):
 
 
 def test_named_mean_aggregate_skips_nulls_and_is_null_on_empty(spark, tmp_path):
-    docs = ['{"name": "a", "salary": 3000}', '{"name": "b", "salary": 4500}', '{"name": "c"}',
-            '{"name": "d", "salary": 3500}', '{"name": "e", "salary": 4000}']
+    docs = ['{"name": "a", "salary": 5100}', '{"name": "b", "salary": 2700}', '{"name": "c"}',
+            '{"name": "d", "salary": 6000}', '{"name": "e", "salary": 4600}']
     folder = str(tmp_path / "t1")
     import os
     os.makedirs(folder)
     spark.createDataFrame([(d,) for d in docs], "doc string").write.parquet(f"{folder}/person_docs.parquet")
     row = tables.mean_salary(spark, folder).first()
-    assert (row.mean_salary, row.n) == (3750.0, 4)
+    assert (row.mean_salary, row.n) == (4600.0, 4)
     empty = str(tmp_path / "t2")
     os.makedirs(empty)
     spark.createDataFrame([('{"name": "x"}',)], "doc string").write.parquet(f"{empty}/person_docs.parquet")
@@ -124,3 +124,16 @@ def test_json_to_parquet_fails_on_existing_target_unless_overwrite(spark, tmp_pa
     with pytest.raises(Exception):
         tables.json_to_parquet_job(spark, src, out)
     assert tables.json_to_parquet_job(spark, src, out, overwrite=True).count() == 1
+
+
+def test_only_a_single_object_is_a_valid_document(spark):
+    # Made-up documents for the test: text after the object, two objects, an array, nothing.
+    docs = ['{"name": "a"}', ' {"name": "b"} ', '{"name": "c"} xyz', '{"name": "d"}{"name": "e"}', '{"name": "f"}, {"name": "g"}',
+            '{"name": "h"}],[1', '[{"name": "i"}]', "", "null"]
+    got = parse_people(spark.createDataFrame([(d,) for d in docs], "doc string")).collect()
+    assert [r.valid for r in got] == [True, True] + [False] * 7
+
+
+def test_mean_salary_of_an_empty_table_is_one_row(spark, tmp_path):
+    spark.createDataFrame([], "doc string").write.parquet(str(tmp_path / "person_docs.parquet"))
+    assert [tuple(r) for r in tables.mean_salary(spark, str(tmp_path)).collect()] == [(None, 0)]

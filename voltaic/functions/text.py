@@ -53,7 +53,7 @@ def space_tokens(col: Column) -> Column:
     empty tokens.  Tabs stay inside tokens; nothing is case-folded.  A null
     line gives no token.
     """
-    trimmed = F.regexp_replace(col, " +$", "")
+    trimmed = F.rtrim(col)
     nothing = col.isNull() | ((trimmed == F.lit("")) & (col != F.lit("")))
     return F.when(nothing, F.array().cast("array<string>")) \
             .otherwise(F.split(trimmed, " ", -1))

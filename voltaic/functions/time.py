@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 def utc_wall(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as a timestamp without time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # Counted from the epoch: a session zone's clock shows some hours twice.
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(ts: Column) -> Column:

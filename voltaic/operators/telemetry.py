@@ -88,11 +88,11 @@ SESSION_MAX_MINUTES = 735
 
 BUCKET = "_bucket"
 
-# Width of the time buckets that split a vehicle's series.  A minute keeps
-# every in-bucket sort as small as a logger's samples per minute, and every
-# cross-bucket window as small as two rows per minute of a vehicle's history,
+# Width of the time buckets that split a vehicle's series.  An hour keeps
+# every in-bucket sort as small as a logger's samples per hour, and every
+# cross-bucket window as small as two rows per hour of a vehicle's history,
 # however many rows the fleet as a whole produces.
-BUCKET_UNIT = "minute"
+BUCKET_UNIT = "hour"
 
 
 def series_bucket(time_col: str = "CurrentTime") -> Column:
@@ -189,7 +189,7 @@ def label_charge_status(wide: DataFrame, rules=CHARGE_RULES,
     # Shuffle once on (vehicle, bucket); the de-duplication and the
     # neighbour step share that exchange.
     rows = with_bucket(wide.select(*WIDE_COLUMNS)).repartition("SystemNo", BUCKET)
-    distinct = rows.dropDuplicates(WIDE_COLUMNS)
+    distinct = rows.dropDuplicates([*WIDE_COLUMNS, BUCKET])
     n = with_neighbours(distinct, VEHICLE, SERIES_ORDER, ["BMS_ChargeSt"], BUCKET, partitioned=True)
     status = label_by_rules(F.col("prev_BMS_ChargeSt"), F.col("BMS_ChargeSt"),
                             F.col("next_BMS_ChargeSt"), rules, default)

@@ -30,13 +30,12 @@ def _messages(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
 
 def interval_word_counts(spark: SparkSession, stream: DataFrame, seconds: int, folder: str) -> DataFrame:
     """Word counts per ``seconds``-long arrival interval, counted afresh in each interval."""
-    words = counts.word_rows(counts.distinct_records(stream))
     q = counts.start_partial_counts(
-        words, lambda b: [counts.interval_start("arrived_at", seconds).alias("batch_start"), F.col("word")],
-        f"{folder}/counts", f"{folder}/checkpoint")
+        stream, lambda b: [counts.interval_start("arrived_at", seconds).alias("batch_start"), F.col("word")],
+        f"{folder}/counts", f"{folder}/checkpoint", record=counts.RECORD, rows=counts.word_rows)
     counts.run_to_end(q)
     return counts.read_counts(spark, f"{folder}/counts", ["batch_start", "word"],
-                              "batch_start timestamp, word string, n bigint")
+                              "batch_start timestamp, word string, n bigint", counts.RECORD)
 
 
 def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,16 +63,16 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, topics:
     late it arrives.  Windows without words have no row.
     """
     wanted = [t.strip() for t in topics.split(",") if t.strip()]
-    words = counts.word_rows(counts.distinct_records(stream.where(F.col("topic").isin(*wanted))))
 
     def keys(batch: DataFrame):
         w = F.window(F.col("sent_at"), size, slide)
         return [w.start.alias("window_start"), w.end.alias("window_end"), F.col("word")]
 
-    q = counts.start_partial_counts(words, keys, f"{folder}/counts", f"{folder}/checkpoint")
+    q = counts.start_partial_counts(stream.where(F.col("topic").isin(*wanted)), keys, f"{folder}/counts",
+                                    f"{folder}/checkpoint", record=counts.RECORD, rows=counts.word_rows)
     counts.run_to_end(q)
     return counts.read_counts(spark, f"{folder}/counts", ["window_start", "window_end", "word"],
-                              "window_start timestamp, window_end timestamp, word string, n bigint")
+                              "window_start timestamp, window_end timestamp, word string, n bigint", counts.RECORD)
 
 
 def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,31 +121,36 @@ def stream_ingest_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def digit_records(stream: DataFrame, out_topic: str = "digits-out") -> DataFrame:
-    """Bus records for every distinct digit message: the topic, a null key and the value unchanged."""
-    digits = counts.distinct_records(stream.where(F.col("topic") == "fleet.digits"))
-    return digits.select(F.lit(out_topic).alias("topic"), F.lit(None).cast("string").alias("key"),
-                         F.col("value"))
+    """Bus records for digit messages: the topic, a null key and the value unchanged.
+
+    The header ``source`` names the captured record, so that readers can drop
+    copies and what a retried batch publishes again.
+    """
+    source = F.struct(F.lit("source").alias("key"), F.concat_ws("/", *counts.RECORD).cast("binary").alias("value"))
+    return stream.where(F.col("topic") == "fleet.digits") \
+        .select(F.lit(out_topic).alias("topic"), F.lit(None).cast("string").alias("key"), F.col("value"),
+                F.array(source).alias("headers"))
 
 
 def start_bus_sink(records: DataFrame, servers: str, checkpoint: str):
-    """Publish ``(topic, key, value)`` records to a Kafka-protocol bus.
+    """Publish ``(topic, key, value, headers)`` records to a Kafka-protocol bus.
 
-    The checkpoint records which batches were committed, so a restart does
-    not publish them again.
+    The checkpoint records which batches were committed.  A batch that fails
+    half-way is published again; its records have the same headers.
     """
-    return records.writeStream.format("kafka").option("kafka.bootstrap.servers", servers) \
+    return records.writeStream.format("kafka").option("includeHeaders", "true").option("kafka.bootstrap.servers", servers) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def relay_digit_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digit messages re-published as bus records, written here to a checkpointed file sink.
 
-    Without a broker, the exactly-once Parquet sink receives exactly the
-    records ``start_bus_sink`` would publish.
+    Without a broker, the exactly-once Parquet sink receives the records that
+    ``start_bus_sink`` would publish, and reading takes each source record once.
     """
     folder = run_folder(spark, "relay_digit_messages")
     records = digit_records(_messages(spark, tables_dir, folder))
     q = records.writeStream.format("parquet").option("path", f"{folder}/published") \
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     counts.run_to_end(q)
-    return spark.read.parquet(f"{folder}/published").select("topic", "key", "value")
+    return spark.read.parquet(f"{folder}/published").dropDuplicates(["headers"]).select("topic", "key", "value")

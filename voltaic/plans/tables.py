@@ -63,7 +63,9 @@ def merged_schema_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     files.write_partitioned(samples.where("month = 3").select(*narrow, "month"), root, ["month"])
     files.write_partitioned(samples.where("month <> 3").select(*narrow, "Motor_Temperature", "month"),
                             root, ["month"], mode="append")
-    merged = files.read_merged(spark, root)
+    # With the full schema given, a column that no folder has is null as well.
+    full = samples.select(*narrow, "Motor_Temperature", F.col("month").cast("int")).schema
+    merged = spark.read.schema(full).parquet(root)
     return merged.select(*narrow, "Motor_Temperature", F.col("month").cast("int").alias("month"))
 
 
@@ -132,10 +134,14 @@ def people_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     document is not valid JSON.
     """
     stage = f"{run_folder(spark, 'people_schema')}/docs"
-    read_table(spark, tables_dir, "person_docs").select(F.col("doc").alias("value")) \
-        .write.text(stage)
-    schema = spark.read.json(stage).schema
-    return spark.createDataFrame(schema_paths(schema), "path string, type string")
+    table = read_table(spark, tables_dir, "person_docs")
+    docs = parse_people(table, keep=["doc"])
+    # A line break can only stand between the parts of a document, where a space does as well.
+    docs.where("valid").select(F.translate("doc", "\r\n", "  ").alias("value")).write.text(stage)
+    fields = schema_paths(spark.read.json(stage).schema)
+    if docs.where("NOT valid").take(1):
+        fields = sorted([*fields, ("_corrupt_record", "string")])
+    return spark.createDataFrame(fields, "path string, type string")
 
 
 def mean_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +157,8 @@ def mean_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
         SELECT {mean}(partial_sum, partial_count) AS mean_salary,
                {count}(partial_count) AS n
         FROM (SELECT sum(salary) AS partial_sum, count(salary) AS partial_count
-              FROM people GROUP BY pmod(xxhash64(name, age, salary, city, state), 256))""")
+              FROM people GROUP BY pmod(xxhash64(name, age, salary, city, state), 256)
+              UNION ALL SELECT 0D, 0L)""")
 
 
 def _salary_buffers(pdf):

@@ -1,7 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the telemetry queries.
 
-Written independently of the Spark operators: neighbours come from
-``row_number`` self-joins instead of ``lag``/``lead``, and pairs from an
+Written independently of the Spark operators: neighbours come from one
+window per vehicle instead of time buckets, and pairs from an
 equi-join on per-marker row numbers.  Tables are views named after the
 Parquet tables.  Tests run these next to the Spark queries and compare.
 """
@@ -64,27 +64,26 @@ wide AS (SELECT {_cols('', _KEY)}, {sums} FROM dedup GROUP BY {_cols('', _KEY)})
 _VEHICLE_WIDE = f"""
 wide AS (SELECT DISTINCT {_cols('', _WIDE)} FROM vehicle_samples)"""
 
-_CHARGE_CASE = """CASE
-    WHEN z.BMS_ChargeSt = 0 AND x.BMS_ChargeSt = 0 AND y.BMS_ChargeSt = 0 THEN 'driving'
-    WHEN z.BMS_ChargeSt = 0 AND x.BMS_ChargeSt = 0 AND y.BMS_ChargeSt = 1 THEN 'driver_end'
-    WHEN z.BMS_ChargeSt = 0 AND x.BMS_ChargeSt = 1 AND y.BMS_ChargeSt = 1 THEN 'charge_start'
-    WHEN z.BMS_ChargeSt = 1 AND x.BMS_ChargeSt = 1 AND y.BMS_ChargeSt = 1 THEN 'charging'
-    WHEN z.BMS_ChargeSt = 1 AND x.BMS_ChargeSt = 1 AND y.BMS_ChargeSt = 0 THEN 'charge_end'
-    WHEN z.BMS_ChargeSt = 1 AND x.BMS_ChargeSt = 0 AND y.BMS_ChargeSt = 1 THEN 'drive_start'
-    ELSE 'unknow' END"""
+#: Labels by the charge flags of the sample before, the sample itself and the one after.
+_CHARGE_LABELS = {"000": "driving", "001": "driver_end", "011": "charge_start", "111": "charging",
+                  "110": "charge_end", "101": "drive_start"}
 
 
-def _join_neighbours(table: str, rn: str = "rn") -> str:
-    return (f"{table} x LEFT JOIN {table} y ON y.SystemNo = x.SystemNo AND y.{rn} = x.{rn} + 1 "
-            f"LEFT JOIN {table} z ON z.SystemNo = x.SystemNo AND z.{rn} = x.{rn} - 1")
+def _neighbours(table: str, column: str) -> str:
+    """Rows of ``table`` with ``column`` of the rows before and after them in their vehicle's order."""
+    return (f"(SELECT *, lag({column}) OVER series AS before, lead({column}) OVER series AS after "
+            f"FROM {table} WINDOW series AS (PARTITION BY SystemNo ORDER BY rn))")
 
 
+_FLAGS = " || ".join(f"CASE {c} WHEN 0 THEN '0' WHEN 1 THEN '1' END" for c in ("before", "BMS_ChargeSt", "after"))
+_CHARGE_STATUS = f"CASE {_FLAGS} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _CHARGE_LABELS.items()) + " ELSE 'unknow' END"
+
 _STATUS = f"""
 s_num AS (SELECT *, row_number() OVER (PARTITION BY SystemNo ORDER BY {_ORDER}) AS rn FROM wide),
 status AS (
-  SELECT {_cols('x.', _WIDE)}, CAST(month(x.CurrentTime {_UTC}) AS INTEGER) AS month,
-         CAST(day(x.CurrentTime {_UTC}) AS INTEGER) AS day, {_CHARGE_CASE} AS status, x.rn
-  FROM {_join_neighbours('s_num')})"""
+  SELECT {_cols('', _WIDE)}, CAST(month(CurrentTime {_UTC}) AS INTEGER) AS month,
+         CAST(day(CurrentTime {_UTC}) AS INTEGER) AS day, {_CHARGE_STATUS} AS status, rn
+  FROM {_neighbours('s_num', 'BMS_ChargeSt')})"""
 
 _STOPS = f"""
 rest AS (SELECT *, row_number() OVER (PARTITION BY SystemNo ORDER BY rn) AS rn2
@@ -97,14 +96,13 @@ stops AS (
 
 _DRIVE = f"""
 drive AS (
-  SELECT {_cols('x.', _WIDE)}, x.month, x.day, CAST(hour(x.CurrentTime {_UTC}) AS INTEGER) AS hour,
-         CAST(minute(x.CurrentTime {_UTC}) AS INTEGER) AS minute,
-         CASE WHEN x.stop = 'stoping' THEN 'stoping'
-              WHEN z.stop = 'stoping' AND x.stop = 'drive' AND y.stop = 'drive' THEN 'drive_start'
-              WHEN z.stop = 'drive' AND x.stop = 'drive' AND y.stop = 'drive' THEN 'drive'
-              WHEN z.stop = 'drive' AND x.stop = 'drive' AND y.stop = 'stoping' THEN 'drive_end'
-         END AS status, x.rn
-  FROM {_join_neighbours('stops')})"""
+  SELECT {_cols('', _WIDE)}, month, day, CAST(hour(CurrentTime {_UTC}) AS INTEGER) AS hour,
+         CAST(minute(CurrentTime {_UTC}) AS INTEGER) AS minute,
+         CASE WHEN stop = 'stoping' THEN 'stoping'
+              WHEN before = 'stoping' AND after = 'drive' THEN 'drive_start'
+              WHEN before = 'drive' THEN CASE after WHEN 'drive' THEN 'drive' WHEN 'stoping' THEN 'drive_end' END
+         END AS status, rn
+  FROM {_neighbours('stops', 'stop')})"""
 
 _TRIPS = f"""
 t_marks AS (SELECT SystemNo, status, CurrentTime, BMS_SOC, Mileage,
@@ -130,14 +128,14 @@ modes AS (
 
 _MARKERS = f"""
 marked AS (
-  SELECT x.SystemNo, x.Longitude, x.Latitude, x.Mileage, x.CurrentTime, x.BMS_SOC, x.month, x.day,
-         x.hour, x.minute,
-         CASE WHEN z.mode = 'driving' AND x.mode = 'driving' AND y.mode = 'recycle' THEN 'recycle_start'
-              WHEN z.mode = 'recycle' AND ((x.mode = 'driving' AND y.mode = 'driving')
-                   OR (x.mode = 'driving' AND y.mode = 'drive_end')
-                   OR (x.mode = 'drive_end' AND y.mode = 'drive_start')) THEN 'recycle_end'
-         END AS recy_status, x.rn
-  FROM {_join_neighbours('modes')}),
+  SELECT SystemNo, Longitude, Latitude, Mileage, CurrentTime, BMS_SOC, month, day,
+         hour, minute,
+         CASE WHEN before = 'driving' AND mode = 'driving' AND after = 'recycle' THEN 'recycle_start'
+              WHEN before = 'recycle' AND ((mode = 'driving' AND after = 'driving')
+                   OR (mode = 'driving' AND after = 'drive_end')
+                   OR (mode = 'drive_end' AND after = 'drive_start')) THEN 'recycle_end'
+         END AS recy_status, rn
+  FROM {_neighbours('modes', 'mode')}),
 markers AS (SELECT * FROM marked WHERE recy_status IS NOT NULL)"""
 
 _EPISODES = f"""

@@ -19,18 +19,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import space_tokens
 
-COPIES_WATERMARK = "10 minutes"
-
-
-def distinct_records(stream: DataFrame, arrival: str = "arrived_at",
-                     coordinates: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
-    """Drop re-captured records: equal coordinates are copies with equal arrival time.
-
-    The arrival time joins the de-duplication key and carries a watermark,
-    so the state holds only the last few minutes of keys.
-    """
-    return stream.withWatermark(arrival, COPIES_WATERMARK) \
-                 .dropDuplicates([*coordinates, arrival])
+#: What identifies a captured record; rows that agree in it are copies.
+RECORD = ("topic", "partition", "offset")
 
 
 def word_rows(stream: DataFrame, value: str = "value") -> DataFrame:
@@ -40,15 +30,21 @@ def word_rows(stream: DataFrame, value: str = "value") -> DataFrame:
 
 def start_partial_counts(stream: DataFrame, keys: Callable[[DataFrame], list[Column]],
                          table: str, checkpoint: str, trigger: dict | None = None,
-                         name: str | None = None):
+                         name: str | None = None, record: Sequence[str] = (),
+                         rows: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     """Start a query writing per-batch partial counts of ``keys(batch)`` to ``table``.
 
+    ``rows`` turns a batch's records into the rows to count.  With ``record``,
+    copies of a record count once, in whatever order and batch they arrive:
+    counts are then kept per record, and ``read_counts`` takes each record once.
+
     ``keys`` maps a micro-batch DataFrame to the grouping columns.  The
     default trigger processes what is available and stops; pass
     ``{"processingTime": "3 seconds"}`` to keep running.
     """
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.groupBy(*keys(batch)).agg(F.count(F.lit(1)).alias("n"))
+        found = rows(batch.dropDuplicates([*record]) if record else batch)
+        counts = found.groupBy(*record, *keys(found)).agg(F.count(F.lit(1)).alias("n"))
         counts.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -58,7 +54,8 @@ def start_partial_counts(stream: DataFrame, keys: Callable[[DataFrame], list[Col
     return writer.start()
 
 
-def read_counts(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
+def read_counts(spark: SparkSession, table: str, keys: Sequence[str], schema: str,
+                record: Sequence[str] = ()) -> DataFrame:
     """Merge the partial counts of ``table``: total ``n`` per key.
 
     ``schema`` gives the key columns and ``n`` for a table that holds no
@@ -70,6 +67,8 @@ def read_counts(spark: SparkSession, table: str, keys: Sequence[str], schema: st
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         return spark.createDataFrame([], schema)
+    if record:
+        parts = parts.dropDuplicates([*record, *keys])
     return parts.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
 
 

@@ -29,8 +29,14 @@ def text_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines from a TCP socket (column ``value``), for development feeds."""
-    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+    """Lines from a TCP socket, for development feeds, with the columns that the counts use.
+
+    A socket numbers nothing, so every line gets an identity of its own.
+    """
+    lines = spark.readStream.format("socket").option("host", host).option("port", str(port)) \
+        .option("includeTimestamp", "true").load()
+    return lines.select(F.lit(f"{host}:{port}").alias("topic"), F.lit(0).alias("partition"), F.expr("uuid()").alias("offset"),
+                        "value", F.col("timestamp").alias("arrived_at"))
 
 
 def bus_stream(spark: SparkSession, servers: str, topics: str,
@@ -46,7 +52,7 @@ def bus_stream(spark: SparkSession, servers: str, topics: str,
         .option("subscribe", topics) \
         .option("startingOffsets", starting_offsets).load()
     return raw.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"),
-                      F.col("timestamp").alias("arrived_at"))
+                      F.col("timestamp").alias("sent_at"), F.col("timestamp").alias("arrived_at"))
 
 
 def replay_table(df: DataFrame, folder: str, batches: int, order: str) -> str:
