@@ -35,7 +35,7 @@ def _load(path: str) -> tuple:
     return _loaded[path]
 
 
-def _word_ids(path: str, words: list[str], most: int = 300_000) -> list[bytes]:
+def _word_ids(path: str, words: list[str], most: int = 600_000) -> list[bytes]:
     """Token ids of each word as little-endian 32-bit integers; up to ``most`` words are remembered."""
     tokenizer, known = _load(path)
     new = [w for w in words if w not in known]
@@ -86,8 +86,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_length: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, len(whole), 2000):
+                batch = whole.slice(at, 2000)
                 ids, ends = token_ids(batch.column("text"), tokenizer_path)
                 ends = ends + np.arange(len(ends))
                 ids = np.insert(ids, ends[1:] - np.arange(1, len(ends)), end_id).astype("<u4") if len(ids) else np.full(len(batch), end_id, "<u4")
