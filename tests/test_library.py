@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from voltaic.functions.text import row_to_map
-from voltaic.operators import graph as g
+from voltaic.functions.text import decimal_text, row_to_map
+from voltaic.operators import graph as g, reshape
 from voltaic.operators.reshape import pivot_dense, pivot_sum
 from voltaic.operators.sequences import forward_delta
 from voltaic.sources import files
@@ -78,3 +78,22 @@ def test_parse_json_strings_with_and_without_schema(spark):
     assert given.first().parsed.depot.hall == "north"
     inferred = files.parse_json_strings(df, "doc")
     assert inferred.first().parsed.depot.bay == 4
+
+
+def test_schema_keeps_a_field_of_the_last_document_only(spark):
+    # Made-up documents for the test.
+    docs = [(f'{{"n": {i}}}',) for i in range(1200)] + [('{"late": "yes"}',)]
+    parsed = files.parse_json_strings(spark.createDataFrame(docs, "doc string").coalesce(1), "doc")
+    assert parsed.where("parsed.late = 'yes'").count() == 1
+
+
+def test_decimal_text_is_plain_and_reads_back(spark):
+    expected = {1.2345678901234568e-5: "0.000012345678901234568", 1e21: "1" + "0" * 21 + ".0", -1e7: "-10000000.0",
+                12345678.25: "12345678.25", -2.5e-9: "-0.0000000025", 0.5: "0.5", 0.0: "0.0", 1.25e300: "125" + "0" * 298 + ".0"}
+    rows = spark.createDataFrame([(x,) for x in expected], "x double").select("x", decimal_text(F.col("x")).alias("t")).collect()
+    assert {r.x: r.t for r in rows} == expected
+
+
+def test_transpose_takes_any_number_of_headers(spark):
+    wide = reshape.transpose(spark.range(1100).select("id", F.col("id").alias("twice")), "id")
+    assert len(wide.columns) == 1101

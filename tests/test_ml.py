@@ -91,3 +91,43 @@ def test_models_fit_and_report(spark):
     assert als["scored_rows"] + als["dropped_rows"] == als["test_rows"]
     mixture = ml.trip_gaussian_mixture(spark, folder).collect()
     assert np.isclose(sum(r.weight for r in mixture), 1.0)
+
+
+def test_split_does_not_depend_on_the_layout(spark):
+    rows = spark.range(3000).select((F.col("id") % 1000).alias("a"), F.when(F.col("id") % 7 > 0, "x").alias("b"))
+    one, other = (ml.split_copies(df, 0.7, 1).collect() for df in (rows.coalesce(1), rows.repartition(13)))
+    assert sorted(one, key=str) == sorted(other, key=str) and len(one) == 3000
+
+
+def test_one_vector_of_another_length_leaves_the_rest(spark, tmp_path):
+    # Made-up vectors: the first slot tells the class.
+    rows = [(i, [float(i % 2), 0.1 * (i % 5)], i % 2) for i in range(200)] + [(200, [1.0, 2.0, 3.0], 1)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").write.parquet(str(tmp_path / "embeddings.parquet"))
+    fitted = ml.embedding_multinomial_logistic(spark, str(tmp_path)).collect()
+    assert {r.feature for r in fitted} == {-1, 0, 1} and {r.other_lengths for r in fitted} == {1}
+    tree = {r.name: r.value for r in ml.embedding_tree_classifier(spark, str(tmp_path)).collect()}
+    assert tree["accuracy"] == 1.0 and tree["train_rows"] + tree["test_rows"] == 200 and tree["other_lengths"] == 1
+
+
+def test_residuals_follow_one_line_and_average_to_zero(spark):
+    rows = ml.soc_regression_residuals(spark, tables_dir("sf0.001")).toPandas()
+    assert abs(rows.residual.mean()) < 1e-6
+    x = np.column_stack([np.ones(len(rows)), rows.Speed, rows.VCU_CruisingRange])
+    line = np.linalg.lstsq(x, rows.prediction, rcond=None)[0]
+    assert np.allclose(x @ line, rows.prediction)
+    best = x @ np.linalg.lstsq(x, rows.BMS_SOC, rcond=None)[0]
+    assert np.sqrt((rows.residual ** 2).mean()) <= np.sqrt(((rows.BMS_SOC - best) ** 2).mean()) + 2
+
+
+def test_topics_cover_every_message_with_words(spark):
+    folder = tables_dir("sf0.001")
+    rows = ml.message_lda_topics(spark, folder).collect()
+    messages = [r for r in rows if r.kind == "message"]
+    assert len(messages) == ml._message_tokens(spark, folder).where(F.size("tokens") > 0).count()
+    assert all(np.isclose(sum(r.weights), 1.0) for r in messages)
+    assert [len(r.terms) for r in rows if r.kind == "topic"] == [3] * 10
+
+
+def test_word_vectors_list_other_words_nearest_first(spark):
+    near = [r.similarity for r in ml.message_word2vec(spark, tables_dir("sf0.001")).collect()]
+    assert len(near) == 5 and near == sorted(near, reverse=True) and near[0] <= 1.0 + 1e-6

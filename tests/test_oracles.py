@@ -32,6 +32,7 @@ PAIRS = [
     (telemetry.union_wide_feeds, telemetry_sql.UNION_WIDE_FEEDS_SQL),
     (telemetry.sample_totals, telemetry_sql.SAMPLE_TOTALS_SQL),
     (telemetry.vehicle_day_summary, telemetry_sql.VEHICLE_DAY_SUMMARY_SQL),
+    (telemetry.signal_quality, telemetry_sql.SIGNAL_QUALITY_SQL),
     (tables.describe_columns, tables_sql.DESCRIBE_COLUMNS_SQL),
     (tables.sql_on_parquet_path, tables_sql.SQL_ON_PARQUET_PATH_SQL),
     (tables.partitioned_signals_roundtrip, tables_sql.PARTITIONED_SIGNALS_ROUNDTRIP_SQL),

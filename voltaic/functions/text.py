@@ -78,9 +78,13 @@ def decimal_text(col: Column) -> Column:
     keep their names.
     """
     text = col.cast("string")
-    plain = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(~text.contains("E"), text).otherwise(F.coalesce(plain, text))
+    sign, first, rest, exponent = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    digits, power = F.concat(first, F.regexp_replace(rest, "^0$", "")), exponent.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    fraction = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    return F.when(power < 0, small).when(power >= 0, large).otherwise(text)
 
 
 def row_to_map(cols: list[str]) -> Column:

@@ -33,19 +33,17 @@ def pivot_dense(df: DataFrame, keys: Sequence[str], name: str, value: str,
     return distinct.groupBy(*keys).agg(*sums)
 
 
-def transpose(df: DataFrame, index: str, label: str = "vals", max_width: int = 1000,
+def transpose(df: DataFrame, index: str, label: str = "vals",
               value_type: str = "double") -> DataFrame:
     """Values of ``index`` become column headers; the other columns become rows.
 
     Each row of the result is named in ``label`` by the column it came from.
     Headers are sorted.  Cells are cast to ``value_type``, so every column
-    must cast to it.  The set of headers must be known to build the schema,
-    so their number is checked against ``max_width`` before anything else
-    runs.  An index value that repeats keeps its largest cell.
+    must cast to it.  Every index value becomes a column of the schema, so
+    choose an index that does not grow with the data, such as a month.  An
+    index value that repeats keeps its largest cell.
     """
-    found = [r[0] for r in df.select(index).distinct().limit(max_width + 1).collect()]
-    if len(found) > max_width:
-        raise ValueError(f"{index} has more than {max_width} distinct values to transpose")
+    found = [r[0] for r in df.select(index).distinct().collect()]
     headers = sorted(str(v) for v in found)
     others = [c for c in df.columns if c != index]
     long = df.select(F.col(index).cast("string").alias(index),

@@ -124,9 +124,12 @@ def _text_can_contain(data_type: T.DataType, needle: str) -> bool:
     return set(needle) <= alphabet
 
 
-def exclude_rows_containing(df: DataFrame, needles: Sequence[str],
-                            cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove every row in which the text of any column contains any needle.
+#: What cleaning makes of a reading.
+FATES = ["noise", "unreadable", "not_positive", "kept"]
+
+
+def row_contains(df: DataFrame, needles: Sequence[str], cols: Sequence[str] | None = None) -> Column:
+    """Whether the text of any column contains any needle.
 
     Case-sensitive substring test; a null contains nothing.  Columns whose
     type cannot print a needle's characters are not cast or scanned.
@@ -139,7 +142,30 @@ def exclude_rows_containing(df: DataFrame, needles: Sequence[str],
                 continue
             text = F.col(name) if isinstance(fields[name], T.StringType) else F.col(name).cast("string")
             hit = hit | F.coalesce(text.contains(needle), F.lit(False))
-    return df.where(~hit)
+    return hit
+
+
+def exclude_rows_containing(df: DataFrame, needles: Sequence[str],
+                            cols: Sequence[str] | None = None) -> DataFrame:
+    """Remove every row in which the text of any column contains any needle."""
+    return df.where(~row_contains(df, needles, cols))
+
+
+def signal_quality(long: DataFrame, needles: Sequence[str] = NOISE_NEEDLES) -> DataFrame:
+    """Per signal: what cleaning does with its readings, how many repeat an id, and the longest delay in seconds.
+
+    Every row is noise, unreadable (no finite number), not positive or kept.
+    """
+    value, noise = reading_value(F.col("CurrentValue")), row_contains(long, needles)
+    fate = F.when(noise, "noise").when(~finite(value), "unreadable").when(value <= 0, "not_positive").otherwise("kept")
+    delay = (F.unix_micros("received_at") - F.unix_micros("CurrentTime")) / 1e6
+    # Counting per id first spreads a frequent signal over many tasks.
+    per_id = long.select("SignalName", "id", fate.alias("fate"), delay.alias("delay")).groupBy("SignalName", "id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("delay").alias("delay"),
+        *[F.count_if(F.col("fate") == f).alias(f"n_{f}") for f in FATES])
+    return per_id.groupBy("SignalName").agg(
+        F.sum("n_rows").alias("n_rows"), (F.sum("n_rows") - F.count(F.lit(1))).alias("n_repeats"),
+        *[F.sum(f"n_{f}").alias(f"n_{f}") for f in FATES], F.max("delay").alias("max_delay"))
 
 
 def clean_signals(long: DataFrame, needles: Sequence[str] = NOISE_NEEDLES,

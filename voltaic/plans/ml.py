@@ -135,26 +135,49 @@ def nearest_vectors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
     return spark.createDataFrame(rows, "rank int, vec_id bigint, similarity double")
 
 
+def split_copies(df: DataFrame, train: float, seed: int) -> DataFrame:
+    """Every row once with ``split``: ``train`` with probability ``train``, otherwise ``test``.
+
+    The draw is a hash of the row's values and its number among equal rows, so
+    it does not depend on files, partitions or order.
+    """
+    block = 100_000
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    blocks = counted.withColumn("__from", F.explode(F.sequence(F.lit(0), F.col("__n") - 1, F.lit(block))))
+    copies = blocks.withColumn("__copy", F.explode(F.sequence("__from", F.least("__n", F.col("__from") + block) - 1)))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "__copy", *df.columns), F.lit(1 << 53)) / float(1 << 53)
+    return copies.select(*df.columns, F.when(draw < train, F.lit("train")).otherwise(F.lit("test")).alias("split"))
+
+
 def random_split_samples(spark: SparkSession, tables_dir: str, train: float = 0.7,
                          seed: int = SEED) -> DataFrame:
     """Every sample once, labelled ``train`` (probability ``train``) or ``test``.
 
-    One seeded draw per row, so copies of a repeated row are split
-    independently, and a rerun over the same files gives the same split.
+    Copies of a repeated row are split independently, and a rerun on the same
+    rows gives the same split however they are stored.
     """
-    samples = _samples(spark, tables_dir)
-    split = F.when(F.rand(seed) < train, F.lit("train")).otherwise(F.lit("test"))
-    return samples.select(*samples.columns, split.alias("split"))
+    return split_copies(_samples(spark, tables_dir), train, seed)
 
 
 # ---------------------------------------------------------------- regression and classification
 
 
+def _soc_model(spark: SparkSession, tables_dir: str):
+    data = assemble(_samples(spark, tables_dir).dropna(subset=["BMS_SOC"]), REGRESSION_FEATURES)
+    return LinearRegression(featuresCol="features", labelCol="BMS_SOC", maxIter=10, regParam=0.3,
+                            elasticNetParam=0.8).fit(data), data
+
+
+def soc_regression_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted charge and residual of every sample, to find those that the regression explains badly."""
+    model, data = _soc_model(spark, tables_dir)
+    return model.transform(data).select("SystemNo", "CurrentTime", *REGRESSION_FEATURES, "BMS_SOC", "prediction",
+                                        (F.col("BMS_SOC") - F.col("prediction")).alias("residual"))
+
+
 def soc_linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net regression of BMS_SOC on speed and cruising range, with its training summary."""
-    data = assemble(_samples(spark, tables_dir).dropna(subset=["BMS_SOC"]), REGRESSION_FEATURES)
-    model = LinearRegression(featuresCol="features", labelCol="BMS_SOC", maxIter=10, regParam=0.3,
-                             elasticNetParam=0.8).fit(data)
+    model, _ = _soc_model(spark, tables_dir)
     s = model.summary
     pairs = [(f"coef_{c}", v) for c, v in zip(REGRESSION_FEATURES, model.coefficients.toArray())]
     pairs += [("intercept", model.intercept), ("iterations", s.totalIterations),
@@ -203,27 +226,33 @@ def logistic_threshold_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return objective.unionByName(roc).unionByName(auc).unionByName(best)
 
 
-def _embeddings_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _embeddings_labelled(spark: SparkSession, tables_dir: str, dims: int | None = None) -> tuple[DataFrame, int]:
+    """Labelled vectors of length ``dims`` (the most common length unless given), and how many have another length."""
     emb = read_table(spark, tables_dir, "embeddings").where(
         F.col("embedding").isNotNull() & F.col("label").isNotNull())
-    width = emb.agg(F.max(F.size("embedding"))).first()[0] or 0
-    return emb.where(F.size("embedding") == width).select(
+    lengths = {r[0]: r[1] for r in emb.groupBy(F.size("embedding")).count().collect()}
+    dims = dims or max(lengths, key=lambda n: (lengths[n], -n), default=0)
+    return emb.where(F.size("embedding") == dims).select(
         F.col("label").cast("double").alias("label"),
-        array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("features"))
+        array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("features")), \
+        sum(lengths.values()) - lengths.get(dims, 0)
 
 
-def embedding_multinomial_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def embedding_multinomial_logistic(spark: SparkSession, tables_dir: str, dims: int | None = None) -> DataFrame:
     """Softmax regression of embedding classes: coefficient matrix and intercepts.
 
-    Rows ``(class_index, feature, coefficient)``; feature -1 holds the intercept.
+    Rows ``(class_index, feature, coefficient, other_lengths)``; feature -1
+    holds the intercept, and ``other_lengths`` counts the vectors left out
+    because their length is not ``dims`` (by default the most common one).
     """
-    model = LogisticRegression(family="multinomial", maxIter=10, regParam=0.3, elasticNetParam=0.8) \
-        .fit(_embeddings_labelled(spark, tables_dir))
+    data, others = _embeddings_labelled(spark, tables_dir, dims)
+    model = LogisticRegression(family="multinomial", maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(data)
     m = model.coefficientMatrix.toArray()
     b = model.interceptVector.toArray()
     rows = [(i, j, float(m[i, j])) for i in range(m.shape[0]) for j in range(m.shape[1])]
     rows += [(i, -1, float(b[i])) for i in range(len(b))]
-    return spark.createDataFrame(rows, "class_index int, feature int, coefficient double")
+    return spark.createDataFrame(rows, "class_index int, feature int, coefficient double") \
+        .withColumn("other_lengths", F.lit(others).cast("bigint"))
 
 
 def _tree_report(spark: SparkSession, accuracy: float, rules: str, n_train: int, n_test: int) -> DataFrame:
@@ -233,12 +262,14 @@ def _tree_report(spark: SparkSession, accuracy: float, rules: str, n_train: int,
          ("rules", None, rules)], "name string, value double, text string")
 
 
-def embedding_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def embedding_tree_classifier(spark: SparkSession, tables_dir: str, dims: int | None = None) -> DataFrame:
     """Decision tree (gini, depth 5, 32 bins) on embeddings; test error and printed rules.
 
     Slots with at most 4 distinct values are indexed as categories first.
+    ``other_lengths`` counts the vectors left out because their length is not
+    ``dims`` (by default the most common one).
     """
-    data = _embeddings_labelled(spark, tables_dir)
+    data, others = _embeddings_labelled(spark, tables_dir, dims)
     indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4).fit(data)
     train, test = data.randomSplit([0.7, 0.3], seed=SEED)
     tree = DecisionTreeClassifier(labelCol="label", featuresCol="indexed", impurity="gini",
@@ -246,7 +277,8 @@ def embedding_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
     model = Pipeline(stages=[indexer, tree]).fit(train)
     pred = model.transform(test)
     acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(pred)
-    return _tree_report(spark, acc, model.stages[-1].toDebugString, train.count(), test.count())
+    return _tree_report(spark, acc, model.stages[-1].toDebugString, train.count(), test.count()) \
+        .unionByName(_metrics(spark, [("other_lengths", others)]), allowMissingColumns=True)
 
 
 def _status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,16 +399,19 @@ def _message_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_lda_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Topic model (online LDA, 10 topics, 10 rounds) over message token counts.
+    """Topic model (10 topics, 10 rounds) over message token counts.
+
+    Expectation-maximisation reads every message in each round, and no word is
+    left out of the vocabulary, which the fitted model holds as a whole.
 
     Rows ``(kind, key, terms, weights, log_likelihood, log_perplexity)``: one
     per topic with its top three terms, and one per message with its topic
     mixture.
     """
     docs = _message_tokens(spark, tables_dir).where(F.size("tokens") > 0)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features").fit(docs)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**31 - 1).fit(docs)
     counts = cv.transform(docs)
-    model = LDA(k=k, maxIter=10, seed=SEED, optimizer="online").fit(counts)
+    model = LDA(k=k, maxIter=10, seed=SEED, optimizer="em").fit(counts)
     ll, lp = float(model.logLikelihood(counts)), float(model.logPerplexity(counts))
     vocab = cv.vocabulary
     topics = [(  # the k topics and their top terms are small and model-sized
@@ -396,10 +431,11 @@ def message_lda_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 def message_word2vec(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """100-dimensional word vectors from message tokens; the model is saved and reloaded.
 
-    Lists the k nearest words to the most frequent word.
+    Training runs in as many partitions as the session has cores.  Lists the k nearest words to the most frequent word.
     """
     docs = _message_tokens(spark, tables_dir)
     model = Word2Vec(vectorSize=100, minCount=5, windowSize=5, seed=SEED,
+                     numPartitions=spark.sparkContext.defaultParallelism,
                      inputCol="tokens", outputCol="vec").fit(docs)
     path = f"{run_folder(spark, 'word2vec')}/model"
     model.write().save(path)
@@ -422,7 +458,8 @@ def ratings_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = parse_ratings(read_table(spark, tables_dir, "rating_lines")).where("valid") \
         .select("user_id", "item_id", "rating")
     train, test = ratings.randomSplit([0.8, 0.2], seed=SEED)
-    als = ALS(rank=10, maxIter=5, regParam=0.01, userCol="user_id", itemCol="item_id", ratingCol="rating",
+    blocks = max(10, spark.sparkContext.defaultParallelism)
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=10, maxIter=5, regParam=0.01, userCol="user_id", itemCol="item_id", ratingCol="rating",
               coldStartStrategy="drop", seed=SEED)
     model = als.fit(train)
     scored = model.transform(test)

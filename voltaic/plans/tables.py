@@ -244,17 +244,17 @@ def profile_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_table(read_table(spark, tables_dir, "vehicle_samples"))
 
 
-def vehicle_summary(samples: DataFrame) -> DataFrame:
-    """Per vehicle: sample count and the mean of every wide signal."""
-    return samples.groupBy("SystemNo").agg(
+def monthly_summary(samples: DataFrame) -> DataFrame:
+    """Per UTC month, such as ``2024-03``: sample count and the mean of every wide signal."""
+    return samples.groupBy(F.substring(utc_date(F.col("CurrentTime")).cast("string"), 1, 7).alias("month")).agg(
         F.count(F.lit(1)).cast("double").alias("samples"),
         *[F.avg(s).alias(s) for s in WIDE_SIGNALS])
 
 
 def transpose_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-vehicle summary transposed: one column per vehicle, one row per measure."""
-    summary = vehicle_summary(read_table(spark, tables_dir, "vehicle_samples"))
-    return reshape.transpose(summary, "SystemNo", label="vals")
+    """The monthly fleet summary transposed: one column per month, one row per measure."""
+    summary = monthly_summary(read_table(spark, tables_dir, "vehicle_samples"))
+    return reshape.transpose(summary, "month", label="vals")
 
 
 # ---------------------------------------------------------------- itemsets and words

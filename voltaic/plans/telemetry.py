@@ -245,3 +245,8 @@ def sample_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("SystemNo").alias("n_vehicles"),
         F.max("Mileage").alias("max_mileage"),
         F.sum("Motor_OutputPower").alias("sum_power"))
+
+
+def signal_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per signal, the readings that cleaning drops and why, repeats, and the longest delay."""
+    return tm.signal_quality(_readings(spark, tables_dir))

@@ -36,7 +36,7 @@ def _minutes(start: str, end: str) -> str:
     return f"CAST(epoch_ms({end}) // 60000 - epoch_ms({start}) // 60000 AS INTEGER)"
 
 
-def _clean(positive_only: bool) -> str:
+def _clean(positive_only: bool, every_row: bool = False) -> str:
     text = "CASE WHEN strpos(CurrentValue, '''') > 0 THEN substr(CurrentValue, 1, strpos(CurrentValue, '''') - 1) ELSE CurrentValue END"
     stripped = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
     value = f"CASE WHEN regexp_full_match({stripped}, {_DECIMAL}) THEN TRY_CAST({stripped} AS DOUBLE) END"
@@ -44,6 +44,8 @@ def _clean(positive_only: bool) -> str:
         f"coalesce(contains({c}, '{n}'), false)"
         for c in ("SystemNo", "SignalName", "CurrentValue")
         for n in ("BatteryPack1MonomerVoltage", "BatteryPack1Probe", "CANNetworkFailure"))
+    if every_row:
+        return f"readings AS (SELECT *, {value} AS value, ({noise}) AS noise FROM signal_readings)"
     keep = "value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)"
     if positive_only:
         keep += " AND value > 0"
@@ -277,3 +279,13 @@ SELECT SystemNo, CAST(CurrentTime {_UTC} AS DATE) AS date, CAST(count(*) AS BIGI
        CAST(count(*) FILTER (WHERE Motor_OutputPower < 0) AS BIGINT) AS recovering_samples,
        avg(Speed) AS mean_speed
 FROM wide GROUP BY 1, 2"""
+
+SIGNAL_QUALITY_SQL = f"""
+WITH {_clean(True, every_row=True)}
+SELECT SignalName, count(*) AS n_rows, count(*) - count(DISTINCT id) AS n_repeats,
+  count(*) FILTER (noise) AS n_noise,
+  count(*) FILTER (NOT noise AND (value IS NULL OR NOT isfinite(value))) AS n_unreadable,
+  count(*) FILTER (NOT noise AND isfinite(value) AND value <= 0) AS n_not_positive,
+  count(*) FILTER (NOT noise AND isfinite(value) AND value > 0) AS n_kept,
+  max((epoch_us(received_at) - epoch_us(CurrentTime)) / 1e6) AS max_delay
+FROM readings GROUP BY SignalName"""

@@ -53,17 +53,16 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.json(path)
 
 
-def parse_json_strings(df: DataFrame, col: str, schema: T.StructType | str | None = None,
-                       sample_rows: int = 1000) -> DataFrame:
+def parse_json_strings(df: DataFrame, col: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Parse a column of JSON text into a struct column ``parsed``.
 
-    Without ``schema``, the schema is inferred from up to ``sample_rows``
-    documents read through the distributed JSON reader; invalid documents
-    give a null-filled struct.
+    Without ``schema``, the schema is inferred from all documents by the
+    distributed JSON reader, so a field that only one of them has is kept;
+    invalid documents give a null-filled struct.
     """
     if schema is None:
         spark = df.sparkSession
-        schema = spark.read.json(df.select(F.col(col).alias("value")).limit(sample_rows)
+        schema = spark.read.json(df.select(F.col(col).alias("value"))
                                  .rdd.map(lambda r: r[0])).schema
     return df.withColumn("parsed", F.from_json(F.col(col), schema))
 
