@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from voltaic.functions.text import decimal_text, row_to_map
 from voltaic.operators import graph as g, reshape
 from voltaic.operators.reshape import pivot_dense, pivot_sum
-from voltaic.operators.sequences import forward_delta
+from voltaic.operators.sequences import forward_delta, label_runs
+from voltaic.operators.terms import numbered
 from voltaic.sources import files
 from voltaic.streaming.sources import start_preview
 
@@ -97,3 +98,24 @@ def test_decimal_text_is_plain_and_reads_back(spark):
 def test_transpose_takes_any_number_of_headers(spark):
     wide = reshape.transpose(spark.range(1100).select("id", F.col("id").alias("twice")), "id")
     assert len(wide.columns) == 1101
+
+
+def test_csv_gives_every_text_and_number_back(spark, tmp_path):
+    # Made-up texts that CSV readers tend to change.
+    texts = ["", " a ", 'q"x"', "c,d", "b\\", '\\"', "l\nm", "l\r\nm\r", "#x", '"', "\t", "\\N", None]
+    df = spark.createDataFrame([(t, i, 0.1 + i * 1e-17 + 1e22 * (i % 2)) for i, t in enumerate(texts)], "t string, i int, x double")
+    files.write_csv(df, str(tmp_path / "csv"))
+    back = files.read_csv(spark, str(tmp_path / "csv"), df.schema)
+    assert sorted(back.collect(), key=lambda r: r.i) == df.collect()
+
+
+def test_runs_across_buckets_keep_every_row(spark):
+    labels = "aabbbbbbacc"
+    df = spark.createDataFrame([("v", i, i // 2, x) for i, x in enumerate(labels)] + [("w", 0, 0, "a")], "k string, t int, b int, x string")
+    runs = [tuple(r) for r in label_runs(df, ["k"], ["t"], "x", ["t"], "b").orderBy("k", "start_t").collect()]
+    assert runs == [("v", "a", 0, 1, 2), ("v", "b", 2, 7, 6), ("v", "a", 8, 8, 1), ("v", "c", 9, 10, 2), ("w", "a", 0, 0, 1)]
+
+
+def test_numbers_follow_the_order_over_all_tasks(spark):
+    df = spark.range(1000).select(((F.col("id") * 7919) % 1000).alias("x"))
+    assert all(r.x == r.number for r in numbered(df, [F.col("x")]).collect())

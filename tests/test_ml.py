@@ -131,3 +131,32 @@ def test_topics_cover_every_message_with_words(spark):
 def test_word_vectors_list_other_words_nearest_first(spark):
     near = [r.similarity for r in ml.message_word2vec(spark, tables_dir("sf0.001")).collect()]
     assert len(near) == 5 and near == sorted(near, reverse=True) and near[0] <= 1.0 + 1e-6
+
+
+def test_recommended_items_are_unrated_distinct_and_best_first(spark):
+    folder = tables_dir("sf0.001")
+    rated = {(r.user_id, r.item_id) for r in ml.parse_ratings(ml.read_table(spark, folder, "rating_lines")).where("valid").collect()}
+    items, lists = {i for _, i in rated}, {}
+    for r in ml.item_recommendations(spark, folder).orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append(r)
+    assert {*lists} == {u for u, _ in rated}
+    for user, rows in lists.items():
+        left = len(items) - sum((user, i) in rated for i in items)
+        assert [r["rank"] for r in rows] == [*range(1, min(5, left) + 1)]
+        assert len({r.item_id for r in rows}) == len(rows) and not any((user, r.item_id) in rated for r in rows)
+        assert all(a.prediction >= b.prediction for a, b in zip(rows, rows[1:]))
+
+
+def test_survival_quantiles_follow_the_weibull_formula(spark):
+    rows = ml.charge_survival(spark, tables_dir("sf0.01")).collect()
+    assert rows
+    for r in rows:
+        scale = np.exp(r.intercept + r.coefficient * r.start_soc)
+        assert np.isclose(r.prediction, scale)
+        assert np.allclose([r.q30, r.q60], [scale * (-np.log(1 - q)) ** r.scale for q in (0.3, 0.6)])
+
+
+def test_trip_classifier_reports_what_it_was_tested_on(spark):
+    folder = tables_dir("sf0.01")
+    got = {r.name: r for r in ml.trip_tree_classifier(spark, folder).collect()}
+    assert 0 <= got["accuracy"].value <= 1 and np.isclose(got["accuracy"].value + got["test_error"].value, 1)

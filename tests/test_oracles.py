@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, rows_of, same_rows, tables_dir
-from voltaic.plans import (graphs, graphs_sql, streams, streams_sql, tables, tables_sql, telemetry,
+from voltaic.plans import (graphs, graphs_sql, ml, streams, streams_sql, tables, tables_sql, telemetry,
                            telemetry_sql)
 
 TABLES = ["signal_readings", "vehicle_samples", "members", "follow_edges", "rating_lines",
-          "stream_messages", "person_docs", "fault_itemsets", "embeddings"]
+          "stream_messages", "person_docs", "fault_itemsets", "embeddings", "documents"]
 
 PAIRS = [
     (telemetry.clean_signals, telemetry_sql.CLEAN_SIGNALS_SQL),
@@ -33,6 +33,11 @@ PAIRS = [
     (telemetry.sample_totals, telemetry_sql.SAMPLE_TOTALS_SQL),
     (telemetry.vehicle_day_summary, telemetry_sql.VEHICLE_DAY_SUMMARY_SQL),
     (telemetry.signal_quality, telemetry_sql.SIGNAL_QUALITY_SQL),
+    (telemetry.vehicle_timeline, telemetry_sql.VEHICLE_TIMELINE_SQL),
+    (telemetry.monthly_distance_csv, telemetry_sql.MONTHLY_DISTANCE_SQL),
+    (streams.latest_signal_values, telemetry_sql.LATEST_SIGNAL_VALUES_SQL),
+    (graphs.follow_suggestions, graphs_sql.FOLLOW_SUGGESTIONS_SQL),
+    (ml.term_counts_libsvm, tables_sql.TERM_COUNTS_SQL),
     (tables.describe_columns, tables_sql.DESCRIBE_COLUMNS_SQL),
     (tables.sql_on_parquet_path, tables_sql.SQL_ON_PARQUET_PATH_SQL),
     (tables.partitioned_signals_roundtrip, tables_sql.PARTITIONED_SIGNALS_ROUNDTRIP_SQL),

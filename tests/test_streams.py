@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import tables_dir
 from voltaic.plans import streams
 from voltaic.streaming import counts
-from voltaic.streaming.sources import parquet_stream, replay_table
+from voltaic.streaming.sources import parquet_stream, replay_table, socket_stream
 
 
 def test_interval_counts_survive_a_restart(spark, tmp_path):
@@ -96,3 +96,24 @@ def word_counts_of(log):
     """Word counts of the distinct records, in one batch."""
     words = counts.word_rows(log.dropDuplicates(["topic", "partition", "offset"]))
     return {r.word: r["count"] for r in words.groupBy("word").count().collect()}
+
+
+def test_late_and_repeated_readings_do_not_spoil_the_latest_values(spark, tmp_path):
+    def drop(rows, name):
+        spark.createDataFrame(rows, "SystemNo string, SignalName string, CurrentTime string, id long, CurrentValue string") \
+            .withColumn("CurrentTime", F.to_timestamp("CurrentTime")).write.parquet(str(tmp_path / "in" / name))
+
+    def latest():
+        stream = parquet_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+        return {(r.SystemNo, r.SignalName): (r.id, r.value) for r in streams.latest_values(spark, stream, str(tmp_path / "job")).collect()}
+
+    # Made-up readings: the second delivery is late, the third newer but unusable.
+    drop([("v", "s", "2024-03-02 00:00:00", 5, "-2'kW"), ("v", "s", "2024-03-02 00:00:00", 4, "9")], "b1")
+    assert latest() == {("v", "s"): (5, -2.0)}
+    drop([("v", "s", "2024-03-01 00:00:00", 9, "7"), ("v", "s", "2024-03-03 00:00:00", 10, "abc"), ("w", "s", "2024-03-01 00:00:00", 1, "0")], "b2")
+    assert latest() == {("v", "s"): (5, -2.0), ("w", "s"): (1, 0.0)}
+
+
+def test_socket_lines_have_the_columns_that_the_counts_use(spark):
+    lines = socket_stream(spark, "localhost", 9)  # not started, so nothing connects
+    assert {*counts.RECORD, "value", "arrived_at"} <= {*lines.columns}

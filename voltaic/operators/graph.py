@@ -13,7 +13,7 @@ splitting; nothing collects a vertex's neighbourhood into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialise
@@ -90,6 +90,11 @@ def load_vertex_attributes(spark, path: str, sep: str = ",") -> DataFrame:
         F.slice(parts, 2, F.size(parts) - 1).alias("attrs"))
 
 
+def save_edge_list(edges: DataFrame, path: str) -> None:
+    """Write each edge as a text line ``src dst``, the form that ``load_edge_list`` reads."""
+    edges.select(F.concat_ws(" ", "src", "dst").alias("value")).write.text(path)
+
+
 def join_vertices(vertices: DataFrame, table: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Attach ``table`` (keyed by ``id``) to every vertex; vertices it lacks get ``defaults``."""
     joined = vertices.join(table, on="id", how="left")
@@ -160,6 +165,26 @@ def aggregate_messages(vertices: DataFrame, edges: DataFrame, attr: str, when, m
                                                 F.avg(msg).alias("mean"))
 
 
+def follow_suggestions(people: DataFrame, edges: DataFrame, k: int = 5) -> DataFrame:
+    """For each of ``people``, the ``k`` others followed by most of those that they follow.
+
+    Whom a person follows already is left out; ties go to the lower id.  The
+    result has ``id``, ``rank`` from 1, ``suggested`` and ``common``, the
+    number of followed accounts that follow the suggested one.
+    """
+    follows = cut_lineage(edges.select("src", "dst").where("src != dst").distinct())
+    known = people.select("id").distinct()
+    mine = follows.join(known.withColumnRenamed("id", "src"), on="src", how="left_semi") \
+                  .select(F.col("src").alias("id"), F.col("dst").alias("via"))
+    theirs = follows.join(known.withColumnRenamed("id", "dst"), on="dst", how="left_semi") \
+                    .select(F.col("src").alias("via"), F.col("dst").alias("suggested"))
+    common = mine.join(theirs, on="via").where("id != suggested") \
+                 .groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("common"))
+    fresh = common.join(follows.toDF("id", "suggested"), on=["id", "suggested"], how="left_anti")
+    best = Window.partitionBy("id").orderBy(F.col("common").desc(), "suggested")
+    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
 # ---------------------------------------------------------------- PageRank
 
 

@@ -150,3 +150,29 @@ def pair_adjacent(df: DataFrame, key: Sequence[str], order: Sequence[str], marke
     paired = n.where((F.col(marker) == start) & (F.col("__next_" + marker) == end))
     return paired.select(*key, *[F.col(c).alias("start_" + c) for c in carry],
                          *[F.col("__next_" + c).alias("end_" + c) for c in carry])
+
+
+def label_runs(df: DataFrame, key: Sequence[str], order: Sequence[str], label: str,
+               carry: Sequence[str], bucket: str) -> DataFrame:
+    """One row per longest unbroken series of rows with the same ``label``.
+
+    The result has ``key``, ``label``, ``start_<c>`` and ``end_<c>`` of the
+    run's first and last row, and ``n_rows``.  ``label`` must not be null.
+    Only the rows at either end of a run are compared across buckets, so a
+    long run is never gathered.
+    """
+    at = with_ordinal(df.select(*{*key, *order, label, *carry, bucket}), key, order, bucket, "__at")
+    n = with_neighbours(at.select(*key, label, *carry, bucket, "__at"), key, ["__at"], [label], bucket,
+                        prev_prefix="__prev_", next_prefix="__next_")
+    first = ~F.col("__prev_" + label).eqNullSafe(F.col(label))
+    last = ~F.col("__next_" + label).eqNullSafe(F.col(label))
+    ends = n.withColumns({"__first": first, "__last": last}).where(F.col("__first") | F.col("__last")) \
+            .select(*key, label, *carry, bucket, "__at", "__first", "__last")
+    paired = with_neighbours(ends, key, ["__at"], [*carry, "__at"], bucket, previous=False, next_prefix="__end_")
+
+    def end(c: str) -> Column:
+        return F.when(F.col("__last"), F.col(c)).otherwise(F.col("__end_" + c))
+
+    return paired.where("__first").select(*key, label, *[F.col(c).alias("start_" + c) for c in carry],
+                                          *[end(c).alias("end_" + c) for c in carry],
+                                          (end("__at") - F.col("__at") + 1).alias("n_rows"))

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import before_first, finite, minutes_between, reading_value
-from ..functions.time import utc_day, utc_hour, utc_minute, utc_month
-from .sequences import label_by_rules, pair_adjacent, pair_by_ordinal, with_neighbours
+from ..functions.time import utc_day, utc_hour, utc_minute, utc_month, utc_wall
+from .reshape import pivot_sum
+from .sequences import forward_delta, label_by_rules, label_runs, pair_adjacent, pair_by_ordinal, with_neighbours
 
 # The ten columns that identify one telemetry sample.
 SAMPLE_KEY = ["SystemNo", "Longitude", "Latitude", "Speed", "Direction", "Elevation",
@@ -388,3 +389,53 @@ def signal_pivot_sums(long: DataFrame, signals: Sequence[str] = ALLOWED_SIGNALS)
     value = F.when(finite(value), value)
     sums = [F.sum(F.when(F.col("SignalName") == s, value)).alias(s) for s in signals]
     return long.groupBy("SystemNo").agg(*sums)
+
+
+def sample_phases(wide: DataFrame) -> DataFrame:
+    """Every distinct sample with its ``phase``: ``charging``, ``stoping`` or ``drive``.
+
+    A sample charges when its charge flag is 1.  Any other is stopped when its
+    speed is 0 and the vehicle's next sample that does not charge has the same
+    position and mileage; a null among these means ``drive``.
+    """
+    rows = with_bucket(wide.select(*WIDE_COLUMNS)).dropDuplicates([*WIDE_COLUMNS, BUCKET])
+    charges = F.coalesce(F.col("BMS_ChargeSt") == 1, F.lit(False))
+    place = ["Longitude", "Latitude", "Mileage"]
+    rest = with_neighbours(rows.where(~charges), VEHICLE, SERIES_ORDER, place, BUCKET, previous=False)
+    still = F.col("Speed") == 0
+    for c in place:
+        still = still & (F.col("next_" + c) == F.col(c))
+    return rows.where(charges).withColumn("phase", F.lit("charging")).unionByName(
+        rest.select(*rows.columns, F.when(still, "stoping").otherwise("drive").alias("phase")))
+
+
+def vehicle_timeline(phases: DataFrame) -> DataFrame:
+    """Each vehicle's history as unbroken driving, standing and charging phases.
+
+    Phases are runs of samples rather than pairs of markers, so a lost marker
+    shifts nothing later on, and every sample belongs to exactly one phase.
+    """
+    runs = label_runs(phases, VEHICLE, SERIES_ORDER, "phase", ["CurrentTime", "BMS_SOC", "Mileage"], BUCKET)
+    return runs.select("SystemNo", "phase", "start_CurrentTime", "end_CurrentTime", F.col("n_rows").alias("n_samples"),
+                       (F.col("end_BMS_SOC") - F.col("start_BMS_SOC")).alias("delta_Soc"),
+                       (F.col("end_Mileage") - F.col("start_Mileage")).alias("delta_milige"),
+                       minutes_between(F.col("start_CurrentTime"), F.col("end_CurrentTime")).alias("delta_time"))
+
+
+def monthly_distance(wide: DataFrame) -> DataFrame:
+    """Kilometres per vehicle, year and month (UTC), from the rise of the mileage to the next sample.
+
+    A falling mileage counts as no distance; samples without a finite mileage are left out.
+    """
+    points = with_bucket(wide.where(finite(F.col("Mileage"))).select("SystemNo", "CurrentTime", "Mileage").distinct())
+    steps = forward_delta(points, VEHICLE, ["CurrentTime", "Mileage"], ["Mileage"], BUCKET)
+    wall = utc_wall(F.col("CurrentTime"))
+    return steps.groupBy("SystemNo", F.year(wall).alias("year"), F.month(wall).alias("month")).agg(
+        F.sum(F.greatest(F.coalesce("delta_Mileage", F.lit(0.0)), F.lit(0.0))).alias("kilometres"))
+
+
+def months_as_columns(distances: DataFrame) -> DataFrame:
+    """One row per vehicle and year with the kilometres of its months in ``m01`` to ``m12``, 0.0 where there are none."""
+    months = [f"m{m:02d}" for m in range(1, 13)]
+    return pivot_sum(distances.withColumn("month", F.format_string("m%02d", "month")), ["SystemNo", "year"],
+                     "month", "kilometres", months, fill=0.0)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as g
-from ..session import read_table
+from ..session import read_table, run_folder
 
 HUB = 1
 
@@ -190,3 +190,14 @@ def lognormal_graph_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame
             ("pagerank", t2 - t1, n, n_edges, float(rank_total)),
             ("components", t3 - t2, n, n_edges, float(components))]
     return spark.createDataFrame(rows, "phase string, seconds double, vertices long, edges long, result double")
+
+
+def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five accounts for each member to follow, from the graph exchanged as an edge-list text file."""
+    path = f"{run_folder(spark, 'follow_suggestions')}/edges"
+    g.save_edge_list(_edges(spark, tables_dir), path)
+    members = _members(spark, tables_dir)
+    found = g.follow_suggestions(members.select(F.col("member_id").alias("id")), g.load_edge_list(spark, path))
+    names = members.select(F.col("member_id").alias("suggested"), F.get("attrs", F.lit(0)).alias("username"))
+    return found.join(names, on="suggested").select(F.col("id").alias("member_id"), "rank", F.col("suggested").alias("suggested_id"),
+                                                    "username", "common")

@@ -145,3 +145,10 @@ TOP_RANKED_MEMBERS_SQL = f"""WITH RECURSIVE {_tolerance_rank(
     f"SELECT src, dst FROM follow_edges WHERE src IN ({_PAIRS}) AND dst IN ({_PAIRS})", 0.001).strip()}
 SELECT r.id AS member_id, r.rank, m.attrs FROM ranks r JOIN members m ON m.member_id = r.id
 ORDER BY r.rank DESC, r.id LIMIT 5"""
+
+FOLLOW_SUGGESTIONS_SQL = """WITH f AS (SELECT DISTINCT src, dst FROM follow_edges WHERE src <> dst),
+common AS (SELECT a.src AS m, b.dst AS c, count(*) AS n FROM f a JOIN f b ON b.src = a.dst WHERE a.src <> b.dst GROUP BY ALL)
+SELECT m, CAST(row_number() OVER (PARTITION BY m ORDER BY n DESC, c) AS INTEGER) AS rank, c, p.attrs[1], n
+FROM common JOIN members p ON p.member_id = c
+WHERE m IN (SELECT member_id FROM members) AND NOT EXISTS (SELECT 1 FROM f WHERE f.src = m AND f.dst = c)
+QUALIFY rank <= 5"""

@@ -9,6 +9,7 @@ model-sized results (a few centres or coefficients) ever reach the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
@@ -18,16 +19,18 @@ from pyspark.ml.feature import (DCT, PCA, CountVectorizer, IndexToString, OneHot
                                 StringIndexer, VectorAssembler, VectorIndexer, Word2Vec,
                                 Word2VecModel)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import AFTSurvivalRegression, LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import minutes_between, space_tokens
 from ..operators import telemetry as tm
+from ..operators import terms
 from ..operators.graph import cut_lineage
 from ..operators.sequences import pair_by_ordinal
-from ..session import read_table, run_folder
+from ..session import materialise, read_table, run_folder
+from ..sources.files import read_libsvm
 from .tables import distinct_messages, parse_ratings
 
 SEED = 42
@@ -449,6 +452,12 @@ def message_word2vec(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
                                                "similarity")
 
 
+def _factorisation(spark: SparkSession) -> ALS:
+    blocks = max(10, spark.sparkContext.defaultParallelism)
+    return ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=10, maxIter=5, regParam=0.01, userCol="user_id",
+               itemCol="item_id", ratingCol="rating", coldStartStrategy="drop", seed=SEED)
+
+
 def ratings_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explicit ALS (rank 10, 5 rounds, regularisation 0.01) with RMSE on a held-out fifth.
 
@@ -458,12 +467,51 @@ def ratings_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = parse_ratings(read_table(spark, tables_dir, "rating_lines")).where("valid") \
         .select("user_id", "item_id", "rating")
     train, test = ratings.randomSplit([0.8, 0.2], seed=SEED)
-    blocks = max(10, spark.sparkContext.defaultParallelism)
-    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=10, maxIter=5, regParam=0.01, userCol="user_id", itemCol="item_id", ratingCol="rating",
-              coldStartStrategy="drop", seed=SEED)
-    model = als.fit(train)
+    model = _factorisation(spark).fit(train)
     scored = model.transform(test)
     rmse = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(scored)
     n_test, n_scored = test.count(), scored.count()
     return _metrics(spark, [("rmse", rmse), ("test_rows", n_test), ("scored_rows", n_scored),
                             ("dropped_rows", n_test - n_scored), ("train_rows", train.count())])
+
+
+def best_unrated(model: ALSModel, ratings: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` items with the highest predicted rating that each user has not rated.
+
+    A user with r ratings needs the best r + k items at most.  Users are
+    scored in classes of similar r, so one very busy user does not lengthen
+    everybody's list, and the lists together grow with the ratings.
+    """
+    rated = materialise(ratings.select("user_id", "item_id").distinct())
+    sizes = rated.groupBy("user_id").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("power"))
+    sizes = materialise(sizes)
+    scored = [model.recommendForUserSubset(sizes.where(F.col("power") == r.power), k + 2**r.power)
+              for r in sizes.select("power").distinct().collect()]  # at most 31 classes
+    if not scored:
+        return ratings.sparkSession.createDataFrame([], "user_id int, rank int, item_id int, prediction float")
+    lists = reduce(DataFrame.union, scored).select("user_id", F.inline("recommendations").alias("item_id", "prediction"))
+    best = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), "item_id")
+    return lists.join(rated, on=["user_id", "item_id"], how="left_anti") \
+                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+                .select("user_id", "rank", "item_id", "prediction")
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five items for every user to try, by a factorisation of all valid ratings."""
+    ratings = parse_ratings(read_table(spark, tables_dir, "rating_lines")).where("valid") \
+        .select("user_id", "item_id", "rating")
+    return best_unrated(_factorisation(spark).fit(ratings), ratings)
+
+
+def term_counts_libsvm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document over the whole vocabulary, exchanged as LIBSVM text.
+
+    The vocabulary is written beside the vectors, with each word's number.
+    """
+    folder = run_folder(spark, "term_counts")
+    documents = read_table(spark, tables_dir, "documents")
+    terms.write_term_counts(documents, "doc_id", "text", f"{folder}/vocabulary", f"{folder}/vectors")
+    size = max(1, spark.read.parquet(f"{folder}/vocabulary").count())
+    vectors = read_libsvm(spark, f"{folder}/vectors", size).select("label", F.unwrap_udt("features").alias("v"))
+    return vectors.select(F.col("label").cast("long").alias("doc_id"), F.col("v.indices").alias("indices"),
+                          F.col("v.values").alias("counts"))

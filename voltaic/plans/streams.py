@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_table, run_folder
+from ..operators.telemetry import clean_signals
+from ..session import read_table, run_folder, table_path
 from ..streaming import counts
 from ..streaming.ingest import read_ingested, start_dedup_ingest
+from ..streaming.latest import read_latest, start_latest
 from ..streaming.sources import parquet_stream, replay_table
 
 MESSAGE_TOPICS = "fleet.words,fleet.digits"
@@ -154,3 +156,23 @@ def relay_digit_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     counts.run_to_end(q)
     return spark.read.parquet(f"{folder}/published").dropDuplicates(["headers"]).select("topic", "key", "value")
+
+
+def latest_values(spark: SparkSession, readings: DataFrame, folder: str) -> DataFrame:
+    """Bring the table in ``folder`` up to date with a stream of readings and return it.
+
+    One row per vehicle and signal: its usable reading with the latest sample
+    time, ties going to the higher id and then the larger value.
+    """
+    keys, order = ["SystemNo", "SignalName"], ["CurrentTime", "id", "value"]
+    q = start_latest(readings, lambda batch: clean_signals(batch, positive_only=False), f"{folder}/table",
+                     f"{folder}/checkpoint", keys, order)
+    counts.run_to_end(q)
+    return read_latest(spark, f"{folder}/table", "SystemNo string, SignalName string, CurrentTime timestamp, id long, value double",
+                       keys, order)
+
+
+def latest_signal_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's newest usable value per signal, from the telemetry read as a stream."""
+    stream = parquet_stream(spark, table_path(tables_dir, "signal_readings"))
+    return latest_values(spark, stream, run_folder(spark, "latest_signal_values"))

@@ -107,3 +107,12 @@ DESCRIBE_COLUMNS_SQL = """SELECT CAST(row_number() OVER () AS INTEGER) AS positi
             ELSE lower(column_type) END AS type,
        "null" = 'YES' AS nullable
 FROM (DESCRIBE signal_readings)"""
+
+TERM_COUNTS_SQL = r"""WITH words AS (
+  SELECT doc_id, unnest(regexp_split_to_array(text, '[ \t\n\r]+')) AS word FROM documents),
+counts AS (SELECT doc_id, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL),
+vocabulary AS (
+  SELECT word, CAST(row_number() OVER (ORDER BY sum(n) DESC, word) - 1 AS INTEGER) AS nr FROM counts GROUP BY word)
+SELECT doc_id, coalesce(list(nr ORDER BY nr) FILTER (nr IS NOT NULL), []) AS indices,
+       coalesce(list(CAST(n AS DOUBLE) ORDER BY nr) FILTER (nr IS NOT NULL), []) AS counts
+FROM documents LEFT JOIN counts USING (doc_id) LEFT JOIN vocabulary USING (word) GROUP BY doc_id"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.time import utc_date
 from ..operators import telemetry as tm
 from ..session import materialise, read_table, run_folder, table_path
-from ..sources.files import write_parquet
+from ..sources.files import read_csv, write_csv, write_parquet
 
 
 def _persist(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -250,3 +250,15 @@ def sample_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per signal, the readings that cleaning drops and why, repeats, and the longest delay."""
     return tm.signal_quality(_readings(spark, tables_dir))
+
+
+def vehicle_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's unbroken driving, standing and charging phases."""
+    return tm.vehicle_timeline(materialise(tm.sample_phases(_samples(spark, tables_dir))))
+
+
+def monthly_distance_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilometres per vehicle and month, passed on as CSV and spread into one column per month."""
+    path = f"{run_folder(spark, 'monthly_distance')}/csv"
+    write_csv(tm.monthly_distance(_samples(spark, tables_dir)), path)
+    return tm.months_as_columns(read_csv(spark, path, "SystemNo string, year int, month int, kilometres double"))

@@ -289,3 +289,31 @@ SELECT SignalName, count(*) AS n_rows, count(*) - count(DISTINCT id) AS n_repeat
   count(*) FILTER (NOT noise AND isfinite(value) AND value > 0) AS n_kept,
   max((epoch_us(received_at) - epoch_us(CurrentTime)) / 1e6) AS max_delay
 FROM readings GROUP BY SignalName"""
+
+VEHICLE_TIMELINE_SQL = f"""WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY SystemNo ORDER BY {_ORDER}) AS nr
+  FROM (SELECT DISTINCT {_cols('', _WIDE)} FROM vehicle_samples)),
+standing AS (
+  SELECT SystemNo, nr FROM (SELECT *, lead(Longitude) OVER w AS lon, lead(Latitude) OVER w AS lat, lead(Mileage) OVER w AS km
+    FROM numbered WHERE BMS_ChargeSt IS DISTINCT FROM 1 WINDOW w AS (PARTITION BY SystemNo ORDER BY nr))
+  WHERE Speed = 0 AND lon = Longitude AND lat = Latitude AND km = Mileage),
+phases AS (
+  SELECT n.*, CASE WHEN BMS_ChargeSt = 1 THEN 'charging' WHEN s.nr IS NULL THEN 'drive' ELSE 'stoping' END AS phase
+  FROM numbered n LEFT JOIN standing s ON s.SystemNo = n.SystemNo AND s.nr = n.nr),
+islands AS (SELECT *, nr - row_number() OVER (PARTITION BY SystemNo, phase ORDER BY nr) AS island FROM phases),
+runs AS (
+  SELECT SystemNo, phase, first(CurrentTime ORDER BY nr) AS t0, last(CurrentTime ORDER BY nr) AS t1, count(*) AS n,
+         last(BMS_SOC ORDER BY nr) - first(BMS_SOC ORDER BY nr) AS soc, last(Mileage ORDER BY nr) - first(Mileage ORDER BY nr) AS km
+  FROM islands GROUP BY SystemNo, phase, island)
+SELECT SystemNo, phase, t0, t1, n, soc, km, {_minutes('t0', 't1')} FROM runs"""
+
+MONTHLY_DISTANCE_SQL = f"""WITH steps AS (
+  SELECT SystemNo, CurrentTime {_UTC} AS t, greatest(coalesce(lead(Mileage) OVER (
+           PARTITION BY SystemNo ORDER BY CurrentTime, Mileage) - Mileage, 0.0), 0.0) AS km
+  FROM (SELECT DISTINCT SystemNo, CurrentTime, Mileage FROM vehicle_samples WHERE isfinite(Mileage)))
+SELECT SystemNo, CAST(year(t) AS INTEGER) AS year, {', '.join(f'coalesce(sum(km) FILTER (month(t) = {m}), 0.0) AS m{m:02d}' for m in range(1, 13))}
+FROM steps GROUP BY ALL"""
+
+LATEST_SIGNAL_VALUES_SQL = f"""WITH {_clean(False).strip()}
+SELECT SystemNo, SignalName, CurrentTime, id, value FROM clean
+QUALIFY row_number() OVER (PARTITION BY SystemNo, SignalName ORDER BY CurrentTime DESC, id DESC, value DESC) = 1"""

@@ -67,9 +67,19 @@ def parse_json_strings(df: DataFrame, col: str, schema: T.StructType | str | Non
     return df.withColumn("parsed", F.from_json(F.col(col), schema))
 
 
-def read_csv_strings(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read CSV with a header; every column is a string."""
-    return spark.read.option("header", str(header).lower()).csv(path)
+#: Every field is quoted and quotes are doubled, so any text comes back as it was; U+0001 alone stands for null.
+CSV_FORMAT = {"header": True, "quoteAll": True, "escape": '"', "nullValue": "\x01", "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write CSV with a header, from which ``read_csv`` restores every value exactly."""
+    df.write.mode(mode).options(**CSV_FORMAT).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read what ``write_csv`` wrote.  Texts may hold line breaks, so a file is read by one task."""
+    return spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, names: Sequence[str],
