@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 import os
 import re
-import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.words import BYTE_BASE, mix
 from voltaic.session import read_table
 
 SPACE = "▁"
@@ -39,12 +39,21 @@ class Lattice:
         self.pieces = {p: i for i, p in kinds if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.scores = {p: model.get_score(i) for p, i in self.pieces.items()}
         self.most = most
-        # The longest piece that ends in two given characters bounds how far back an edge can start.
-        self.reach: dict[str, int] = {}
-        for piece in self.pieces:
-            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        # One id more stands for any character without a piece; nothing merges with it.
+        self.other = len(kinds)
+        self.names = {i: p for p, i in self.pieces.items()} | {self.other: "\0"}
+        # The piece table by length: hashes of all beginnings of pieces, with the id of those that are whole pieces.
+        begun: list[dict[int, int]] = [{} for _ in range(max(map(len, self.pieces)))]
+        for piece, i in self.pieces.items():
+            h = 0
+            for at, c in enumerate(piece):
+                h = (h * BYTE_BASE + ord(c) + 1) % 2**64
+                begun[at].setdefault(h, -1)
+            begun[-1 + len(piece)][h] = i
+        self.table = [(np.array(sorted(t), np.uint64), np.array([t[h] for h in sorted(t)])) for t in begun]
+        # Pairs of pieces judged so far.  A slot keeps the last pair that fell on it.
+        self.pairs, self.apart = np.full(1 << 21, -1), np.zeros(1 << 21, bool)
 
     def merged(self, text: str) -> list[str]:
         """``text`` after all merges, best score first and then from the left."""
@@ -58,43 +67,87 @@ class Lattice:
             parts[at: at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def stay_apart(self, a: str, b: str) -> bool:
-        if (a, b) not in self.pairs:
-            if len(self.pairs) >= self.most:
-                self.pairs.clear()
-            self.pairs[a, b] = self.merged(a + b) == [a, b]
-        return self.pairs[a, b]
-
-    def encode_word(self, word: str) -> bytes:
-        """The word's ids as little-endian 32-bit integers; characters without a piece become their bytes."""
-        best: list[str | None] = [""] + [None] * len(word)
-        scores, pairs, reach = self.scores, self.pairs, self.reach
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - reach.get(word[max(0, end - 2): end], 1)), end):
-                piece = word[start:end]
-                if piece in scores or end - start == 1:
-                    before = best[start]
-                    if before == "" or before is not None and (pairs.get((before, piece)) or (before, piece) not in pairs and self.stay_apart(before, piece)):
-                        best[end] = piece
-                        break
-        ids, end = [], len(word)
-        while end:
-            piece = best[end]
-            if piece in self.pieces:
-                ids.append(self.pieces[piece])
-            else:
-                ids += [self.bytes[x] for x in reversed(piece.encode())]
-            end -= len(piece)
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
-
-    def encode(self, text: str) -> bytes:
-        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of neighbouring pieces byte-pair merging would leave as they are."""
+        pairs = left * (self.other + 1) + right
+        slots = (mix(pairs.astype(np.uint64)) & np.uint64(len(self.pairs) - 1)).astype(np.int64)
+        apart, new = self.apart[slots], np.flatnonzero(self.pairs[slots] != pairs)
+        if len(new):
+            found, back = np.unique(pairs[new], return_inverse=True)
+            names = [(self.names[x // (self.other + 1)], self.names[x % (self.other + 1)]) for x in found.tolist()]
+            apart[new] = np.array([self.merged(a + b) == [a, b] for a, b in names])[back]
+            self.pairs[slots[new]], self.apart[slots[new]] = pairs[new], apart[new]
+        return apart
+
+    def edges(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and id of every piece within the words; ``left`` counts each character to its word's end."""
+        starts, hashes, found = np.arange(len(chars)), np.zeros(len(chars), np.uint64), []
+        for size, (table, ids) in enumerate(self.table, 1):
+            fits = left[starts] >= size
+            starts = starts[fits]
+            hashes = hashes[fits] * np.uint64(BYTE_BASE) + chars[starts + size - 1] + np.uint64(1)
+            at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+            begun = table[at] == hashes
+            if size == 1:
+                found.append((starts, np.ones(len(starts), np.int64), np.where(begun & (ids[at] >= 0), ids[at], self.other)))
+            starts, hashes, at = starts[begun], hashes[begun], at[begun]
+            if size > 1:
+                whole = ids[at] >= 0
+                found.append((starts[whole], np.full(whole.sum(), size), ids[at][whole]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as little-endian 32-bit integers; characters without a piece become their bytes.
+
+        The fold goes through the positions of all words at once and tries longer pieces first.
+        """
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
+        sizes = np.array([len(w) for w in words])
+        ends = np.cumsum(sizes)
+        first, left = np.repeat(ends - sizes, sizes), np.repeat(ends, sizes) - np.arange(len(chars))
+        starts, lengths, ids = self.edges(chars, left)
+        turn = (starts - first[starts] + lengths) * (len(self.table) + 1) - lengths
+        order = np.argsort(turn.astype(np.min_scalar_type(turn.max())), kind="stable")
+        starts, lengths, ids, turn = starts[order], lengths[order], ids[order], turn[order]
+        # The piece that ends at each character on the best way there, and its length.
+        best, size = np.full(len(chars), -1), np.zeros(len(chars), np.int64)
+        cuts = np.concatenate(([0], np.flatnonzero(np.diff(turn)) + 1, [len(turn)])).tolist()
+        for a, b in zip(cuts, cuts[1:]):
+            start, length, piece = starts[a:b], lengths[a], ids[a:b]
+            opens = start == first[start]
+            open_ends = (best[start + length - 1] < 0) & (opens | (best[start - 1] >= 0))
+            start, piece, opens = start[open_ends], piece[open_ends], opens[open_ends]
+            if len(start):
+                if not opens[0]:
+                    good = self.stay_apart(best[start - 1], piece)
+                    start, piece = start[good], piece[good]
+                best[start + length - 1], size[start + length - 1] = piece, length
+        on, at = np.zeros(len(chars), bool), ends - 1
+        while len(at):
+            on[at] = True
+            before = at - size[at]
+            at = before[before >= first[at]]
+        path, spelt = best[on], chars[on]
+        others = path == self.other
+        text = "".join(map(chr, spelt[others].tolist()))
+        n_ids = np.ones(len(path), np.int64)
+        n_ids[others] = [len(c.encode()) for c in text]
+        flat = np.repeat(path, n_ids).astype("<u4")
+        flat[np.repeat(others, n_ids)] = [self.bytes[x] for x in text.encode()]
+        up_to = np.concatenate(([0], np.cumsum(n_ids)))[np.concatenate(([0], np.cumsum(on)))[np.concatenate(([0], ends))]] * 4
+        data, up_to = flat.tobytes(), up_to.tolist()
+        return [data[a:b] for a, b in zip(up_to, up_to[1:])]
+
+    def encode(self, texts: list[str | None]) -> list[bytes | None]:
+        """Each text's ids, as ``encode_words`` gives them."""
+        split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) >= self.most:
             self.words.clear()
-        for word in words:
-            if word not in self.words:
-                self.words[word] = self.encode_word(word)
-        return b"".join(map(self.words.__getitem__, words))
+        new = list({w for words in split for w in words if w not in self.words})
+        for at in range(0, len(new), 20_000):
+            some = new[at: at + 20_000]
+            self.words.update(zip(some, self.encode_words(some)))
+        return [None if t is None else b"".join(map(self.words.__getitem__, words)) for t, words in zip(texts, split)]
 
 
 _lattices: dict[str, Lattice] = {}
@@ -111,7 +164,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattices.get(model_file) or _lattices.setdefault(model_file, Lattice(model_file))
         for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)):
-            ids = [None if t is None else lattice.encode(t) for t in batch.column("text").to_pylist()]
+            ids = lattice.encode(batch.column("text").to_pylist())
             ends = np.concatenate(([0], np.cumsum([len(i or b"") // 4 for i in ids]))).astype(np.int32)
             flat = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), "<i4"))
             lists = pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array([i is None for i in ids]))
