@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,9 +184,16 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattices.get(model_file) or _lattices.setdefault(model_file, Lattice(model_file))
-        table = {i: p.replace(SPACE, " ").encode() for p, i in lattice.pieces.items()} | {i: bytes([b]) for b, i in lattice.bytes.items()}
+        spelt = {i: p.replace(SPACE, " ").encode() for p, i in lattice.pieces.items()} | {i: bytes([b]) for b, i in lattice.bytes.items()}
+        table = pa.array([spelt.get(i) for i in range(lattice.other)], pa.large_binary())
         for batch in (whole.slice(at, 200) for whole in batches for at in range(0, len(whole), 200)):
-            texts = [None if ids is None else b"".join(map(table.__getitem__, ids))[1:].decode() for ids in batch.column("piece_ids").to_pylist()]
+            ids = batch.column("piece_ids")
+            sizes = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+            _, offsets, data = table.take(ids.flatten()).buffers()
+            # The spelt pieces lie end to end, so texts are cut from them; each begins with the space put before it.
+            cuts = np.frombuffer(offsets, np.int64)[sizes].tolist()
+            texts = [None if null else data[a + 1: b].to_pybytes().decode() if b > a else ""
+                     for a, b, null in zip(cuts, cuts[1:], ids.is_null().to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
