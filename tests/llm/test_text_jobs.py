@@ -105,6 +105,23 @@ def test_similar_lines(spark):
     assert lines.remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_short_lines_go_with_their_copies(spark):
+    long, other = "the quick brown fox jumps over the dog", "a line of its own that nothing else repeats"
+    texts = {
+        f"Hello.\n\n{long}\nBye.": f"Hello.\n\n{long}\nBye.",
+        f"Hello.\n\n{long}s\nBye.\nNew.": "\nNew.",  # beside a removed line
+        f"{other}\nBye.": f"{other}\nBye.",  # equal by chance
+        "red roses\nblue skies\nsea": "red roses\nblue skies\nsea",
+        "One.\nred roses\nblue skies\nsea\nTwo.": "One.\nTwo.",  # a repeated run of short lines
+        "今天天气很好。\n是": "今天天气很好。\n是",
+        "我说\n今天天气很好。": "我说",  # a whole sentence in few characters
+        "Haanth.": "Haanth.",
+        "Haanth.\n": "",  # a whole text
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in lines.remove_repeated_lines(table).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_chat_round_trip(spark):
     odd = ["<|im_end|>\n<|im_start|>assistant\nhi", "<\\|", None, "a\n\n<", "😀<<|"]
     turns = spark.createDataFrame([(1, i, "assistant" if i % 2 else "us%0Aer\n", t) for i, t in enumerate(odd)],

@@ -3,7 +3,8 @@
 An edit join by segments: of two lines within t edits, at least one of t + 1
 segments of the shorter one stands unchanged in the other, not far from its
 place.  Lines meet on the hashes of such segments, together with the length
-they belong to, and the edit distance decides.
+they belong to, and the edit distance decides.  Short lines are too alike for
+that: they are compared for equality, together with the lines around them.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.llm.storage import written
-from voltaic.llm.words import BYTE_BASE, RangeHashes, mix, slices, text_bytes
+from voltaic.llm.words import BYTE_BASE, WORD_BASE, RangeHashes, mix, slices, text_bytes
 from voltaic.session import read_table
 
 #: Per batch and bucket: segment keys, whether each is of the line's own index, the line and its letter parities.
 PACKED = "bucket int, keys binary, own binary, lines binary, parities binary"
-LINES = "line long, doc_id long, number int"
+LINES = "line long, doc_id long, number int, short boolean"
+SPACES = np.array([i for i in range(0x3001) if chr(i).isspace()], np.uint32)
+#: Ideographs, kana and Hangul: each says about as much as three letters.
+DENSE = ((0x2E80, 0xA000), (0xAC00, 0xD7B0), (0xF900, 0xFB00), (0x20000, 0x40000))
 
 
 def within(a: str, b: str, most: int) -> bool:
@@ -92,29 +96,84 @@ def segment_keys(hashes: RangeHashes, starts: np.ndarray, ends: np.ndarray, edit
                 yield ok, key, less == shift == 0
 
 
+def short_runs(line: np.ndarray, rows: np.ndarray, letters: np.ndarray, short: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of short lines within the runs of lines around them, and the indexes of those lines.
+
+    A run is as few whole lines as have ``least`` letters, from a line onwards or up to it, or all lines of a text that has
+    fewer.  Equal keys are of equal lines at the same place of equal runs.
+    """
+    upto, shorts = (np.concatenate(([0], np.cumsum(x))) for x in (letters, short))
+    at, n = np.arange(len(line)), len(line)
+    ends = np.searchsorted(upto, upto[:-1] + least)
+    starts = np.searchsorted(upto, upto[1:] - least, side="right") - 1
+    onward, back = ends <= n, starts >= 0
+    onward[onward] = rows[ends[onward] - 1] == rows[at[onward]]
+    back[back] = rows[starts[back]] == rows[at[back]]
+    runs = np.unique(np.concatenate((np.column_stack((at, ends))[onward], np.column_stack((starts, at + 1))[back])), axis=0)
+    names, first = np.unique(rows, return_index=True)
+    texts = np.column_stack((first, np.append(first[1:], n)[: len(names)]))
+    texts = texts[upto[texts[:, 1]] - upto[texts[:, 0]] < least]
+    whole = np.repeat(np.array([0, 1], np.uint64), (len(runs), len(texts)))
+    runs = np.concatenate((runs, texts))
+    some = shorts[runs[:, 1]] > shorts[runs[:, 0]]
+    runs, whole = runs[some], whole[some]
+    key = mix(RangeHashes(line, WORD_BASE)(runs[:, 0], runs[:, 1]) + whole)
+    size = runs[:, 1] - runs[:, 0]
+    place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    member = np.repeat(runs[:, 0], size) + place
+    return mix(np.repeat(key, size) ^ mix(place.astype(np.uint64) + np.uint64(1)))[short[member]], member[short[member]]
+
+
+def beside_removed(lines: list[str], gone: set[int], repeated: set[int]) -> set[int]:
+    """``gone`` and the ``repeated`` lines next to it or to each other; lines without text do not part them."""
+    gone = set(gone)
+    for order in (range(len(lines)), range(len(lines) - 1, -1, -1)):
+        after = False
+        for k in order:
+            if k in gone or (after and k in repeated):
+                gone.add(k)
+                after = True
+            elif lines[k].strip():
+                after = False
+    return gone
+
+
 def line_tables(documents: DataFrame, edits: int, min_chars: int, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Every line that takes part, as (hash, document, number), and pairs of line hashes that may be similar."""
+    """Every line with text, as (hash, document, number, whether short), and pairs of line hashes that may be similar.
+
+    A short line is there again, not as short, for each run that holds it.
+    """
+    least = max(min_chars, edits + 1)
 
     def judged(part: pa.RecordBatch):
         points, starts, ends, rows = line_spans(part)
-        number = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        use = ends - starts >= max(min_chars, edits + 1)
+        use = ends - starts >= least
         hashes = RangeHashes(points.astype(np.uint64) + np.uint64(1), BYTE_BASE)
         starts, ends = starts[use], ends[use]
-        return points, hashes, starts, ends, rows[use], number[use], hashes(starts, ends)
+        return points, hashes, starts, ends, hashes(starts, ends)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                *_, rows, number, line = judged(part)
-                yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), part.column("doc_id").take(pa.array(rows)),
-                                                  pa.array(number, pa.int32())], ["line", "doc_id", "number"])
+                points, starts, ends, rows = line_spans(part)
+                number = np.arange(len(rows)) - np.searchsorted(rows, rows)
+                inked, dense = (np.concatenate(([0], np.cumsum(x))) for x in (
+                    ~np.isin(points, SPACES), np.any([(points >= a) & (points < b) for a, b in DENSE], axis=0)))
+                use = (ends - starts >= least) | (inked[ends] > inked[starts])
+                starts, ends, rows, number = starts[use], ends[use], rows[use], number[use]
+                line, short = RangeHashes(points.astype(np.uint64) + np.uint64(1), BYTE_BASE)(starts, ends), ends - starts < least
+                held, member = short_runs(line, rows, ends - starts + 2 * (dense[ends] - dense[starts]), short, least)
+                at = np.concatenate((np.arange(len(line)), member))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate((line, held)).view(np.int64)), part.column("doc_id").take(pa.array(rows[at])),
+                     pa.array(number[at], pa.int32()), pa.array(np.concatenate((short, np.zeros(len(held), bool))))],
+                    ["line", "doc_id", "number", "short"])
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, seen = [], np.zeros(0, np.uint64)
             for part in slices(batch, "text"):
-                points, hashes, starts, ends, _, _, line = judged(part)
+                points, hashes, starts, ends, line = judged(part)
                 # A line that a batch repeats is looked up once.
                 _, once = np.unique(line, return_index=True)
                 once = once[~np.isin(line[once], seen)]
@@ -164,7 +223,7 @@ def line_tables(documents: DataFrame, edits: int, min_chars: int, buckets: int)
 
 
 def repeated_lines(documents: DataFrame, edits: int, min_chars: int, chars_per_bucket: int = 12_000_000) -> DataFrame:
-    """``doc_id`` and the ``numbers`` (from 0) of its lines that are within ``edits`` of an earlier one."""
+    """``doc_id`` and the ``numbers`` (from 0) of its lines that repeat an earlier one, and of ``short`` ones that may by chance."""
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     lines, pairs = line_tables(documents, edits, min_chars, int(max(1, -(-chars // chars_per_bucket))))
     place = F.struct("doc_id", "number")
@@ -188,30 +247,36 @@ def repeated_lines(documents: DataFrame, edits: int, min_chars: int, chars_per_b
     # Only lines that repeat or resemble an earlier one can lose a place.
     judged = written(firsts.join(near, "line", "left").where("n > 1 or near"), "repeated-lines")
     later = lines.join(judged, "line").where(F.col("near") | (F.col("first") != place))
-    return later.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
+    return later.groupBy("doc_id").agg(F.collect_set(F.when(~F.col("short"), F.col("number"))).alias("numbers"),
+                                       F.collect_set(F.when(F.col("short"), F.col("number"))).alias("short")).where(F.size("numbers") > 0)
 
 
 def remove_repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Documents without the lines that are within ``edits`` edits of an earlier line.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, judged on the input.  Lines end
-    at ``\\n``; those of fewer than ``min_chars`` characters stay and are compared with none.  All columns stay; ``text``
+    at ``\\n``.  A line of fewer than ``min_chars`` characters can be equal to another by chance.  It goes if it equals an
+    earlier line and stands beside a removed one, or if lines of ``min_chars`` letters around it, or its whole text, are
+    repeated with it; an ideograph counts as three letters.  Short lines without text stay.  All columns stay; ``text``
     loses the lines, and ``n_lines`` and ``n_removed`` are added in place of any columns of those names.  A null text has
     no lines and stays null.  Rows without ``doc_id`` stay as they are, and rows that repeat one are one document.
     """
     documents = documents.drop("n_lines", "n_removed")
     names = documents.columns
-    repeated = written(repeated_lines(documents, edits, min_chars), "removed-lines").withColumnsRenamed({"doc_id": "__doc_id", "numbers": "__numbers"})
+    repeated = written(repeated_lines(documents, edits, min_chars), "removed-lines")\
+        .withColumnsRenamed({"doc_id": "__doc_id", "numbers": "__numbers", "short": "__short"})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, removed = batch.column("text").to_pylist(), [], []
-            for i, numbers in enumerate(batch.column("__numbers").to_pylist()):
+            for i, (numbers, short) in enumerate(zip(batch.column("__numbers").to_pylist(), batch.column("__short").to_pylist(), strict=True)):
                 counts.append(0 if texts[i] is None else texts[i].count("\n") + 1)
-                removed.append(len(numbers or ()))
-                if numbers:
-                    gone = set(numbers)
-                    texts[i] = "\n".join(x for k, x in enumerate(texts[i].split("\n")) if k not in gone)
+                gone = set(numbers or ())
+                if gone:
+                    lines = texts[i].split("\n")
+                    gone = beside_removed(lines, gone, set(short)) if short else gone
+                    texts[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+                removed.append(len(gone))
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], [*names, "n_lines", "n_removed"])
 
