@@ -82,6 +82,28 @@ def test_bounded_edit_distance():
             assert lines.within(a, b, most) == (distance(a, b) <= most), (a, b, most)
 
 
+def test_edit_distances_of_many_pairs():
+    rng = random.Random(8)
+    for most in (1, 2, 3):
+        texts = ["".join(rng.choice("ab") for _ in range(rng.randrange(9))) for _ in range(150)]
+        own = np.array([rng.random() < 0.5 for _ in texts])
+        for side in (np.zeros(150, int), np.arange(150) % 2):
+            want = [any((own[i] or own[j]) and (side[i] != side[j] or not side.any()) and distance(texts[i], texts[j]) <= most for j in range(i))
+                    for i in range(150)]
+            assert lines.near_earlier(texts, own, side, most, pairs=500).tolist() == want
+
+
+def test_many_variants_of_one_line(spark):
+    rng = random.Random(9)
+    texts = [f"Receipt {rng.randrange(10 ** 7):07d} of the yearly account" for _ in range(1100)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {i for i, x in enumerate(texts) if any(lines.within(x, y, 2) for y in texts[:i])}
+    assert 50 < len(want) < 1050
+    assert {r.doc_id for r in lines.remove_repeated_lines(table).where("n_removed = 1").collect()} == want
+    # What is kept for them grows with the lines, not with their pairs.
+    assert lines.line_tables(table, 2, 20, 1)[1].count() < 20 * len(texts)
+
+
 def test_similar_lines(spark):
     line = "the quick brown fox jumps over the dog"
     rng, variants = random.Random(4), [line]

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.similar import borders, groups
 from voltaic.llm.storage import written
 from voltaic.llm.words import BYTE_BASE, WORD_BASE, RangeHashes, mix, slices, text_bytes
 from voltaic.session import read_table
@@ -25,6 +26,8 @@ from voltaic.session import read_table
 #: Per batch and bucket: segment keys, whether each is of the line's own index, the line and its letter parities.
 PACKED = "bucket int, keys binary, own binary, lines binary, parities binary"
 LINES = "line long, doc_id long, number int, short boolean"
+#: A segment that more lines share, or that would take a task past so many pairs, is dealt out to many tasks.
+CROWD, MOST_PAIRS = 200, 5_000_000
 SPACES = np.array([i for i in range(0x3001) if chr(i).isspace()], np.uint32)
 #: Ideographs, kana and Hangul: each says about as much as three letters.
 DENSE = ((0x2E80, 0xA000), (0xAC00, 0xD7B0), (0xF900, 0xFB00), (0x20000, 0x40000))
@@ -65,6 +68,92 @@ def within(a: str, b: str, most: int) -> bool:
     return bool(reach[most] >> (width - len(a) + most) & 1)
 
 
+def all_within(letters: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
+    """``within`` for many pairs of texts at once.
+
+    Each text is a column of ``letters``, with ``most`` zeros before it and at least as many after it.
+    """
+    band = np.arange(-most, most + 1)
+    cost = np.repeat(np.where(band < 0, most + 1, band).astype(np.int8)[:, None], len(left), axis=1)
+    close, pair = np.zeros(len(left), bool), np.arange(len(left))
+    for i in range(int(sizes.max(initial=0)) + 1):
+        end = np.flatnonzero(sizes[left] == i)
+        apart = sizes[right[end]] - i
+        near = np.abs(apart) <= most
+        end, apart = end[near], apart[near]
+        close[pair[end]] = cost[apart + most, end] <= most
+        live = (sizes[left] > i) & (cost.min(axis=0) <= most)
+        if live.sum() < 0.7 * len(live):
+            left, right, pair, cost = left[live], right[live], pair[live], cost[:, live]
+        if not live.any():
+            break
+        new = cost + (letters[i: i + len(band)][:, right] != letters[i + most, left])
+        new[:-1] = np.minimum(new[:-1], cost[1:] + 1)
+        for d in range(1, len(band)):
+            new[d] = np.minimum(new[d], new[d - 1] + 1)
+        cost = np.minimum(new, most + 1)
+    return close
+
+
+def near_earlier(texts: list[str], own: np.ndarray, side: np.ndarray, most: int, pairs: int = 1 << 16) -> np.ndarray:
+    """Which texts are within ``most`` edits of one before them.
+
+    One of the two has to be its ``own``, and if there are two sides, they have to be of different ones.  A text is
+    compared no further once an earlier one is found.
+    """
+    # What all texts begin or end with changes no distance.
+    start = len(commonprefix(texts))
+    texts = [t[start:][::-1] for t in texts]
+    start = len(commonprefix(texts))
+    texts = [t[start:] for t in texts]
+    sizes = np.array([len(t) for t in texts])
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    ends = np.cumsum(sizes)
+    rows = np.repeat(np.arange(len(texts)), sizes)
+    letters = np.zeros((int(sizes.max()) + 2 * most, len(texts)), np.uint32)
+    letters[np.arange(len(points)) - (ends - sizes)[rows] + most, rows] = points + np.uint32(1)
+    bits = np.append(np.uint64(1) << (mix(points.astype(np.uint64)) & np.uint64(63)), np.uint64(0))
+    parity = np.where(sizes > 0, np.bitwise_xor.reduceat(bits, np.column_stack((ends - sizes, ends)).ravel())[::2], np.uint64(0))
+    across = side.min() != side.max()
+    found, waiting, apart = np.zeros(len(texts), bool), np.arange(1, len(texts)), 1
+    while len(waiting):
+        steps = max(1, pairs // len(waiting))
+        right = np.repeat(waiting, steps)
+        left = right - np.tile(np.arange(apart, apart + steps), len(waiting))
+        left, right = left[left >= 0], right[left >= 0]
+        ok = (own[left] | own[right]) & (np.bitwise_count(parity[left] ^ parity[right]) <= 2 * most)
+        ok &= (side[left] != side[right]) if across else True
+        left, right = left[ok], right[ok]
+        found[right[all_within(letters, sizes, left, right, most)]] = True
+        apart += steps
+        waiting = waiting[(waiting >= apart) & ~found[waiting]]
+    return found
+
+
+def crowded_repeats(crowds: DataFrame, texts: DataFrame, edits: int, block: int = 1000) -> DataFrame:
+    """The lines among ``crowds`` (``key``, ``line``, ``own``, ``n``) that are within ``edits`` of an earlier one with their key.
+
+    The lines of a key are compared block by block in many tasks, and only those found leave a task.
+    """
+    parts = F.ceil(F.col("n") / block)
+    dealt = crowds.join(texts, "line").withColumn("side", F.pmod(F.xxhash64("line"), parts)) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))) \
+        .select("key", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"), "side", "own", "at", "line", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, ["key", "a", "b"]):
+            key, a, b, side, own = (table.column(c).to_numpy() for c in ("key", "a", "b", "side", "own"))
+            text, edge = table.column("text").to_pylist(), borders(key, a, b)
+            found = np.zeros(len(text), bool)
+            for i, j in zip(edge[:-1], edge[1:], strict=True):
+                # Two blocks that meet without lines of one of them have nothing to compare.
+                if a[i] == b[i] or side[i:j].min() != side[i:j].max():
+                    found[i:j] = near_earlier(text[i:j], own[i:j], side[i:j], edits)
+            yield pa.RecordBatch.from_arrays([table.column("line").combine_chunks().filter(pa.array(found))], ["line"])
+
+    return dealt.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b", "at").drop("at").mapInArrow(compare, "line long")
+
+
 def line_spans(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Code points of all texts in a row, and the start, end and row of every line."""
     data, _ = text_bytes(part.column("text"))
@@ -139,9 +228,10 @@ def beside_removed(lines: list[str], gone: set[int], repeated: set[int]) -> set[
 
 
 def line_tables(documents: DataFrame, edits: int, min_chars: int, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Every line with text, as (hash, document, number, whether short), and pairs of line hashes that may be similar.
+    """Every line with text, as (hash, document, number, whether short), and pairs of line hashes (``a``, ``b``) that may be similar.
 
-    A short line is there again, not as short, for each run that holds it.
+    A short line is there again, not as short, for each run that holds it.  Of a segment that many lines share, the pairs
+    are not listed: ``a`` is its key and ``b`` one of its ``n`` lines, with ``own``.
     """
     least = max(min_chars, edits + 1)
 
@@ -205,6 +295,17 @@ def line_tables(documents: DataFrame, edits: int, min_chars: int, buckets: int)
         keys, own, lines, parity = keys[order], own[order], lines[order], parity[order]
         new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])))
         keys, own, lines, parity = keys[new], own[new], lines[new], parity[new]
+        edge = borders(keys)
+        sizes = np.diff(edge)
+        smallest = np.argsort(sizes, kind="stable")
+        few = np.zeros(len(sizes), bool)
+        few[smallest] = np.cumsum((sizes * (sizes - 1) // 2)[smallest]) <= MOST_PAIRS
+        few &= sizes <= CROWD
+        # Lines that all only look for a segment are not alike by it.
+        crowd = np.flatnonzero(np.repeat(~few & np.logical_or.reduceat(own, edge[:-1]), sizes))
+        crowds = [keys[crowd], lines[crowd], own[crowd], np.repeat(sizes, sizes)[crowd]]
+        few = np.repeat(few, sizes)
+        keys, own, lines, parity = keys[few], own[few], lines[few], parity[few]
         left, apart, found = np.arange(len(keys) - 1), 1, []
         while len(left):
             left = left[left + apart < len(keys)]
@@ -215,20 +316,23 @@ def line_tables(documents: DataFrame, edits: int, min_chars: int, buckets: int)
             found.append(np.column_stack((lines[left[ok]], lines[right[ok]])))
             apart += 1
         pairs = np.unique(np.concatenate([np.zeros((0, 2), np.uint64), *found]), axis=0)
-        return pa.table({"a": pairs[:, 0].copy().view(np.int64), "b": pairs[:, 1].copy().view(np.int64)})
+        a, b = (np.concatenate((pairs[:, i], crowds[i])).view(np.int64) for i in (0, 1))
+        own, n = (pa.concat_arrays([pa.nulls(len(pairs), t), pa.array(x, t)]) for x, t in zip(crowds[2:], (pa.bool_(), pa.int64()), strict=True))
+        return pa.table({"a": a, "b": b, "own": own, "n": n})
 
     keyed = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    pairs = keyed.mapInArrow(segments, PACKED).groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
+    pairs = keyed.mapInArrow(segments, PACKED).groupBy("bucket").applyInArrow(meet, "a long, b long, own boolean, n long").distinct()
     return written(keyed.mapInArrow(places, LINES), "lines"), written(pairs, "line-pairs")
 
 
 def repeated_lines(documents: DataFrame, edits: int, min_chars: int, chars_per_bucket: int = 12_000_000) -> DataFrame:
     """``doc_id`` and the ``numbers`` (from 0) of its lines that repeat an earlier one, and of ``short`` ones that may by chance."""
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    lines, pairs = line_tables(documents, edits, min_chars, int(max(1, -(-chars // chars_per_bucket))))
+    lines, met = line_tables(documents, edits, min_chars, int(max(1, -(-chars // chars_per_bucket))))
+    pairs, crowds = met.where("n is null").select("a", "b"), met.where("n > 0").select(F.col("a").alias("key"), F.col("b").alias("line"), "own", "n")
     place = F.struct("doc_id", "number")
     firsts = written(lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "first-lines")
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line")
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("line")).union(crowds.select("line")).distinct().join(firsts, "line")
                      .select("line", "first.*"), "compared-lines")
     text = F.split(F.col("text"), "\n", -1)[F.col("number")]
     texts = written(documents.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("shuffle_hash"), "doc_id")
@@ -243,7 +347,7 @@ def repeated_lines(documents: DataFrame, edits: int, min_chars: int, chars_per_b
     side = lambda name, text: texts.select(F.col("line").alias(name), F.col("at").alias(f"{name}_at"), F.col("text").alias(text))
     near = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b") \
         .select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("line"), "x", "y") \
-        .mapInArrow(verify, "line long").distinct().withColumn("near", F.lit(True))
+        .mapInArrow(verify, "line long").union(crowded_repeats(crowds, texts, edits)).distinct().withColumn("near", F.lit(True))
     # Only lines that repeat or resemble an earlier one can lose a place.
     judged = written(firsts.join(near, "line", "left").where("n > 1 or near"), "repeated-lines")
     later = lines.join(judged, "line").where(F.col("near") | (F.col("first") != place))
