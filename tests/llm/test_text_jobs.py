@@ -7,6 +7,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,6 +234,22 @@ def test_approximate_search_recall(spark):
     assert sum(hits) >= 0.9 * 300
 
 
+def test_sameness_at_any_length():
+    phrase, rng = "buy one now and get another one for free ", random.Random(11)
+    mixed = " ".join(rng.choice(words(40, 12)) for _ in range(450))
+    texts = [phrase * 30, phrase * 50, phrase * 500, " ".join(words(5000, 13)), mixed, "one two one", "", None]
+    part = pa.record_batch({"text": pa.array(texts)})
+    got = quality.measure(part, np.zeros(0, np.uint64))[0][:, quality.SIGNALS.index("sameness")]
+    want = []
+    for t in texts:
+        w = (t or "").split()
+        size = min(len(w), 400)
+        shares = [1 - len(set(w[i: i + size])) / size for i in range(len(w) - size + 1)] if w else [0]
+        want.append(sum(shares) / len(shares) * min(len(w) / 10, 1))
+    assert np.allclose(got[:6], want[:6])
+    assert (got[:3] >= quality.VOTES["noise"]["sameness"]).all() and got[3] < 0.1
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(6)
     plain = lambda: " ".join(rng.choice("the road was long and we drove home by night under rain".split()) + rng.choice(["", "s", "ly"]) for _ in range(40))

@@ -29,6 +29,8 @@ VOTES = {
 }
 SIGNALS = [name for group in VOTES.values() for name in group]
 FEATURES = 1 << 18
+#: Words over which sameness is judged, as longer texts repeat more words anyway.
+STRETCH = 400
 SYMBOLS, UPPER, LOWER = (np.zeros(256, np.int32) for _ in range(3))
 SYMBOLS[np.frombuffer(b"#$%&*+/<=>@[\\]^_`{|}~", np.uint8)] = 1
 UPPER[65:91] = 1
@@ -52,6 +54,21 @@ def known_words(words: list[str]) -> np.ndarray:
     return np.unique(folded_words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[3])
 
 
+def distinct_words(word: np.ndarray, rows: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct word of each text, and per text the mean share of distinct words over all its stretches."""
+    key = word ^ mix(rows.astype(np.uint64))
+    order = np.argsort(key, kind="stable")
+    again = np.concatenate(([False], key[order][1:] == key[order][:-1]))[: len(order)]
+    # How far back the same word stands; a word counts for the stretches that start after that.
+    back = np.full(len(word), STRETCH)
+    back[order[again]] = np.diff(order, prepend=0)[again]
+    size = np.minimum(total, STRETCH)
+    place = np.arange(len(word)) - np.searchsorted(rows, rows)
+    first = np.maximum(place - np.minimum(back, size[rows]) + 1, 0)
+    stretches = np.maximum(np.minimum(place, (total - size)[rows]) - first + 1, 0)
+    return np.sort(order[~again]), np.bincount(rows, stretches, len(total)) / (total - size + 1) / size
+
+
 def measure(part: pa.RecordBatch, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The signals of each text (rows x ``SIGNALS``), and row and number of its distinct features."""
     data, offsets = text_bytes(part.column("text"))
@@ -64,13 +81,13 @@ def measure(part: pa.RecordBatch, cues: np.ndarray) -> tuple[np.ndarray, np.ndar
     upper, lower, symbols = upto(UPPER), upto(LOWER), upto(SYMBOLS)
     per_text = lambda sums: sums[offsets[1:]] - sums[offsets[:-1]]
     again = np.concatenate(([False], (word[1:] == word[:-1]) & (rows[1:] == rows[:-1])))[: len(rows)]
-    distinct = np.sort(np.unique(word ^ mix(rows.astype(np.uint64)), return_index=True)[1])
+    distinct, variety = distinct_words(word, rows, total)
     inside = np.maximum(ends - starts - 1, 0)
     plain = (lower[ends] - lower[np.minimum(starts + 1, ends)] == inside) & ((UPPER + LOWER)[data[starts]] > 0) if len(ends) else again
     insults, marked = (np.bincount(rows, np.isin(word, x), n) for x in (known_words(INSULTS), cues))
     signals = np.column_stack((
         per_text(symbols) / total, per_text(upper) / np.maximum(per_text(upper) + per_text(lower), 1), share(again),
-        (1 - np.bincount(rows[distinct], minlength=n) / total) * np.minimum(total / 10, 1) * (total < 400), share(~plain),
+        (1 - variety) * np.minimum(total / 10, 1), share(~plain),
         insults, insults, marked, marked))
     # Each signal's level is a feature too, beside the words and their beginnings.
     levels = np.floor(signals / np.array([v for g in VOTES.values() for v in g.values()]) * 2).clip(0, 5).astype(np.uint64)
