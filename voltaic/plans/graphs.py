@@ -9,8 +9,6 @@ says otherwise.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,30 +166,6 @@ def members_with_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("member_id", "username", F.coalesce(F.col("out_degree"), F.lit(0)).alias("out_degree"))
 
 
-def lognormal_graph_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Time graph creation, ten PageRank rounds and components on a random graph.
-
-    The graph has as many vertices as the follower graph, log-normal
-    out-degrees (mu 4.0, sigma 1.3) and uniform targets.  One row per phase
-    with its seconds and a result figure (edges, rank total, component count).
-    """
-    n = _ids(spark, tables_dir).count()
-    t0 = time.perf_counter()
-    edges = g.cut_lineage(g.lognormal_edges(spark, n))
-    n_edges = edges.count()
-    t1 = time.perf_counter()
-    ids = spark.range(0, n).select(F.col("id"))
-    ranks = g.pagerank_static(ids, edges, iterations=10)
-    rank_total = ranks.agg(F.sum("rank")).first()[0]
-    t2 = time.perf_counter()
-    components = g.connected_components(ids, edges).select("component").distinct().count()
-    t3 = time.perf_counter()
-    rows = [("create", t1 - t0, n, n_edges, float(n_edges)),
-            ("pagerank", t2 - t1, n, n_edges, float(rank_total)),
-            ("components", t3 - t2, n, n_edges, float(components))]
-    return spark.createDataFrame(rows, "phase string, seconds double, vertices long, edges long, result double")
-
-
 def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five accounts for each member to follow, from the graph exchanged as an edge-list text file."""
     path = f"{run_folder(spark, 'follow_suggestions')}/edges"
