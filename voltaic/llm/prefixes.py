@@ -26,7 +26,7 @@ TURN = LENGTH_BYTES + DIGEST_BYTES
 #: Sides on which a node goes on beyond its shard.
 BEFORE, AFTER = 1, 2
 NODE = {"conv_id": pa.int64(), "depth": pa.int64(), "parent_conv_id": pa.int64(), "n_convs": pa.int64(), "n_children": pa.int64(),
-        "n_leaves": pa.int64(), "saved_tokens": pa.int64(), "ends_sha256": pa.string(), "node": pa.binary(), "parent": pa.binary()}
+        "n_leaves": pa.int64(), "saved_tokens": pa.int64(), "ends_sha256": pa.string(), "node": pa.binary(), "parent": pa.binary(), "shard": pa.int64()}
 NODE_TYPES = ", ".join(f"{name} {'long' if kind == pa.int64() else kind}" for name, kind in NODE.items())
 
 
@@ -119,7 +119,7 @@ def shard_nodes(shard: pa.Table) -> pa.Table:
         order.extend((below, at, end, end + 1 + len(below.path)) for below in node.children if below is not None)
     # Of what lies below each node: conversations, the smallest, childless nodes, savings, new children, their rows, sides, any key.
     below = [[0, None, 0, 0, 0, [], 0, None] for _ in order]
-    out = {name: [] for name in NODE}
+    out = {name: [] for name in NODE if name != "shard"}
     for at in range(len(order) - 1, -1, -1):
         node, up, start, end = order[at]
         n, least, leaves, saved, children, rows, side, key = below[at]
@@ -155,6 +155,7 @@ def shard_nodes(shard: pa.Table) -> pa.Table:
                 sums[5] += rows
             sums[6] |= side
             sums[7] = key
+    out["shard"] = [shard["shard"][0].as_py()] * len(out["depth"])
     return pa.table([pa.array(out[name], kind) for name, kind in NODE.items()], list(NODE))
 
 
@@ -225,13 +226,16 @@ def prefix_trie(conversations: DataFrame, shards: int | None = None) -> DataFram
         .where("key is not null")
     nodes = written(own.unionByName(halo, allowMissingColumns=True).groupBy("shard").applyInArrow(shard_nodes, NODE_TYPES), "trie-nodes")
 
-    shared = nodes.where("node is not null").groupBy("node").agg(
+    # Nodes of several shards, added up; each of these shards then learns their conv_id for the children it holds.
+    parts = nodes.where("node is not null")
+    shared = parts.groupBy("node").agg(
         F.min("conv_id").alias("conv_id"), F.first("depth").alias("depth"), F.lit(None).cast("long").alias("parent_conv_id"),
         *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")],
-        F.max("ends_sha256").alias("ends_sha256"), F.first("parent").alias("parent"))
-    parents = shared.select(F.col("node").alias("parent"), F.col("conv_id").alias("__parent"))
-    below_shared = nodes.where("node is null and parent is not null").unionByName(shared).join(parents, "parent", "left") \
+        F.max("ends_sha256").alias("ends_sha256"), F.first("parent").alias("parent"), F.min("shard").alias("shard"))
+    parents = parts.select("shard", "node").join(shared.select("node", F.col("conv_id").alias("__parent")), "node") \
+        .withColumnRenamed("node", "parent")
+    below_shared = nodes.where("node is null and parent is not null").unionByName(shared).join(parents, ["shard", "parent"], "left") \
         .withColumn("parent_conv_id", F.col("__parent"))
-    columns = [c for c in NODE if c not in ("node", "parent", "ends_sha256")]
+    columns = [c for c in NODE if c not in ("node", "parent", "shard", "ends_sha256")]
     return nodes.where("node is null and parent is null").unionByName(below_shared.drop("__parent")) \
         .select(*columns, F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
