@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.similar import borders, groups
 from voltaic.llm.storage import written
 from voltaic.llm.words import BYTE_BASE, WORD_BASE, RangeHashes, mix, slices, text_bytes
@@ -151,7 +152,7 @@ def crowded_repeats(crowds: DataFrame, texts: DataFrame, edits: int, block: int
                     found[i:j] = near_earlier(text[i:j], own[i:j], side[i:j], edits)
             yield pa.RecordBatch.from_arrays([table.column("line").combine_chunks().filter(pa.array(found))], ["line"])
 
-    return dealt.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b", "at").drop("at").mapInArrow(compare, "line long")
+    return dealt.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b", "at").drop("at").mapInArrow(lean(compare), "line long")
 
 
 def line_spans(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -321,8 +322,8 @@ def line_tables(documents: DataFrame, edits: int, min_chars: int, buckets: int)
         return pa.table({"a": a, "b": b, "own": own, "n": n})
 
     keyed = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    pairs = keyed.mapInArrow(segments, PACKED).groupBy("bucket").applyInArrow(meet, "a long, b long, own boolean, n long").distinct()
-    return written(keyed.mapInArrow(places, LINES), "lines"), written(pairs, "line-pairs")
+    pairs = keyed.mapInArrow(lean(segments), PACKED).groupBy("bucket").applyInArrow(lean(meet), "a long, b long, own boolean, n long").distinct()
+    return written(keyed.mapInArrow(lean(places), LINES), "lines"), written(pairs, "line-pairs")
 
 
 def repeated_lines(documents: DataFrame, edits: int, min_chars: int, chars_per_bucket: int = 12_000_000) -> DataFrame:
@@ -347,7 +348,7 @@ def repeated_lines(documents: DataFrame, edits: int, min_chars: int, chars_per_b
     side = lambda name, text: texts.select(F.col("line").alias(name), F.col("at").alias(f"{name}_at"), F.col("text").alias(text))
     near = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b") \
         .select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("line"), "x", "y") \
-        .mapInArrow(verify, "line long").union(crowded_repeats(crowds, texts, edits)).distinct().withColumn("near", F.lit(True))
+        .mapInArrow(lean(verify), "line long").union(crowded_repeats(crowds, texts, edits)).distinct().withColumn("near", F.lit(True))
     # Only lines that repeat or resemble an earlier one can lose a place.
     judged = written(firsts.join(near, "line", "left").where("n > 1 or near"), "repeated-lines")
     later = lines.join(judged, "line").where(F.col("near") | (F.col("first") != place))
@@ -386,7 +387,7 @@ def remove_repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int =
 
     joined = documents.join(repeated.hint("shuffle_hash"), documents["doc_id"] == repeated["__doc_id"], "left").drop("__doc_id")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return joined.mapInArrow(cut, f"{schema}, n_lines long, n_removed long")
+    return joined.mapInArrow(lean(cut), f"{schema}, n_lines long, n_removed long")
 
 
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

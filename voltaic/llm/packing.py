@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.storage import written
 from voltaic.session import read_table
 
@@ -103,7 +104,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_length: int
                     [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), data.cast(pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(cut, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {PIECE}")
+    return documents.select("doc_id", "text").mapInArrow(lean(cut), f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {PIECE}")
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.words import BYTE_BASE, mix
 from voltaic.session import read_table
 
@@ -172,7 +173,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "piece_ids"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(encode, f"{schema}, piece_ids array<int>")
+    return documents.mapInArrow(lean(encode), f"{schema}, piece_ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -197,7 +198,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{schema}, decoded string")
+    return encoded.mapInArrow(lean(decode), f"{schema}, decoded string")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.storage import written
 
 #: Bytes of a turn id, most significant first: the text's length in code points, then a digest of role and text.
@@ -190,7 +191,7 @@ def _members(keyed: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
     return blocks.repartition("key").sortWithinPartitions("key", "block") \
-        .mapInArrow(digest, "key binary, conv_id long, n_convs long, ends_sha256 string")
+        .mapInArrow(lean(digest), "key binary, conv_id long, n_convs long, ends_sha256 string")
 
 
 def prefix_trie(conversations: DataFrame, shards: int | None = None) -> DataFrame:
@@ -224,7 +225,7 @@ def prefix_trie(conversations: DataFrame, shards: int | None = None) -> DataFram
     halo = beside.select("shard", F.inline(F.array(
         F.struct(F.col("before").alias("key"), F.lit(BEFORE).alias("side")), F.struct(F.col("after").alias("key"), F.lit(AFTER).alias("side"))))) \
         .where("key is not null")
-    nodes = written(own.unionByName(halo, allowMissingColumns=True).groupBy("shard").applyInArrow(shard_nodes, NODE_TYPES), "trie-nodes")
+    nodes = written(own.unionByName(halo, allowMissingColumns=True).groupBy("shard").applyInArrow(lean(shard_nodes), NODE_TYPES), "trie-nodes")
 
     # Nodes of several shards, added up; each of these shards then learns their conv_id for the children it holds.
     parts = nodes.where("node is not null")

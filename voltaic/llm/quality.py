@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.storage import written
 from voltaic.llm.words import BYTE_BASE, RangeHashes, mix, slices, text_bytes, word_spans
 from voltaic.session import read_table
@@ -156,7 +157,7 @@ def abuse_cues(documents: DataFrame, labels: DataFrame, most: int = 4000) -> np.
     texts = written(documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int"))), "doc_id")
                     .dropDuplicates(["text"]), "labelled-texts")
     least = max(4, texts.where("toxic = 1").count() / 100)
-    counted = texts.select("text", "toxic").mapInArrow(words_of, "word long, toxic int").groupBy("word") \
+    counted = texts.select("text", "toxic").mapInArrow(lean(words_of), "word long, toxic int").groupBy("word") \
         .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).where(f"bad >= {least} and bad >= 0.95 * n")
     return np.unique(np.array([r["word"] for r in counted.select("word").collect()], np.int64).view(np.uint64))
 
@@ -188,7 +189,7 @@ def score_documents(documents: DataFrame, labels: DataFrame | None = None, sampl
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     text = documents.select("doc_id", "text")
-    votes = written(text.mapInArrow(vote, f"doc_id {id_type}, votes long"), "votes")
+    votes = written(text.mapInArrow(lean(vote), f"doc_id {id_type}, votes long"), "votes")
     # As many rows as there are patterns of votes.
     counted = votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).orderBy("votes").collect()
     models = []
@@ -198,7 +199,7 @@ def score_documents(documents: DataFrame, labels: DataFrame | None = None, sampl
         some = lambda kind: votes.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows // 2)
         chosen = some("votes = 0").union(some("votes > 0")).dropDuplicates(["doc_id"])
         # The sample is bounded, so it can go to every task.
-        sample = text.join(F.broadcast(chosen), "doc_id").select("text", "votes").mapInArrow(list_features, "votes long, features binary").collect()
+        sample = text.join(F.broadcast(chosen), "doc_id").select("text", "votes").mapInArrow(lean(list_features), "votes long, features binary").collect()
         features = [np.frombuffer(r["features"], np.int32) for r in sample]
         owners, flat = np.repeat(np.arange(len(sample)), [len(f) for f in features]), np.concatenate([np.zeros(0, np.int32), *features])
         # A feature of one or two texts says nothing about others.
@@ -223,7 +224,7 @@ def score_documents(documents: DataFrame, labels: DataFrame | None = None, sampl
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(unfit)], [*part.schema.names, "unfit"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(score, f"{schema}, unfit double")
+    return documents.mapInArrow(lean(score), f"{schema}, unfit double")
 
 
 def fit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

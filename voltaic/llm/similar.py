@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.storage import written
 from voltaic.llm.words import mix, slices, text_bytes, window_hashes, word_hashes
 from voltaic.operators.graph import connected_components
@@ -59,7 +60,7 @@ def sketch(documents: DataFrame, size: int) -> DataFrame:
                     ["doc_id", "words_key", "sketch"])
 
     keyed = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return keyed.mapInArrow(minima, "doc_id long, words_key long, sketch binary")
+    return keyed.mapInArrow(lean(minima), "doc_id long, words_key long, sketch binary")
 
 
 def runs_needed(depth: int, recall: float) -> int:
@@ -87,7 +88,7 @@ def chosen_paths(texts: DataFrame, similarity: float, depth: int, recall: float)
                 nodes, rows = (np.concatenate(x) for x in zip(*new, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), batch.column("id").take(pa.array(rows))], ["path", "id"])
 
-    return texts.select("id", "sketch").mapInArrow(walk, "path long, id long")
+    return texts.select("id", "sketch").mapInArrow(lean(walk), "path long, id long")
 
 
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -153,7 +154,7 @@ def bucket_links(members: DataFrame, agreement: float) -> DataFrame:
             src, dst = (np.concatenate(x) for x in zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
 
-    return members.repartition("path", "part").sortWithinPartitions("path", "part").mapInArrow(compare, "src long, dst long")
+    return members.repartition("path", "part").sortWithinPartitions("path", "part").mapInArrow(lean(compare), "src long, dst long")
 
 
 def candidate_groups(texts: DataFrame, similarity: float, depth: int, recall: float, bucket_rows: int) -> DataFrame:
@@ -213,7 +214,7 @@ def exact_links(sets: DataFrame, similarity: float, block: int = 1024) -> DataFr
                 first[i:j] = ids[i:j][linked(j - i, lambda x, rows, alike=alike: alike[x, rows])]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(first), pa.array(links)], ["id", "first", "links"])
 
-    return dealt.repartition("component", "a", "b").sortWithinPartitions("component", "a", "b").mapInArrow(compare, "id long, first long, links long")
+    return dealt.repartition("component", "a", "b").sortWithinPartitions("component", "a", "b").mapInArrow(lean(compare), "id long, first long, links long")
 
 
 def similar_documents(documents: DataFrame, shingle: int = 5, similarity: float = 0.8, depth: int = 3, recall: float = 0.999,
@@ -245,7 +246,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, similarity: float
                                                  ["component", "size", "id", "copies", "shingles"])
 
     text = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sets = text.join(members.hint("shuffle_hash"), "id").mapInArrow(sets_of, "component long, size long, id long, copies long, shingles binary")
+    sets = text.join(members.hint("shuffle_hash"), "id").mapInArrow(lean(sets_of), "component long, size long, id long, copies long, shingles binary")
     links = written(exact_links(sets, similarity), "exact-links")
     classes = connected_components(links.select("id").distinct(), links.select(F.col("id").alias("src"), F.col("first").alias("dst")))
     summed = links.groupBy("id").agg(F.sum("links").alias("links"))

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.storage import written
 from voltaic.llm.words import slices, text_bytes, window_hashes, word_hashes, word_spans
 from voltaic.session import read_table
@@ -127,8 +128,8 @@ def repeated_spans(documents: DataFrame, window: int, chars_per_bucket: int = 12
         return pa.table({"doc_id": pa.array(owner, pa.int64()), "spans": lists})
 
     keyed = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return keyed.mapInArrow(windows, PACKED).groupBy("bucket").applyInArrow(count, PACKED) \
-        .groupBy("bucket").applyInArrow(merge, SPANS)
+    return keyed.mapInArrow(lean(windows), PACKED).groupBy("bucket").applyInArrow(lean(count), PACKED) \
+        .groupBy("bucket").applyInArrow(lean(merge), SPANS)
 
 
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -164,7 +165,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     joined = documents.join(spans.hint("shuffle_hash"), documents["doc_id"] == spans["__doc_id"], "left").drop("__doc_id")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return joined.mapInArrow(cut, f"{schema}, n_words long, n_removed long")
+    return joined.mapInArrow(lean(cut), f"{schema}, n_words long, n_removed long")
 
 
 def kept_words(spark: SparkSession, tables_dir: str) -> DataFrame:

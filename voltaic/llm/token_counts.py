@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.words import slices, text_bytes
 from voltaic.session import read_table
 
@@ -122,7 +123,7 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096) -> Da
                                                  ["doc_id", "n_bytes", "n_tokens"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, n_bytes long, n_tokens long") \
+    return documents.select("doc_id", "text").mapInArrow(lean(count), f"doc_id {kind}, n_bytes long, n_tokens long") \
         .withColumn("over_limit", F.col("n_tokens") > limit)
 
 

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.storage import written
 
 BLOCK = "block long, dims int, ids binary, data binary"
@@ -42,7 +43,7 @@ def pack_vectors(vectors: DataFrame, id_col: str, vector_col: str, rows: int,
                     yield pa.RecordBatch.from_pydict({"block": pa.array([int(ids[i])], pa.int64()), "dims": pa.array([d], pa.int32()),
                                                       "ids": [ids[i: i + rows].tobytes()], "data": [data.tobytes()]})
 
-    return vectors.select(F.col(id_col).cast("long"), vector_col).mapInArrow(packed, BLOCK)
+    return vectors.select(F.col(id_col).cast("long"), vector_col).mapInArrow(lean(packed), BLOCK)
 
 
 def search_blocks(queries: DataFrame, candidates: DataFrame, k: int, score_type: str, dtype: type,
@@ -70,7 +71,7 @@ def search_blocks(queries: DataFrame, candidates: DataFrame, k: int, score_type:
                     "query_id": np.repeat(query_ids, [len(x) for x, _ in found]),
                     "vec_id": np.concatenate([x for x, _ in found]), "score": np.concatenate([s for _, s in found]).astype(dtype)})
 
-    pairs = left.join(right, ["slot", "dims"]).drop("slot").mapInArrow(meet, f"query_id long, vec_id long, score {score_type}")
+    pairs = left.join(right, ["slot", "dims"]).drop("slot").mapInArrow(lean(meet), f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.memory import lean
 from voltaic.llm.storage import written
 from voltaic.session import read_table, run_folder
 
@@ -94,7 +95,7 @@ def write_archives(records: DataFrame, archive_bytes: int = 1 << 30, date: str =
 
     records = records.select("record_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
     planned = plan_revisits(records, min_bytes).select("record_id", "url", "payload", "refers_to")
-    return written(planned.mapInArrow(write, INDEX), "warc-index")
+    return written(planned.mapInArrow(lean(write), INDEX), "warc-index")
 
 
 def _parse(data: bytes) -> tuple:
@@ -149,7 +150,7 @@ def read_records(index: DataFrame, gap: int = 64 << 10, most: int = 16 << 20) ->
             yield fetch(run)
 
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
+    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(lean(read), RECORD)
 
 
 def page_archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
