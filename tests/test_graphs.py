@@ -6,6 +6,8 @@ import heapq
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from voltaic.operators import graph as g
 
 FOLLOWERS = [(2, 1), (4, 1), (1, 2), (6, 3), (7, 3), (7, 6), (6, 7), (3, 7)]
@@ -134,3 +136,43 @@ def test_hub_heavy_graph_matches_brute_force(spark):
     deg = {r.id: r.degree for r in g.degrees(e).collect()}
     assert deg[1] == sum(1 for a, b in pairs if a == 1) + sum(1 for a, b in pairs if b == 1)
     assert {r.component for r in g.connected_components(ids, e).collect()} == {1}
+
+
+def test_a_hub_is_split_without_changing_results(spark, monkeypatch):
+    rng = random.Random(8)
+    pairs = [(0, i) for i in range(1, 400)] + [(i, 0) for i in range(1, 300)] + [(rng.randrange(900), rng.randrange(900)) for _ in range(500)]
+    edges = spark.createDataFrame([(a, b, rng.randrange(1, 9)) for a, b in pairs], "src long, dst long, weight int")
+    ids = spark.range(900)
+
+    def results():
+        return [sorted((r[0], round(r[1], 9)) for r in df.collect()) for df in (
+            g.pagerank_static(ids, edges), g.pagerank_tolerance(ids, edges, 0.01), g.connected_components(ids, edges))] + [
+            sorted(map(tuple, g.follow_suggestions(ids, edges).collect()))]
+
+    whole = results()
+    monkeypatch.setattr(g, "FEW", 20)
+    hubs, total = g.crowded(edges.select("src"), edges.count())
+    assert total == len(pairs) and hubs.where("src = 0").first()["parts"] >= 20
+    program = g.vertex_program(ids, edges.select("src", "dst", F.col("weight").cast("double").alias("w")))
+    largest = program.edges.groupBy("src", "part").count().agg(F.max("count")).first()[0]
+    assert largest < 60
+    assert results() == whole
+
+
+def test_shortest_paths_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(200), rng.randrange(200), rng.choice([None, 0, 1, 1, 2, 5, 30])) for _ in range(600)]
+    near, todo, out = {}, [(0, 7)], {}
+    for a, b, w in rows:
+        out.setdefault(a, []).append((b, w))
+    while todo:
+        d, v = heapq.heappop(todo)
+        if v not in near:
+            near[v] = d
+            for b, w in out.get(v, []):
+                if w is not None:
+                    heapq.heappush(todo, (d + w, b))
+    edges = spark.createDataFrame(rows, "src long, dst long, weight int")
+    got = {r.id: r.distance for r in g.shortest_paths(spark.range(200), edges, 7, edges_per_slot=10).collect()}
+    assert got == {v: near.get(v, float("inf")) for v in range(200)}
+    assert all(r.distance == float("inf") for r in g.shortest_paths(spark.range(5), edges.limit(0), 7).collect())

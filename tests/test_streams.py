@@ -117,3 +117,20 @@ def test_late_and_repeated_readings_do_not_spoil_the_latest_values(spark, tmp_pa
 def test_socket_lines_have_the_columns_that_the_counts_use(spark):
     lines = socket_stream(spark, "localhost", 9)  # not started, so nothing connects
     assert {*counts.RECORD, "value", "arrived_at"} <= {*lines.columns}
+
+
+def test_late_copies_count_once_and_storage_follows_the_words(spark, tmp_path):
+    # Made-up messages: the second batch repeats records of the first one and adds one of a far offset.
+    first = [("t", p, i, "hot hot", "2024-03-01 00:00:05") for p in (0, 1) for i in range(500)]
+    batches = [first, [*first[::3], ("t", 0, 10**12, "hot", "2024-03-01 00:00:15")], first[::7]]
+
+    def run():
+        return streams.sliding_counts(spark, parquet_stream(spark, str(tmp_path / "in"), 1), str(tmp_path / "job"), "t")
+
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "topic string, partition int, offset long, value string, sent_at string") \
+            .withColumn("sent_at", F.to_timestamp("sent_at")).coalesce(1).write.parquet(str(tmp_path / "in" / f"b{i}"))
+        out = {str(r.window_start): r.n for r in run().collect()}
+    assert len(out) == 13 and out["2024-03-01 00:00:00"] == 2001 and out["2024-02-29 23:58:10"] == 2000 and out["2024-03-01 00:00:10"] == 1
+    # One row per pane and word of each batch, not one per record.
+    assert spark.read.parquet(str(tmp_path / "job" / "counts")).count() == 2

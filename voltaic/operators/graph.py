@@ -6,17 +6,20 @@ linearly; at the end of a block the state is written with a reliable
 ``checkpoint()`` to the session's checkpoint folder and one convergence
 number is collected.  Once these algorithms converge, further rounds change
 nothing, so checking per block gives exactly the per-round answer.  A lost
-executor costs at most the current block.  Hub vertices (very high in-degree)
-are handled by map-side partial aggregation and by adaptive skew-join
-splitting; nothing collects a vertex's neighbourhood into one row.
+executor costs at most the current block.  A hub's incoming messages are
+added up before they are shuffled, and its outgoing edges are split over many
+tasks; nothing collects a vertex's neighbourhood into one row.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialise
+from ..session import bucketed, materialise, run_folder
 
 RESET = 0.15
 DAMPING = 1.0 - RESET
@@ -48,6 +51,44 @@ def iterate(state: DataFrame, step, done, max_rounds: int, block: int = ROUNDS_P
     raise RuntimeError(f"{what} did not converge within {max_rounds} rounds")
 
 
+# ---------------------------------------------------------------- hubs
+
+#: A key is split once it has more than a thousandth of all rows, so at most a thousand keys are.
+SHARES = 1000
+#: Keys with fewer rows than this are never split.
+FEW = 1000
+
+
+def crowded(keys: DataFrame, most: int) -> tuple[DataFrame, int]:
+    """The keys to split, at most ``SHARES`` of them, with their number of ``parts``; and the number of rows.
+
+    ``keys`` has one column and at most ``most`` rows.
+    """
+    key, rows = keys.columns[0], max(FEW, -(-most // SHARES))
+    hub = F.when(F.col("n") > rows, F.struct(key, F.ceil(F.col("n") / rows).alias("parts")))
+    # As their number is bounded, they pass through the driver, and each later join has them at hand.
+    found = keys.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n"), F.collect_list(hub)).first()
+    hubs = pa.table([pa.array([row[i] for row in found[1]], pa.int64()) for i in (0, 1)], [key, "parts"])
+    return keys.sparkSession.createDataFrame(hubs), found[0] or 0
+
+
+def part_of(other: str) -> Column:
+    """The part of its key, 0 where it has one only, that a row with this ``other`` column belongs to."""
+    return F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1)))
+
+
+def join_in_parts(rows: DataFrame, values: DataFrame, key: str, other: str, hubs: DataFrame) -> DataFrame:
+    """Inner join on ``key`` in which the ``rows`` of each of the ``hubs`` are spread over many tasks by ``other``.
+
+    ``hubs`` comes from ``crowded``; their ``values`` go to every part.
+    """
+    hubs = F.broadcast(hubs)
+    mirrored = values.join(hubs, on=key, how="left") \
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
+    return rows.join(hubs, on=key, how="left").withColumn("part", part_of(other)).drop("parts") \
+        .join(mirrored, on=[key, "part"]).drop("part")
+
+
 # ---------------------------------------------------------------- building
 
 
@@ -178,7 +219,8 @@ def follow_suggestions(people: DataFrame, edges: DataFrame, k: int = 5) -> DataF
                   .select(F.col("src").alias("id"), F.col("dst").alias("via"))
     theirs = follows.join(known.withColumnRenamed("id", "dst"), on="dst", how="left_semi") \
                     .select(F.col("src").alias("via"), F.col("dst").alias("suggested"))
-    common = mine.join(theirs, on="via").where("id != suggested") \
+    hubs, _ = crowded(mine.select("via"), follows.count())
+    common = join_in_parts(mine, theirs, "via", "id", hubs).where("id != suggested") \
                  .groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("common"))
     fresh = common.join(follows.toDF("id", "suggested"), on=["id", "suggested"], how="left_anti")
     best = Window.partitionBy("id").orderBy(F.col("common").desc(), "suggested")
@@ -188,23 +230,34 @@ def follow_suggestions(people: DataFrame, edges: DataFrame, k: int = 5) -> DataF
 # ---------------------------------------------------------------- PageRank
 
 
-def vertex_program_edges(ids: DataFrame, w: DataFrame) -> DataFrame:
-    """Out-edges ``(src, dst, w, own)`` where exactly one row per vertex has ``own`` true.
+@dataclass
+class VertexProgram:
+    """Out-edges laid out for supersteps, and the few vertices whose edges are spread over several keys.
 
-    A vertex without out-edges gets a single row with null ``dst``.  Joining
-    the vertex state to this table once yields, from one relation, both the
-    vertex's own row and its outgoing messages.  Each round therefore reads
-    its state once and the plan grows linearly rather than doubling.  The
-    table is partitioned by ``src`` and materialised, so each round shuffles
-    only the messages.
+    ``edges`` has ``src``, ``part``, ``dst`` and ``w``, and for every vertex one
+    row without ``dst`` that stands for the vertex itself.  ``hubs`` has ``src``
+    and its number of ``parts``.
     """
-    first = w.groupBy("src").agg(F.min("dst").alias("__first"))
-    with_own = w.join(first, on="src").select("src", "dst", "w",
-                                              (F.col("dst") == F.col("__first")).alias("own"))
-    lonely = ids.join(w.select(F.col("src").alias("id")).distinct(), on="id", how="left_anti") \
-                .select(F.col("id").alias("src"), F.lit(None).cast("long").alias("dst"),
-                        F.lit(None).cast("double").alias("w"), F.lit(True).alias("own"))
-    return cut_lineage(with_own.union(lonely).repartition("src"))
+
+    edges: DataFrame
+    hubs: DataFrame
+
+
+def vertex_program(ids: DataFrame, w: DataFrame) -> VertexProgram:
+    """Lay out weighted edges (``src``, ``dst``, ``w``) for ``send_messages``.
+
+    Joining the vertex state to these edges once yields, from one relation,
+    both the vertex's own row and its outgoing messages.  Each round therefore
+    reads its state once and the plan grows linearly rather than doubling.  The
+    edges are stored in buckets by ``src`` and ``part``, so no round shuffles
+    them again.
+    """
+    w = cut_lineage(w)
+    hubs, _ = crowded(w.select("src"), w.count())
+    itself = ids.select(F.col("id").alias("src"), F.lit(0).cast("long").alias("part"), F.lit(None).cast("long").alias("dst"),
+                        F.lit(None).cast("double").alias("w"))
+    dealt = w.join(F.broadcast(hubs), on="src", how="left").select("src", part_of("dst").alias("part"), "dst", "w")
+    return VertexProgram(bucketed(dealt.union(itself), ["src", "part"], "edges"), hubs)
 
 
 def _rank_weights(edges: DataFrame) -> DataFrame:
@@ -214,22 +267,25 @@ def _rank_weights(edges: DataFrame) -> DataFrame:
     return pairs.join(out, on="src").select("src", "dst", (F.col("__k") / F.col("__out")).alias("w"))
 
 
-def send_messages(state: DataFrame, program: DataFrame, own: list[Column], message: list[Column],
+def send_messages(state: DataFrame, program: VertexProgram, values: dict[str, tuple[Column, Column]],
                   send_if: Column) -> DataFrame:
     """One Pregel superstep's output: every vertex's own row plus its messages.
 
     ``state`` has ``id`` and the vertex values; ``program`` comes from
-    ``vertex_program_edges``.  ``own`` and ``message`` are columns built from
-    the vertex values (and, for messages, the edge weight ``w``); messages go
-    only along edges where ``send_if`` holds.  The result has ``id`` and the
-    fields of ``own``/``message``; grouping it by ``id`` merges messages and
-    gives the next state.  ``iterate`` runs such steps to convergence.
+    ``vertex_program``.  ``values`` names the result's fields and gives for each
+    what the vertex keeps and what it sends, as columns built from the vertex
+    values (and, for messages, the edge weight ``w``); messages go only along
+    edges where ``send_if`` holds.  Grouping the result by ``id`` merges messages
+    and gives the next state.  ``iterate`` runs such steps to convergence.  A
+    hub's state is mirrored once for each of its parts, which run in tasks of
+    their own.
     """
-    j = state.withColumnRenamed("id", "src").join(program, on="src")
-    own_row = F.when(F.col("own"), F.struct(F.col("src").alias("id"), *own))
-    msg_row = F.when(F.col("dst").isNotNull() & send_if, F.struct(F.col("dst").alias("id"), *message))
-    items = F.filter(F.array(own_row, msg_row), lambda x: x.isNotNull())
-    return j.select(F.explode(items).alias("m")).select("m.*")
+    mirrored = state.withColumnRenamed("id", "src").join(F.broadcast(program.hubs), on="src", how="left") \
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
+    itself = F.col("dst").isNull()
+    return mirrored.join(program.edges, on=["src", "part"]).where(itself | send_if).select(
+        F.coalesce("dst", "src").alias("id"),
+        *[F.when(itself, kept).otherwise(sent).alias(name) for name, (kept, sent) in values.items()])
 
 
 def pagerank_static(ids: DataFrame, edges: DataFrame, iterations: int = 10,
@@ -239,11 +295,10 @@ def pagerank_static(ids: DataFrame, edges: DataFrame, iterations: int = 10,
     Start at 1; each round r(v) = reset + (1 - reset) * sum of r(u) * w(u, v),
     where w(u, v) is the share of u's out-edges that go to v.
     """
-    program = vertex_program_edges(ids, _rank_weights(edges))
+    program = vertex_program(ids, _rank_weights(edges))
 
     def step(ranks: DataFrame) -> DataFrame:
-        sent = send_messages(ranks, program, [F.lit(0.0).alias("c")],
-                     [(F.col("rank") * F.col("w")).alias("c")], F.lit(True))
+        sent = send_messages(ranks, program, {"c": (F.lit(0.0), F.col("rank") * F.col("w"))}, F.lit(True))
         return sent.groupBy("id").agg(
             (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("rank"))
 
@@ -272,13 +327,11 @@ def pagerank_tolerance(ids: DataFrame, edges: DataFrame, tol: float = 1e-4,
     exceeds ``tol`` nothing is sent and the ranks stay fixed.  Ranks are
     scaled to sum to the vertex count.
     """
-    program = vertex_program_edges(ids, _rank_weights(edges))
+    program = vertex_program(ids, _rank_weights(edges))
 
     def step(state: DataFrame) -> DataFrame:
-        sent = send_messages(state, program,
-                     [F.col("rank").alias("r"), F.lit(0.0).alias("m")],
-                     [F.lit(0.0).alias("r"), (F.col("delta") * F.col("w")).alias("m")],
-                     F.col("delta") > tol)
+        values = {"r": (F.col("rank"), F.lit(0.0)), "m": (F.lit(0.0), F.col("delta") * F.col("w"))}
+        sent = send_messages(state, program, values, F.col("delta") > tol)
         summed = sent.groupBy("id").agg(F.sum("r").alias("r"),
                                         (F.lit(1.0 - reset) * F.sum("m")).alias("d"))
         return summed.select("id", (F.col("r") + F.col("d")).alias("rank"), F.col("d").alias("delta"))
@@ -307,22 +360,24 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200
     need as many rounds as the diameter.  At convergence every component is a
     star around its minimum.
     """
+    ends = lambda e: e.select(F.explode(F.array("a", "b")).alias("u"))
     e = cut_lineage(_simple_undirected(edges))
-    size = e.count()
+    hubs, size = crowded(ends(e), 2 * e.count())
     for _ in range(max_rounds):
         # Large star: every larger neighbour of u links to the minimum of u's neighbourhood.
         both = e.select(F.col("a").alias("u"), F.col("b").alias("v")) \
                 .union(e.select(F.col("b").alias("u"), F.col("a").alias("v")))
         m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where(F.col("v") > F.col("u")).join(m, on="u") \
-                    .select(F.col("m").alias("a"), F.col("v").alias("b")).distinct()
-        # Small star: every node links itself and its smaller neighbours to their minimum.
+        large = join_in_parts(both.where(F.col("v") > F.col("u")), m, "u", "v", hubs) \
+            .select(F.col("m").alias("a"), F.col("v").alias("b")).distinct()
+        # Small star: every node links itself and its smaller neighbours to their minimum.  It has no more of them than before.
         m2 = large.groupBy("b").agg(F.min("a").alias("m"))
-        small = large.join(m2, on="b").select(F.col("m").alias("x"), F.col("a").alias("y")) \
-                     .union(m2.select(F.col("m").alias("x"), F.col("b").alias("y")))
+        small = join_in_parts(large, m2, "b", "a", hubs.withColumnRenamed("u", "b")).select(F.col("m").alias("x"), F.col("a").alias("y")) \
+            .union(m2.select(F.col("m").alias("x"), F.col("b").alias("y")))
         new = cut_lineage(small.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
                                .where(F.col("a") != F.col("b")).distinct())
-        new_size = new.count()
+        # No step adds edges, so the size before bounds this one.
+        hubs, new_size = crowded(ends(new), size)
         same = new_size == size and \
             new.join(e, on=["a", "b"], how="left_anti").limit(1).count() == 0
         e, size = new, new_size
@@ -368,35 +423,47 @@ def triangle_counts(ids: DataFrame, edges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- shortest paths
 
 
-def shortest_paths(ids: DataFrame, edges: DataFrame, source: int, weight: str = "weight",
+def shortest_paths(ids: DataFrame, edges: DataFrame, source: int, weight: str = "weight", edges_per_slot: int = 100_000,
                    max_rounds: int = 100000) -> DataFrame:
     """Least total ``weight`` along directed paths from ``source``; +Infinity if unreachable.
 
-    Bellman-Ford in supersteps: only vertices whose distance improved in the
-    last round send distance + weight along their out-edges, and each vertex
-    keeps the least of what it holds and what it receives.  Edges without a
-    weight are ignored; parallel edges keep their lightest weight.
+    Delta-stepping: vertices wait in buckets of distance, four times as wide as
+    the heaviest edge, and the nearest bucket goes first.  A vertex passes its
+    distance on once, and again only if it falls.  Edges lie in folders of
+    about ``edges_per_slot`` (up to a thousand folders) by a hash of their
+    source, and a round reads only the folders of vertices whose turn it is.
+    Edges without a weight are ignored; parallel edges keep their lightest
+    weight.
     """
+    spark = edges.sparkSession
+    slots = min(1000, max(4, edges.count() // edges_per_slot))
+    slot = lambda key: F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
     w = edges.where(F.col(weight).isNotNull() & (F.col("src") != F.col("dst"))) \
-             .groupBy("src", "dst").agg(F.min(weight).cast("double").alias("w"))
-    program = vertex_program_edges(ids, w)
-    inf = F.lit(float("inf"))
-    is_source = F.col("id") == F.lit(source)
+             .groupBy("src", "dst").agg(F.min(weight).cast("double").alias("w")).withColumn("slot", slot("src"))
+    path = run_folder(spark, "edges-by-source")
+    w.repartitionByRange("slot", "src", "dst").sortWithinPartitions("slot", "src").write.partitionBy("slot").parquet(path)
+    stored = spark.read.schema(w.schema).parquet(path)
+    width = 4 * (stored.agg(F.max("w")).first()[0] or 1.0)
 
-    def step(state: DataFrame) -> DataFrame:
-        sent = send_messages(state, program,
-                     [F.col("dist").alias("old"), F.lit(None).cast("double").alias("cand")],
-                     [F.lit(None).cast("double").alias("old"), (F.col("dist") + F.col("w")).alias("cand")],
-                     F.col("changed"))
-        best = sent.groupBy("id").agg(F.min("old").alias("old"), F.min("cand").alias("cand"))
-        return best.select("id", F.least(F.col("old"), F.coalesce(F.col("cand"), inf)).alias("dist"),
-                           F.coalesce(F.col("cand") < F.col("old"), F.lit(False)).alias("changed"))
-
-    start = ids.select("id", F.when(is_source, F.lit(0.0)).otherwise(inf).alias("dist"),
-                       is_source.alias("changed"))
-    final = iterate(start, step, lambda s: s.where("changed").limit(1).count() == 0,
-                    max_rounds, what="shortest paths")
-    return final.select("id", F.col("dist").alias("distance"))
+    state = cut_lineage(ids.where(F.col("id") == source).select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("waiting")))
+    for _ in range(max_rounds):
+        # The nearest waiting vertex of each slot: at most as many rows as there are slots.
+        nearest = {r["slot"]: r["least"] for r in state.where("waiting").groupBy(slot("id").alias("slot")).agg(F.min("distance").alias("least")).collect()}
+        if not nearest:
+            break
+        end = (min(nearest.values()) // width + 1) * width
+        turn = F.col("waiting") & (F.col("distance") < end)
+        near = stored.where(F.col("slot").isin([s for s, least in nearest.items() if least < end]))
+        reached = state.where(turn).withColumnRenamed("id", "src").join(near, on="src") \
+            .select(F.col("dst").alias("id"), (F.col("distance") + F.col("w")).alias("distance"), F.lit(True).alias("waiting"))
+        # Of equal distances, the one that no longer waits is the smaller.
+        best = state.withColumn("waiting", F.col("waiting") & ~turn).union(reached) \
+            .groupBy("id").agg(F.min(F.struct("distance", "waiting")).alias("best"))
+        state = cut_lineage(best.select("id", "best.*"))
+    else:
+        raise RuntimeError(f"shortest paths did not converge within {max_rounds} rounds")
+    return ids.join(state.select("id", "distance"), on="id", how="left") \
+              .select("id", F.coalesce("distance", F.lit(float("inf"))).alias("distance"))
 
 
 # ---------------------------------------------------------------- generated graphs

@@ -37,7 +37,7 @@ def interval_word_counts(spark: SparkSession, stream: DataFrame, seconds: int, f
         f"{folder}/counts", f"{folder}/checkpoint", record=counts.RECORD, rows=counts.word_rows)
     counts.run_to_end(q)
     return counts.read_counts(spark, f"{folder}/counts", ["batch_start", "word"],
-                              "batch_start timestamp, word string, n bigint", counts.RECORD)
+                              "batch_start timestamp, word string, n bigint")
 
 
 def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,23 +58,24 @@ def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, topics: str = MESSAGE_TOPICS,
-                   size: str = "2 minutes", slide: str = "10 seconds") -> DataFrame:
+                   size: int = 120, slide: int = 10) -> DataFrame:
     """Word counts over sliding windows of the send time, state kept across restarts.
 
-    Every record counts in each window that contains its send time, however
-    late it arrives.  Windows without words have no row.
+    Windows are ``size`` seconds long, a multiple of ``slide``.  Words are
+    counted once, per pane of ``slide`` seconds, and neighbouring windows share
+    their panes.  Every record counts in each window that contains its send
+    time, however late it arrives.  Windows without words have no row.
     """
     wanted = [t.strip() for t in topics.split(",") if t.strip()]
-
-    def keys(batch: DataFrame):
-        w = F.window(F.col("sent_at"), size, slide)
-        return [w.start.alias("window_start"), w.end.alias("window_end"), F.col("word")]
-
-    q = counts.start_partial_counts(stream.where(F.col("topic").isin(*wanted)), keys, f"{folder}/counts",
-                                    f"{folder}/checkpoint", record=counts.RECORD, rows=counts.word_rows)
+    q = counts.start_partial_counts(
+        stream.where(F.col("topic").isin(*wanted)), lambda b: [counts.interval_start("sent_at", slide).alias("pane"), F.col("word")],
+        f"{folder}/counts", f"{folder}/checkpoint", record=counts.RECORD, rows=counts.word_rows)
     counts.run_to_end(q)
-    return counts.read_counts(spark, f"{folder}/counts", ["window_start", "window_end", "word"],
-                              "window_start timestamp, window_end timestamp, word string, n bigint", counts.RECORD)
+    panes = counts.read_counts(spark, f"{folder}/counts", ["pane", "word"], "pane timestamp, word string, n bigint")
+    seconds = lambda n: F.make_dt_interval(secs=F.lit(n))
+    starts = F.sequence(F.col("pane") - seconds(size - slide), F.col("pane"), seconds(slide))
+    return panes.select(F.explode(starts).alias("window_start"), "word", "n").groupBy("window_start", "word") \
+        .agg(F.sum("n").alias("n")).select("window_start", (F.col("window_start") + seconds(size)).alias("window_end"), "word", "n")
 
 
 def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

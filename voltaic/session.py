@@ -83,6 +83,22 @@ def materialise(df):
     return df.checkpoint(eager=True)
 
 
+def bucketed(df, keys: list[str], job: str):
+    """Write ``df`` in sorted buckets by ``keys``; joins on exactly these keys read it without a shuffle.
+
+    The files lie in the shared folder.  The catalog knows them only while they
+    are written, so nothing there is left behind.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"voltaic_{job}_{uuid.uuid4().hex}"
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys) \
+        .option("path", run_folder(spark, job)).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -1,11 +1,10 @@
 """Idempotent stream ingest that keeps the first delivery of every record id.
 
-Each micro-batch keeps, per id, its earliest copy.  It drops ids that the
-table already holds with an earlier or equal delivery time and writes the
-rest to ``<table>/epoch=<id>``, overwriting that folder.  A re-run batch
-therefore replaces its own output.  Reading the table keeps the earliest
-copy per id, so the result is exact whatever the batch boundaries, the
-order of the staged files, or the number of restarts.
+Each micro-batch keeps, per id, its earliest copy and writes it to
+``<table>/epoch=<id>``, overwriting that folder.  A re-run batch therefore
+replaces its own output, and no batch reads what others wrote.  Reading the
+table keeps the earliest copy per id, so the result is exact whatever the batch
+boundaries, the order of the staged files, or the number of restarts.
 """
 
 from __future__ import annotations
@@ -14,17 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _stored(spark: SparkSession, table: str, before_epoch: int, key: str, order: str) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return stored.where(F.col("epoch") < before_epoch).select(
-        F.col(key).alias("__key"), F.col(order).alias("__seen"))
-
-
 def earliest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """The row with the smallest ``order`` per ``key``; ties fall to the other columns.
 
@@ -39,15 +27,8 @@ def earliest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
 def start_dedup_ingest(stream: DataFrame, table: str, checkpoint: str, key: str = "id",
                        order: str = "received_at", trigger: dict | None = None):
     """Start the ingest query of ``stream`` into ``table``."""
-    spark = stream.sparkSession
-
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        fresh = earliest_per_key(batch, key, order)
-        stored = _stored(spark, table, epoch_id, key, order)
-        if stored is not None:
-            seen = (F.col(key) == F.col("__key")) & (F.col("__seen") <= F.col(order))
-            fresh = fresh.join(stored, on=seen, how="left_anti")
-        fresh.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
+        earliest_per_key(batch, key, order).write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
 
     return stream.writeStream.foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint) \
