@@ -17,28 +17,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltaic.llm.memory import lean
+from voltaic.llm.memory import kept, lean
 from voltaic.llm.storage import written
 from voltaic.session import read_table
 
 PIECE = "piece int, start long, length long, ids binary"
 #: A word whose ids do not depend on its case or its neighbours, and perhaps one mark after it.
 PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-_loaded: dict[str, tuple] = {}
 
 
 def _load(path: str) -> tuple:
-    """The tokenizer of a file and the ids of words it has encoded, both kept for a worker's later tasks."""
-    if path not in _loaded:
-        from tokenizers import Tokenizer
+    """The tokenizer of a file and the ids of words it has encoded."""
+    from tokenizers import Tokenizer
 
-        _loaded[path] = Tokenizer.from_file(path), {}
-    return _loaded[path]
+    return Tokenizer.from_file(path), {}
 
 
 def _word_ids(path: str, words: list[str], most: int = 600_000) -> list[bytes]:
     """Token ids of each word as little-endian 32-bit integers; up to ``most`` words are remembered."""
-    tokenizer, known = _load(path)
+    tokenizer, known = kept(path, lambda: _load(path))
     new = [w for w in words if w not in known]
     if len(known) + len(new) > most:
         known.clear()
@@ -148,19 +145,19 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
     return seats
 
 
-def pack(pieces: DataFrame, sequence_length: int, group_rows: int = 500_000) -> DataFrame:
+def pack(pieces: DataFrame, sequence_length: int, group_rows: int = 5_000) -> DataFrame:
     """Give every row a place: ``sequence_id`` and ``offset`` in a sequence of at most ``sequence_length``.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (from 1 to ``sequence_length``); its other columns stay, but for
     earlier ones named like the two new ones.  Sequences are gapless from 0.  A length that many rows have is ranked in
-    groups of about ``group_rows``.
+    groups of about ``group_rows``, so that a task holds few of them.
     """
     spark = pieces.sparkSession
     pieces = written(pieces.drop("sequence_id", "offset"), "packing-pieces")
     # One count per length: as many rows as a sequence has tokens, whatever the corpus.
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    groups = -(-max(counts.values(), default=1) // group_rows)
-    keyed = pieces.withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    groups = spark.createDataFrame([(length, -(-n // group_rows)) for length, n in counts.items()], "length long, __groups long")
+    keyed = pieces.join(F.broadcast(groups), "length").withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece"), "__groups")).drop("__groups")
     before = Window.partitionBy("length").orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.groupBy("length", "__group").agg(F.count(F.lit(1)).alias("__n")) \
         .select("length", "__group", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))

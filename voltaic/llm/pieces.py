@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.memory import lean
+from voltaic.llm.memory import kept, lean
 from voltaic.llm.words import BYTE_BASE, mix
 from voltaic.session import read_table
 
@@ -152,9 +152,6 @@ class Lattice:
         return [None if t is None else b"".join(map(self.words.__getitem__, words)) for t, words in zip(texts, split)]
 
 
-_lattices: dict[str, Lattice] = {}
-
-
 def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     """Add ``piece_ids``, the text's SentencePiece ids, in place of any column of that name.
 
@@ -164,7 +161,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     documents = documents.drop("piece_ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattices.get(model_file) or _lattices.setdefault(model_file, Lattice(model_file))
+        lattice = kept(model_file, lambda: Lattice(model_file))
         for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)):
             ids = lattice.encode(batch.column("text").to_pylist())
             ends = np.concatenate(([0], np.cumsum([len(i or b"") // 4 for i in ids]))).astype(np.int32)
@@ -184,7 +181,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     encoded = encoded.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattices.get(model_file) or _lattices.setdefault(model_file, Lattice(model_file))
+        lattice = kept(model_file, lambda: Lattice(model_file))
         spelt = {i: p.replace(SPACE, " ").encode() for p, i in lattice.pieces.items()} | {i: bytes([b]) for b, i in lattice.bytes.items()}
         table = pa.array([spelt.get(i) for i in range(lattice.other)], pa.large_binary())
         for batch in (whole.slice(at, 200) for whole in batches for at in range(0, len(whole), 200)):

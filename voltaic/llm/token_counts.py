@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.memory import lean
+from voltaic.llm.memory import kept, lean
 from voltaic.llm.words import slices, text_bytes
 from voltaic.session import read_table
 
@@ -115,7 +115,7 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096) -> Da
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known = PieceTable(model_file), {}
+        table, known = kept(model_file, lambda: (PieceTable(model_file), {}))
         for batch in batches:
             for part in slices(batch, "text"):
                 sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())
