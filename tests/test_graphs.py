@@ -176,3 +176,10 @@ def test_shortest_paths_equal_a_plain_search(spark):
     got = {r.id: r.distance for r in g.shortest_paths(spark.range(200), edges, 7, edges_per_slot=10).collect()}
     assert got == {v: near.get(v, float("inf")) for v in range(200)}
     assert all(r.distance == float("inf") for r in g.shortest_paths(spark.range(5), edges.limit(0), 7).collect())
+
+
+def test_a_long_chain_is_one_component(spark):
+    order = list(range(3000))
+    random.Random(2).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    assert {r.component for r in g.connected_components(spark.range(3000), edges).collect()} == {0}

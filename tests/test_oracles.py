@@ -35,6 +35,11 @@ PAIRS = [
     (telemetry.signal_quality, telemetry_sql.SIGNAL_QUALITY_SQL),
     (telemetry.vehicle_timeline, telemetry_sql.VEHICLE_TIMELINE_SQL),
     (telemetry.monthly_distance_csv, telemetry_sql.MONTHLY_DISTANCE_SQL),
+    (telemetry.trip_energy, telemetry_sql.TRIP_ENERGY_SQL),
+    (telemetry.battery_capacity, telemetry_sql.BATTERY_CAPACITY_SQL),
+    (streams.low_charge_alerts, telemetry_sql.LOW_CHARGE_ALERTS_SQL),
+    (streams.trending_words, streams_sql.TRENDING_WORDS_SQL),
+    (graphs.role_follows, graphs_sql.ROLE_FOLLOWS_SQL),
     (streams.latest_signal_values, telemetry_sql.LATEST_SIGNAL_VALUES_SQL),
     (graphs.follow_suggestions, graphs_sql.FOLLOW_SUGGESTIONS_SQL),
     (ml.term_counts_libsvm, tables_sql.TERM_COUNTS_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import tables_dir
 from voltaic.plans import streams
 from voltaic.streaming import counts
-from voltaic.streaming.sources import parquet_stream, replay_table, socket_stream
+from voltaic.streaming.sources import bus_records, parquet_stream, replay_table, socket_stream
 
 
 def test_interval_counts_survive_a_restart(spark, tmp_path):
@@ -134,3 +134,37 @@ def test_late_copies_count_once_and_storage_follows_the_words(spark, tmp_path):
     assert len(out) == 13 and out["2024-03-01 00:00:00"] == 2001 and out["2024-02-29 23:58:10"] == 2000 and out["2024-03-01 00:00:10"] == 1
     # One row per pane and word of each batch, not one per record.
     assert spark.read.parquet(str(tmp_path / "job" / "counts")).count() == 2
+
+
+def test_bus_records_have_the_columns_that_the_counts_use(spark):
+    # Made-up records in the form of a bus connector.
+    raw = spark.createDataFrame([(b"k", b"a b", "t", 0, 5, "2024-03-01 00:00:00", 0)],
+                                "key binary, value binary, topic string, partition int, offset long, timestamp string, timestampType int")
+    row = bus_records(raw.withColumn("timestamp", F.to_timestamp("timestamp"))).first()
+    assert (row.topic, row.partition, row.offset, row.value, str(row.arrived_at)) == ("t", 0, 5, "a b", "2024-03-01 00:00:00")
+    assert {*counts.RECORD, "value", "sent_at", "arrived_at"} <= {*row.asDict()}
+
+
+def test_alerts_survive_restarts_and_late_readings(spark, tmp_path):
+    day = "2024-03-01 00:0"
+    # Made-up readings in order of arrival: (minute, id, value).  The third batch is late, repeated or not usable.
+    batches = [[(1, 1, "50'%"), (2, 2, "19.5"), (3, 3, "10")], [(4, 4, "20"), (5, 5, "5")], [(2, 6, "90"), (5, 5, "5"), (6, 7, "abc")], [(7, 8, "3"), (8, 9, "30"), (9, 10, "1")]]
+    seen = []
+    for i, rows in enumerate(batches):
+        table = spark.createDataFrame([("v", "BMS_SOC", f"{day}{m}:00", f"2024-03-02 00:0{i}:{j:02d}", id, value) for j, (m, id, value) in enumerate(rows)],
+                                      "SystemNo string, SignalName string, CurrentTime string, received_at string, id long, CurrentValue string")
+        table.withColumns({c: F.to_timestamp(c) for c in ("CurrentTime", "received_at")}).coalesce(1).write.parquet(str(tmp_path / "in" / f"b{i}"))
+        out = streams.charge_alerts(spark, parquet_stream(spark, str(tmp_path / "in"), 1), str(tmp_path / "job"))
+        seen.append(sorted(r.id for r in out.collect()))
+    assert seen == [[2], [2, 5], [2, 5], [2, 5, 10]]
+
+
+def test_replay_keeps_the_order(spark, tmp_path):
+    rows = spark.range(1000).select("id", ((F.col("id") * 7919) % 1000).alias("at")).repartition(5)
+    folder = replay_table(rows, str(tmp_path / "queue"), 4, "at")
+    tops = []
+    for part in sorted(os.listdir(folder)):
+        at = [r["at"] for r in spark.read.parquet(os.path.join(folder, part)).collect()]
+        assert at == sorted(at) and len(at) > 100
+        tops.append((at[0], at[-1]))
+    assert tops == sorted(tops) and all(a[1] < b[0] for a, b in zip(tops, tops[1:]))

@@ -13,13 +13,15 @@ tasks; nothing collects a vertex's neighbourhood into one row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import bucketed, materialise, run_folder
+from ..session import bucketed, materialise, run_folder, stored
+from ..sources.files import read_delimited
 
 RESET = 0.15
 DAMPING = 1.0 - RESET
@@ -123,12 +125,29 @@ def load_edge_list(spark, path: str, canonical: bool = False) -> DataFrame:
     return e.withColumn("weight", F.lit(1))
 
 
-def load_vertex_attributes(spark, path: str, sep: str = ",") -> DataFrame:
-    """Read ``id<sep>attr<sep>attr...`` lines into ``id`` and an ``attrs`` array."""
-    parts = F.split(F.col("value"), sep, -1)
-    return spark.read.text(path).where(F.trim("value") != "").select(
-        F.trim(F.get(parts, 0)).try_cast("long").alias("id"),
-        F.slice(parts, 2, F.size(parts) - 1).alias("attrs"))
+#: Stands for null in vertex files; encoded text never holds a bare percent sign.
+NULL_FIELD = "%"
+
+
+def save_vertex_attributes(vertices: DataFrame, path: str) -> None:
+    """Write ``id``, any text columns and ``attrs`` as comma-separated lines, which ``load_vertex_attributes`` reads."""
+    field = lambda text: F.coalesce(F.url_encode(text), F.lit(NULL_FIELD))
+    named = [field(F.col(c)) for c in vertices.columns if c not in ("id", "attrs")]
+    line = F.concat(F.array(F.col("id").cast("string"), *named), F.transform("attrs", field))
+    vertices.select(F.array_join(line, ",").alias("value")).write.text(path)
+
+
+def load_vertex_attributes(spark, path: str, sep: str = ",", columns: Sequence[str] = (), encoded: bool = False) -> DataFrame:
+    """Read ``id<sep>attr<sep>attr...`` lines into ``id``, the named text ``columns`` and an array ``attrs`` of the rest.
+
+    ``encoded`` restores text that ``save_vertex_attributes`` wrote.
+    """
+    loaded = read_delimited(spark, path, ["id", *columns], ["long", *["string"] * len(columns)], sep, rest="attrs") \
+        .where("id is not null or size(attrs) > 0")
+    if not encoded:
+        return loaded
+    text = lambda field: F.when(field != NULL_FIELD, F.url_decode(F.when(field != NULL_FIELD, field)))
+    return loaded.select("id", *[text(F.col(c)).alias(c) for c in columns], F.transform("attrs", text).alias("attrs"))
 
 
 def save_edge_list(edges: DataFrame, path: str) -> None:
@@ -227,6 +246,23 @@ def follow_suggestions(people: DataFrame, edges: DataFrame, k: int = 5) -> DataF
     return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
+def follows_between_groups(members: DataFrame, edges: DataFrame, group: str) -> DataFrame:
+    """Follows between every two groups of ``members`` (``id`` and ``group``, null being one of its own).
+
+    The result has ``src_<group>``, ``dst_<group>``, ``n_follows``, and the
+    member of the followed group that most members of the other one follow:
+    ``top_id`` (ties to the lower id) with its ``top_follows``.  Parallel edges
+    count once, self-loops and follows of strangers not at all.
+    """
+    follows = edges.select("src", "dst").where("src != dst").distinct()
+    known = members.select("id", group)
+    # Counted per followed member first, so that a busy one is looked up once for each group.
+    counted = follows.join(known.toDF("src", f"src_{group}"), on="src").groupBy(f"src_{group}", "dst").agg(F.count(F.lit(1)).alias("n"))
+    return counted.join(known.toDF("dst", f"dst_{group}"), on="dst").groupBy(f"src_{group}", f"dst_{group}").agg(
+        F.sum("n").alias("n_follows"), F.min(F.struct((-F.col("n")).alias("n"), "dst")).alias("top")) \
+        .select(f"src_{group}", f"dst_{group}", "n_follows", F.col("top.dst").alias("top_id"), (-F.col("top.n")).alias("top_follows"))
+
+
 # ---------------------------------------------------------------- PageRank
 
 
@@ -374,8 +410,8 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200
         m2 = large.groupBy("b").agg(F.min("a").alias("m"))
         small = join_in_parts(large, m2, "b", "a", hubs.withColumnRenamed("u", "b")).select(F.col("m").alias("x"), F.col("a").alias("y")) \
             .union(m2.select(F.col("m").alias("x"), F.col("b").alias("y")))
-        new = cut_lineage(small.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-                               .where(F.col("a") != F.col("b")).distinct())
+        new = stored(small.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+                          .where(F.col("a") != F.col("b")).distinct(), "components")
         # No step adds edges, so the size before bounds this one.
         hubs, new_size = crowded(ends(new), size)
         same = new_size == size and \

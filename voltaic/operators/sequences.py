@@ -107,6 +107,28 @@ def with_ordinal(df: DataFrame, key: Sequence[str], order: Sequence[str],
             .drop("__local", "__offset")
 
 
+def with_run_number(df: DataFrame, key: Sequence[str], order: Sequence[str], label: str, values: Sequence[str],
+                    bucket: str) -> DataFrame:
+    """Number the unbroken runs of rows with the same ``label`` within each series.
+
+    Adds ``run``, whether a row is its run's ``first`` and ``last``, and
+    ``next_<v>`` of the next row for each of ``values``.  ``label`` must not be
+    null.  Rows that start a run are counted per bucket, and the counts of
+    earlier buckets are added, so a long series is never sorted as a whole.
+    """
+    key = list(key)
+    part = key + [bucket]
+    near = with_neighbours(df, key, order, [label, *values], bucket)
+    near = near.withColumns({"first": ~F.col("prev_" + label).eqNullSafe(F.col(label)), "last": ~F.col("next_" + label).eqNullSafe(F.col(label))})
+    so_far = Window.partitionBy(*part).orderBy(*_sorted(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = near.repartition(*part).withColumn("__local", F.sum(F.col("first").cast("long")).over(so_far))
+    earlier = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    counts = d.groupBy(*part).agg(F.max("__local").alias("__n")) \
+        .select(*part, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    return d.join(counts, on=part).select(*df.columns, *["next_" + v for v in values], "first", "last",
+                                          (F.col("__offset") + F.col("__local")).alias("run"))
+
+
 def pair_by_ordinal(df: DataFrame, key: Sequence[str], order: Sequence[str],
                     marker: str, start: str, end: str, carry: Sequence[str],
                     bucket: str) -> DataFrame:

@@ -175,3 +175,13 @@ def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = members.select(F.col("member_id").alias("suggested"), F.get("attrs", F.lit(0)).alias("username"))
     return found.join(names, on="suggested").select(F.col("id").alias("member_id"), "rank", F.col("suggested").alias("suggested_id"),
                                                     "username", "common")
+
+
+def role_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follows between every two roles and the favourite member in each, with members loaded from comma-separated text."""
+    path = f"{run_folder(spark, 'role_follows')}/members"
+    g.save_vertex_attributes(_members(spark, tables_dir).select(F.col("member_id").alias("id"), "role", "attrs"), path)
+    members = g.load_vertex_attributes(spark, path, columns=["role"], encoded=True)
+    names = members.select(F.col("id").alias("top_id"), F.get("attrs", 0).alias("top_username"))
+    return g.follows_between_groups(members, _edges(spark, tables_dir), "role").join(names, on="top_id") \
+        .select("src_role", "dst_role", "n_follows", "top_id", "top_follows", "top_username")

@@ -152,3 +152,11 @@ SELECT m, CAST(row_number() OVER (PARTITION BY m ORDER BY n DESC, c) AS INTEGER)
 FROM common JOIN members p ON p.member_id = c
 WHERE m IN (SELECT member_id FROM members) AND NOT EXISTS (SELECT 1 FROM f WHERE f.src = m AND f.dst = c)
 QUALIFY rank <= 5"""
+
+ROLE_FOLLOWS_SQL = """WITH follows AS (
+  SELECT DISTINCT a.role AS src_role, b.role AS dst_role, src, dst
+  FROM follow_edges JOIN members a ON a.member_id = src JOIN members b ON b.member_id = dst WHERE src <> dst),
+fans AS (SELECT src_role, dst_role, dst, count(*) AS n FROM follows GROUP BY ALL)
+SELECT src_role, dst_role, CAST(sum(n) OVER (PARTITION BY src_role, dst_role) AS BIGINT), dst, n, attrs[1]
+FROM fans JOIN members ON member_id = dst
+QUALIFY row_number() OVER (PARTITION BY src_role, dst_role ORDER BY n DESC, dst) = 1"""

@@ -13,9 +13,9 @@ from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
+from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import (DCT, PCA, CountVectorizer, IndexToString, OneHotEncoder,
+from pyspark.ml.feature import (DCT, PCA, IndexToString, OneHotEncoder,
                                 StringIndexer, VectorAssembler, VectorIndexer, Word2Vec,
                                 Word2VecModel)
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import minutes_between, space_tokens
 from ..operators import telemetry as tm
-from ..operators import terms
+from ..operators import terms, topics
 from ..operators.graph import cut_lineage
 from ..operators.sequences import pair_by_ordinal
 from ..session import materialise, read_table, run_folder
@@ -295,24 +295,48 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_lineage(tm.trips(cut_lineage(tm.drive_status(stops))))
 
 
-def trip_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decision-tree pipeline predicting the vehicle of a trip from its features.
+def _trip_vehicles(trips: DataFrame) -> tuple[DataFrame, str]:
+    """Every trip with ``in_training`` and ``predicted_SystemNo``, and the rules of the decision tree behind it.
 
-    Label and feature indexers are fitted on all trips, then the data are
-    split 70/30; predictions are decoded back to vehicle codes.  Reports
-    accuracy, test error and the tree's rules.
+    Label and feature indexers are fitted on all trips, the tree on about 70%
+    of them.  Predictions are decoded back to vehicle codes.
     """
-    trips = cut_lineage(assemble(_trips(spark, tables_dir), TRIP_FEATURES))
-    labels = StringIndexer(inputCol="SystemNo", outputCol="label").fit(trips)
-    features = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=6).fit(trips)
-    train, test = trips.randomSplit([0.7, 0.3], seed=SEED)
-    tree = DecisionTreeClassifier(labelCol="label", featuresCol="indexed", seed=SEED)
+    drawn = cut_lineage(assemble(split_copies(trips, 0.7, SEED).withColumn("in_training", F.col("split") == "train"), TRIP_FEATURES))
+    train = drawn.where("in_training")
+    if not train.take(1):
+        return drawn.withColumns({"label": F.lit(None).cast("double"), "prediction": F.lit(None).cast("double"),
+                                  "predicted_SystemNo": F.lit(None).cast("string")}), ""
+    labels = StringIndexer(inputCol="SystemNo", outputCol="label").fit(drawn)
+    features = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=6).fit(drawn)
+    tree = DecisionTreeClassifier(labelCol="label", featuresCol="indexed", impurity="gini", maxDepth=5, maxBins=32, seed=SEED)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_SystemNo", labels=labels.labels)
     model = Pipeline(stages=[labels, features, tree, decode]).fit(train)
-    pred = model.transform(test)
-    acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(pred) \
-        if test.limit(1).count() else float("nan")
-    return _tree_report(spark, acc, model.stages[2].toDebugString, train.count(), test.count())
+    return cut_lineage(model.transform(drawn)), model.stages[2].toDebugString
+
+
+def _held_out_accuracy(predicted: DataFrame) -> float:
+    right = F.avg((F.col("predicted_SystemNo") == F.col("SystemNo")).cast("double"))
+    found = predicted.where("not in_training").agg(right).first()[0]
+    return float("nan") if found is None else found
+
+
+def trip_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, test error and rules of a decision tree that tells a trip's vehicle from its features."""
+    predicted, rules = _trip_vehicles(_trips(spark, tables_dir))
+    n_train = predicted.where("in_training").count()
+    return _tree_report(spark, _held_out_accuracy(predicted), rules, n_train, predicted.count() - n_train)
+
+
+def trip_vehicle_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vehicle that each trip's days, distance, duration and charge use suggest.
+
+    Prints the tree's rules and its accuracy on trips outside training.
+    """
+    predicted, rules = _trip_vehicles(_trips(spark, tables_dir))
+    print(f"{rules}accuracy on held-out trips: {_held_out_accuracy(predicted):.3f}")
+    whole = ("start_day", "end_day", "delta_time")
+    return predicted.select("SystemNo", "start_CurrentTime", *[F.col(c).cast("int" if c in whole else "double") for c in TRIP_FEATURES],
+                            "in_training", "predicted_SystemNo")
 
 
 # ---------------------------------------------------------------- clustering
@@ -404,31 +428,18 @@ def _message_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_lda_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Topic model (10 topics, 10 rounds) over message token counts.
 
-    Expectation-maximisation reads every message in each round, and no word is
-    left out of the vocabulary, which the fitted model holds as a whole.
+    Every message counts in each round, and no word is left out.
 
     Rows ``(kind, key, terms, weights, log_likelihood, log_perplexity)``: one
     per topic with its top three terms, and one per message with its topic
     mixture.
     """
-    docs = _message_tokens(spark, tables_dir).where(F.size("tokens") > 0)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**31 - 1).fit(docs)
-    counts = cv.transform(docs)
-    model = LDA(k=k, maxIter=10, seed=SEED, optimizer="em").fit(counts)
-    ll, lp = float(model.logLikelihood(counts)), float(model.logPerplexity(counts))
-    vocab = cv.vocabulary
-    topics = [(  # the k topics and their top terms are small and model-sized
-        "topic", str(r["topic"]), [vocab[i] for i in r["termIndices"]], [float(w) for w in r["termWeights"]], ll, lp)
-        for r in model.describeTopics(3).collect()]
-    schema = "kind string, key string, terms array<string>, weights array<double>, " \
-             "log_likelihood double, log_perplexity double"
-    mixtures = model.transform(counts).select(
-        F.lit("message").alias("kind"),
-        F.concat_ws("/", "topic", "partition", "offset").alias("key"),
-        F.lit(None).cast("array<string>").alias("terms"),
-        vector_to_array("topicDistribution").alias("weights"),
-        F.lit(ll).alias("log_likelihood"), F.lit(lp).alias("log_perplexity"))
-    return spark.createDataFrame(topics, schema).unionByName(mixtures)
+    words = _message_tokens(spark, tables_dir).select(F.concat_ws("/", "topic", "partition", "offset").alias("doc"), F.explode("tokens").alias("word"))
+    model = topics.fit_topics(words.groupBy("doc", "word").agg(F.count(F.lit(1)).alias("n")), k, rounds=10, seed=SEED)
+    found = topics.top_terms(model, 3).select(F.lit("topic").alias("kind"), F.col("topic").cast("string").alias("key"), "terms", "weights")
+    mixtures = model.documents.select(F.lit("message").alias("kind"), F.col("doc").alias("key"), F.lit(None).cast("array<string>").alias("terms"), "weights")
+    fit = model.log_likelihood
+    return found.unionByName(mixtures).withColumns({"log_likelihood": F.lit(fit), "log_perplexity": F.lit(-fit / max(1, model.tokens))})
 
 
 def message_word2vec(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

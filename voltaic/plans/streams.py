@@ -2,19 +2,21 @@
 
 Each query function reads its table as a stream, runs the streaming query
 until the available input is consumed, and returns the resulting table.
-Staged input, output tables and checkpoints live in a fresh run folder
-below the session's checkpoint root.  Live deployments swap the file source
+Output tables and checkpoints live in a fresh run folder below the session's
+checkpoint root.  Live deployments swap the file source
 for ``bus_stream`` or ``socket_stream`` and keep the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_date
 from ..operators.telemetry import clean_signals
 from ..session import read_table, run_folder, table_path
 from ..streaming import counts
+from ..streaming.alerts import read_alerts, start_alerts
 from ..streaming.ingest import read_ingested, start_dedup_ingest
 from ..streaming.latest import read_latest, start_latest
 from ..streaming.sources import parquet_stream, replay_table
@@ -23,11 +25,9 @@ MESSAGE_TOPICS = "fleet.words,fleet.digits"
 REPLAY_BATCHES = 8
 
 
-def _messages(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
-    """The message log replayed in arrival order, one staged file per micro-batch."""
-    staged = replay_table(read_table(spark, tables_dir, "stream_messages"), f"{folder}/input",
-                          REPLAY_BATCHES, "arrived_at")
-    return parquet_stream(spark, staged, max_files_per_trigger=1)
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log as a stream of its files.  The counts do not depend on their order."""
+    return parquet_stream(spark, table_path(tables_dir, "stream_messages"))
 
 
 def interval_word_counts(spark: SparkSession, stream: DataFrame, seconds: int, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def interval_word_counts(spark: SparkSession, stream: DataFrame, seconds: int, f
 def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of arriving message lines per three-second interval."""
     folder = run_folder(spark, "file_word_count")
-    return interval_word_counts(spark, _messages(spark, tables_dir, folder), 3, folder)
+    return interval_word_counts(spark, _messages(spark, tables_dir), 3, folder)
 
 
 def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     once an arrival time is attached.
     """
     folder = run_folder(spark, "socket_word_count")
-    return interval_word_counts(spark, _messages(spark, tables_dir, folder), 1, folder)
+    return interval_word_counts(spark, _messages(spark, tables_dir), 1, folder)
 
 
 def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, topics: str = MESSAGE_TOPICS,
@@ -81,7 +81,7 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, topics:
 def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-minute windows sliding every ten seconds over both message topics."""
     folder = run_folder(spark, "sliding_word_count")
-    return sliding_counts(spark, _messages(spark, tables_dir, folder), folder)
+    return sliding_counts(spark, _messages(spark, tables_dir), folder)
 
 
 def signal_bucket_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,9 +118,7 @@ def ingest_readings(spark: SparkSession, stream: DataFrame, folder: str) -> Data
 def stream_ingest_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long telemetry ingested as a stream, each reading id once at its first delivery."""
     folder = run_folder(spark, "stream_ingest_signals")
-    staged = replay_table(read_table(spark, tables_dir, "signal_readings"), f"{folder}/input",
-                          REPLAY_BATCHES, "received_at")
-    return ingest_readings(spark, parquet_stream(spark, staged, max_files_per_trigger=1), folder)
+    return ingest_readings(spark, parquet_stream(spark, table_path(tables_dir, "signal_readings")), folder)
 
 
 def digit_records(stream: DataFrame, out_topic: str = "digits-out") -> DataFrame:
@@ -152,7 +150,7 @@ def relay_digit_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``start_bus_sink`` would publish, and reading takes each source record once.
     """
     folder = run_folder(spark, "relay_digit_messages")
-    records = digit_records(_messages(spark, tables_dir, folder))
+    records = digit_records(_messages(spark, tables_dir))
     q = records.writeStream.format("parquet").option("path", f"{folder}/published") \
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     counts.run_to_end(q)
@@ -177,3 +175,43 @@ def latest_signal_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vehicle's newest usable value per signal, from the telemetry read as a stream."""
     stream = parquet_stream(spark, table_path(tables_dir, "signal_readings"))
     return latest_values(spark, stream, run_folder(spark, "latest_signal_values"))
+
+
+def rising_words(daily: DataFrame, k: int = 10) -> DataFrame:
+    """For each ``day``, the ``k`` words whose count ``n`` rose most since the day before; ties in code-point order."""
+    before = daily.select(F.date_add("day", 1).alias("day"), "word", F.col("n").alias("n_before"))
+    rises = daily.join(before, on=["day", "word"], how="left").withColumn("n_before", F.coalesce("n_before", F.lit(0).cast("long"))) \
+        .withColumn("rise", F.col("n") - F.col("n_before")).where("rise > 0")
+    best = Window.partitionBy("day").orderBy(F.col("rise").desc(), "word")
+    return rises.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("day", "rank", "word", "n", "n_before", "rise")
+
+
+def daily_word_counts(spark: SparkSession, stream: DataFrame, folder: str, topics: str) -> DataFrame:
+    """Word counts per UTC day of the send time, kept across restarts; empty words do not count."""
+    wanted = [t.strip() for t in topics.split(",") if t.strip()]
+    q = counts.start_partial_counts(
+        stream.where(F.col("topic").isin(*wanted)), lambda b: [utc_date(F.col("sent_at")).alias("day"), F.col("word")],
+        f"{folder}/counts", f"{folder}/checkpoint", record=counts.RECORD, rows=lambda b: counts.word_rows(b).where("word <> ''"))
+    counts.run_to_end(q)
+    return counts.read_counts(spark, f"{folder}/counts", ["day", "word"], "day date, word string, n bigint")
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each day whose use on the message bus rose most since the day before."""
+    folder = run_folder(spark, "trending_words")
+    return rising_words(daily_word_counts(spark, _messages(spark, tables_dir), folder, "fleet.words"))
+
+
+def charge_alerts(spark: SparkSession, readings: DataFrame, folder: str, below: float = 20.0) -> DataFrame:
+    """Bring the alerts in ``folder`` up to date with a stream of readings in order of arrival, and return them."""
+    usable = lambda batch: clean_signals(batch.where("SignalName = 'BMS_SOC'"), positive_only=False)
+    counts.run_to_end(start_alerts(readings, usable, below, folder))
+    return read_alerts(spark, folder)
+
+
+def low_charge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert each time a vehicle's battery charge falls below 20 percent."""
+    folder = run_folder(spark, "low_charge_alerts")
+    charges = read_table(spark, tables_dir, "signal_readings").where("SignalName = 'BMS_SOC'")
+    staged = replay_table(charges, f"{folder}/input", REPLAY_BATCHES, "received_at")
+    return charge_alerts(spark, parquet_stream(spark, staged, max_files_per_trigger=1), f"{folder}/job")

@@ -43,3 +43,10 @@ WHERE rn = 1"""
 RELAY_DIGIT_MESSAGES_SQL = """SELECT 'digits-out' AS topic, CAST(NULL AS VARCHAR) AS key, value
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM stream_messages)
 WHERE topic = 'fleet.digits'"""
+
+TRENDING_WORDS_SQL = f"""WITH {_TOKENS.strip()},
+daily AS (SELECT CAST(sent_at AS DATE) AS day, word, count(*) AS n FROM tokens WHERE topic = 'fleet.words' AND word <> '' GROUP BY ALL),
+rises AS (SELECT a.day, a.word, a.n, coalesce(b.n, 0) AS n_before, a.n - coalesce(b.n, 0) AS rise
+          FROM daily a LEFT JOIN daily b ON b.word = a.word AND b.day = a.day - 1)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY rise DESC, word) AS rank, word, n, n_before, rise
+FROM rises WHERE rise > 0 QUALIFY rank <= 10"""

@@ -6,14 +6,16 @@ fresh folder below the session's checkpoint root.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json import infer_schema
 from ..functions.text import parse_decimal, parse_integer, space_tokens, strip_space
 from ..functions.time import utc_date, utc_month
 from ..operators import aggregates, profile, reshape
 from ..operators.telemetry import WIDE_SIGNALS
-from ..session import read_table, run_folder, table_path
+from ..session import materialise, read_table, run_folder, table_path
 from ..sources import files
 from ..sources.people import parse_people, people_as_maps as _as_maps, schema_paths
 
@@ -82,8 +84,8 @@ def people_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adults_over_21(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Names and ages of drivers older than 21."""
-    return _people(spark, tables_dir).where("age > 21").select("name", "age")
+    """Names and ages of drivers older than 21, read from a view that all sessions of the application share."""
+    return files.share_global_view(_people(spark, tables_dir), "drivers").where("age > 21").select("name", "age")
 
 
 def teenagers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,20 +128,14 @@ def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def people_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Field paths and types that Spark's JSON reader infers from the documents.
+    """Field paths and types of the driver documents, merged over all of them.
 
-    The documents are staged as JSON-lines text so the distributed reader
-    infers the schema across all of them; nested struct fields are listed
-    under their dotted path.  A ``_corrupt_record`` field appears when some
-    document is not valid JSON.
+    Nested struct fields are listed under their dotted path.  A
+    ``_corrupt_record`` field appears when some document is not a JSON object.
     """
-    stage = f"{run_folder(spark, 'people_schema')}/docs"
-    table = read_table(spark, tables_dir, "person_docs")
-    docs = parse_people(table, keep=["doc"])
-    # A line break can only stand between the parts of a document, where a space does as well.
-    docs.where("valid").select(F.translate("doc", "\r\n", "  ").alias("value")).write.text(stage)
-    fields = schema_paths(spark.read.json(stage).schema)
-    if docs.where("NOT valid").take(1):
+    schema, invalid = infer_schema(read_table(spark, tables_dir, "person_docs"), "doc")
+    fields = schema_paths(schema)
+    if invalid:
         fields = sorted([*fields, ("_corrupt_record", "string")])
     return spark.createDataFrame(fields, "path string, type string")
 
@@ -231,6 +227,32 @@ def ratings_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings_parse_job(spark, table_path(tables_dir, "rating_lines"), out)
 
 
+def sets_liked_together(ratings: DataFrame, least: float = 4.0, share: float = 0.1) -> DataFrame:
+    """Sets of two or more items that at least a ``share`` of the users like as a whole.
+
+    A user likes an item if the latest rating of it, ties going to the higher
+    one, is at least ``least``.  Users who like nothing do not count.  Returns
+    ``items`` (ascending), ``freq``, and ``lift``: how much more often the set is
+    liked than if its items were liked independently.
+    """
+    latest = ratings.groupBy("user_id", "item_id").agg(F.max(F.struct("rated_at", "rating")).alias("last"))
+    baskets = materialise(latest.where(F.col("last.rating") >= least).groupBy("user_id").agg(F.collect_list("item_id").alias("items")))
+    users = baskets.count()
+    if not users:
+        return baskets.select("items", F.lit(0).cast("long").alias("freq"), F.lit(0.0).alias("lift"))
+    # A shade below the share, so that rounding never drops a set right at it.
+    mined = FPGrowth(itemsCol="items", minSupport=share * (1 - 1e-9)).fit(baskets).freqItemsets
+    sets = materialise(mined.select(F.array_sort("items").alias("items"), "freq"))
+    single = sets.where("size(items) = 1").select(F.col("items")[0].alias("item"), (F.col("freq") / users).alias("liked"))
+    return sets.where("size(items) > 1").withColumn("item", F.explode("items")).join(single, on="item") \
+        .groupBy("items", "freq").agg((F.col("freq") / users / F.product("liked")).alias("lift"))
+
+
+def items_liked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of items that at least a tenth of the users like together."""
+    return sets_liked_together(parse_ratings(read_table(spark, tables_dir, "rating_lines")).where("valid"))
+
+
 # ---------------------------------------------------------------- profiles and reshaping
 
 

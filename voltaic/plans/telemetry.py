@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
+from ..operators import journeys
 from ..operators import telemetry as tm
 from ..session import materialise, read_table, run_folder, table_path
 from ..sources.files import read_csv, write_csv, write_parquet
@@ -118,10 +119,13 @@ def stop_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tm.public(tm.stop_flags(_status(spark, tables_dir)))
 
 
+def _stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialise(tm.stop_flags(_status(spark, tables_dir)))
+
+
 def _drive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drive-status rows, each neighbour step materialised before the next."""
-    stops = materialise(tm.stop_flags(_status(spark, tables_dir)))
-    return materialise(tm.drive_status(stops))
+    return materialise(tm.drive_status(_stops(spark, tables_dir)))
 
 
 def _modes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +135,7 @@ def _modes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip-boundary labels, written as Parquet and read back."""
     out = run_folder(spark, "drive_status")
-    return _persist(spark, _drive(spark, tables_dir), f"{out}/drive")
+    return _persist(spark, tm.drive_status(_stops(spark, tables_dir)), f"{out}/drive")
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,3 +266,22 @@ def monthly_distance_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'monthly_distance')}/csv"
     write_csv(tm.monthly_distance(_samples(spark, tables_dir)), path)
     return tm.months_as_columns(read_csv(spark, path, "SystemNo string, year int, month int, kilometres double"))
+
+
+def _journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialise(journeys.trip_energy(materialise(tm.sample_phases(_samples(spark, tables_dir)))))
+
+
+def trip_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy drawn and won back on every trip, and its consumption per 100 kilometres."""
+    return journeys.consumption(_journeys(spark, tables_dir))
+
+
+def battery_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable battery capacity of every vehicle per month, from the energy its trips draw per percent of charge."""
+    return journeys.battery_capacity(_journeys(spark, tables_dir))
+
+
+def trip_place_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places that trips join, ranked by PageRank over the network of trips."""
+    return journeys.place_ranks(_journeys(spark, tables_dir))

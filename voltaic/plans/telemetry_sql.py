@@ -91,10 +91,11 @@ _STOPS = f"""
 rest AS (SELECT *, row_number() OVER (PARTITION BY SystemNo ORDER BY rn) AS rn2
          FROM status WHERE status NOT IN ('charging', 'charge_start', 'charge_end')),
 stops AS (
-  SELECT {_cols('x.', _WIDE)}, x.month, x.day,
-         CASE WHEN x.Speed = 0 AND y.Longitude = x.Longitude AND y.Latitude = x.Latitude
-                   AND y.Mileage = x.Mileage THEN 'stoping' ELSE 'drive' END AS stop, x.rn2 AS rn
-  FROM rest x LEFT JOIN rest y ON y.SystemNo = x.SystemNo AND y.rn2 = x.rn2 + 1)"""
+  SELECT {_cols('', _WIDE)}, month, day, rn2 AS rn,
+         CASE WHEN Speed = 0 AND (Longitude, Latitude, Mileage) = lead((Longitude, Latitude, Mileage)) OVER (PARTITION BY SystemNo ORDER BY rn2)
+                   AND Longitude + Latitude + Mileage IS NOT NULL
+              THEN 'stoping' ELSE 'drive' END AS stop
+  FROM rest)"""
 
 _DRIVE = f"""
 drive AS (
@@ -290,7 +291,7 @@ SELECT SignalName, count(*) AS n_rows, count(*) - count(DISTINCT id) AS n_repeat
   max((epoch_us(received_at) - epoch_us(CurrentTime)) / 1e6) AS max_delay
 FROM readings GROUP BY SignalName"""
 
-VEHICLE_TIMELINE_SQL = f"""WITH numbered AS (
+_PHASES = f"""numbered AS (
   SELECT *, row_number() OVER (PARTITION BY SystemNo ORDER BY {_ORDER}) AS nr
   FROM (SELECT DISTINCT {_cols('', _WIDE)} FROM vehicle_samples)),
 standing AS (
@@ -300,7 +301,9 @@ standing AS (
 phases AS (
   SELECT n.*, CASE WHEN BMS_ChargeSt = 1 THEN 'charging' WHEN s.nr IS NULL THEN 'drive' ELSE 'stoping' END AS phase
   FROM numbered n LEFT JOIN standing s ON s.SystemNo = n.SystemNo AND s.nr = n.nr),
-islands AS (SELECT *, nr - row_number() OVER (PARTITION BY SystemNo, phase ORDER BY nr) AS island FROM phases),
+islands AS (SELECT *, nr - row_number() OVER (PARTITION BY SystemNo, phase ORDER BY nr) AS island FROM phases)"""
+
+VEHICLE_TIMELINE_SQL = f"""WITH {_PHASES},
 runs AS (
   SELECT SystemNo, phase, first(CurrentTime ORDER BY nr) AS t0, last(CurrentTime ORDER BY nr) AS t1, count(*) AS n,
          last(BMS_SOC ORDER BY nr) - first(BMS_SOC ORDER BY nr) AS soc, last(Mileage ORDER BY nr) - first(Mileage ORDER BY nr) AS km
@@ -317,3 +320,30 @@ FROM steps GROUP BY ALL"""
 LATEST_SIGNAL_VALUES_SQL = f"""WITH {_clean(False).strip()}
 SELECT SystemNo, SignalName, CurrentTime, id, value FROM clean
 QUALIFY row_number() OVER (PARTITION BY SystemNo, SignalName ORDER BY CurrentTime DESC, id DESC, value DESC) = 1"""
+
+_TRIP_ENERGY = f"""WITH {_PHASES},
+stretches AS (
+  SELECT *, epoch_us(lead(CurrentTime) OVER (PARTITION BY SystemNo, phase, island ORDER BY nr)) - epoch_us(CurrentTime) AS us,
+         isfinite(Motor_OutputPower) AND Motor_OutputPower IS NOT NULL AS known FROM islands WHERE phase = 'drive'),
+energies AS (
+  SELECT SystemNo, first(CurrentTime ORDER BY nr) AS t0, last(CurrentTime ORDER BY nr) AS t1,
+         first(Mileage ORDER BY nr) AS km0, last(Mileage ORDER BY nr) AS km1, first(BMS_SOC ORDER BY nr) AS soc0, last(BMS_SOC ORDER BY nr) AS soc1,
+         coalesce(sum(us / 3.6e9 * Motor_OutputPower) FILTER (known AND Motor_OutputPower > 0), 0) AS drawn,
+         coalesce(sum(us / -3.6e9 * Motor_OutputPower) FILTER (known AND Motor_OutputPower < 0), 0) AS won,
+         coalesce(sum(us / 1e6) FILTER (known IS NOT TRUE), 0.0) AS unknown
+  FROM stretches GROUP BY SystemNo, island HAVING isfinite(km0) AND isfinite(km1) AND km1 > km0)"""
+
+TRIP_ENERGY_SQL = f"""{_TRIP_ENERGY}
+SELECT SystemNo, t0, t1, km1 - km0, drawn, won, unknown, CASE WHEN drawn <> 0 THEN won / drawn END, 100 * drawn / (km1 - km0) FROM energies"""
+
+BATTERY_CAPACITY_SQL = f"""{_TRIP_ENERGY}
+SELECT SystemNo, CAST(year(t0 {_UTC}) AS INTEGER) AS y, CAST(month(t0 {_UTC}) AS INTEGER) AS m, count(*), sum(drawn) - sum(won), sum(soc0 - soc1),
+       100 * (sum(drawn) - sum(won)) / sum(soc0 - soc1)
+FROM energies WHERE unknown = 0 AND isfinite(soc0) AND isfinite(soc1) AND soc1 < soc0 GROUP BY 1, 2, 3"""
+
+LOW_CHARGE_ALERTS_SQL = f"""WITH {_clean(False).strip()},
+told AS (SELECT *, max(CurrentTime) OVER (PARTITION BY SystemNo ORDER BY received_at, id, CurrentTime, value
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+         FROM clean WHERE SignalName = 'BMS_SOC'),
+current AS (SELECT *, lag(value) OVER (PARTITION BY SystemNo ORDER BY CurrentTime) AS before FROM told WHERE latest IS NULL OR CurrentTime > latest)
+SELECT SystemNo, CurrentTime, id, value FROM current WHERE value < 20 AND (before IS NULL OR before >= 20)"""

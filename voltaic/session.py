@@ -83,6 +83,18 @@ def materialise(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, job: str):
+    """``df`` written as a Parquet table in the shared folder and read back.
+
+    For loops that join their state to itself: a checkpoint hands on the
+    planner's size estimate, which such joins square in every round, while a
+    table has the size of its files.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bucketed(df, keys: list[str], job: str):
     """Write ``df`` in sorted buckets by ``keys``; joins on exactly these keys read it without a shuffle.
 

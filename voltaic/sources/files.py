@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.json import infer_schema
 from ..functions.text import strip_space
 
 
@@ -22,8 +23,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "error") -> None:
-    """Write one ``key=value`` folder per distinct value of ``by``."""
-    df.write.mode(mode).partitionBy(*by).parquet(path)
+    """Write one ``key=value`` folder per distinct value of ``by``.
+
+    Rows are first brought together by folder.  Files are sized by their data:
+    a small folder gets one, a large one as many as it needs.
+    """
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def write_single_file(df: DataFrame, path: str, mode: str = "error") -> None:
@@ -56,14 +61,11 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str |
 def parse_json_strings(df: DataFrame, col: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Parse a column of JSON text into a struct column ``parsed``.
 
-    Without ``schema``, the schema is inferred from all documents by the
-    distributed JSON reader, so a field that only one of them has is kept;
-    invalid documents give a null-filled struct.
+    Without ``schema``, the schemas of all documents are merged, so a field that
+    only one of them has is kept; invalid documents give a null-filled struct.
     """
     if schema is None:
-        spark = df.sparkSession
-        schema = spark.read.json(df.select(F.col(col).alias("value"))
-                                 .rdd.map(lambda r: r[0])).schema
+        schema, _ = infer_schema(df, col)
     return df.withColumn("parsed", F.from_json(F.col(col), schema))
 
 
@@ -83,11 +85,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
 
 
 def read_delimited(spark: SparkSession, path: str, names: Sequence[str],
-                   types: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
+                   types: Sequence[str] | None = None, sep: str = ",", rest: str | None = None) -> DataFrame:
     """Split text lines into trimmed fields named ``names``, cast to ``types``.
 
     Without ``types`` every field is a nullable string.  A field that does not
-    cast is null.
+    cast is null.  Further fields go into an array named ``rest``, if given.
     """
     lines = spark.read.text(path)
     parts = F.split(F.col("value"), sep, -1)
@@ -97,6 +99,8 @@ def read_delimited(spark: SparkSession, path: str, names: Sequence[str],
         if types is not None and types[i] != "string":
             field = field.try_cast(types[i])
         cols.append(field.alias(name))
+    if rest:
+        cols.append(F.slice(parts, len(names) + 1, F.greatest(F.size(parts) - len(names), F.lit(0))).alias(rest))
     return lines.select(*cols)
 
 

@@ -43,14 +43,21 @@ def bus_stream(spark: SparkSession, servers: str, topics: str,
                starting_offsets: str = "earliest") -> DataFrame:
     """Messages of the comma-separated ``topics`` from a Kafka-protocol bus.
 
-    Keys are discarded; values become text.  Record coordinates (topic,
-    partition, offset) and the log append time are kept, so downstream
-    de-duplication and event-time windows work as on the captured log.
+    Keys are discarded; see ``bus_records`` for the columns.
     """
-    raw = spark.readStream.format("kafka") \
+    return bus_records(spark.readStream.format("kafka") \
         .option("kafka.bootstrap.servers", servers) \
         .option("subscribe", topics) \
-        .option("startingOffsets", starting_offsets).load()
+        .option("startingOffsets", starting_offsets).load())
+
+
+def bus_records(raw: DataFrame) -> DataFrame:
+    """Records as the bus connector gives them, with the columns that the counts use.
+
+    Values become text.  Record coordinates (topic, partition, offset) and the
+    log append time are kept, so downstream de-duplication and event-time
+    windows work as on the captured log.
+    """
     return raw.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"),
                       F.col("timestamp").alias("sent_at"), F.col("timestamp").alias("arrived_at"))
 
@@ -58,26 +65,20 @@ def bus_stream(spark: SparkSession, servers: str, topics: str,
 def replay_table(df: DataFrame, folder: str, batches: int, order: str) -> str:
     """Stage ``df`` as ``batches`` files in ``order``, written one after another.
 
-    The boundaries come from approximate quantiles of ``order``, so each
-    file holds a contiguous range of about the same size.  Files are written
-    in ascending range order, one job each, so their modification times, and
-    with them the order in which a file stream picks them up, follow
-    ``order``.  A stream over ``folder`` with ``maxFilesPerTrigger=1`` then
-    replays the table as a queue of micro-batches in arrival order.
+    One pass over the table deals it out into contiguous ranges of about the
+    same size.  The ranges are then passed on in ascending order, one job each,
+    so their modification times, and with them the order in which a file
+    stream picks them up, follow ``order``.  A stream over ``folder`` with
+    ``maxFilesPerTrigger=1`` then replays the table as a queue of micro-batches
+    in arrival order.
     """
-    key = F.col(order).cast("double") if dict(df.dtypes)[order] not in ("timestamp", "timestamp_ntz") \
-        else F.unix_micros(F.col(order)).cast("double")
-    keyed = df.withColumn("__k", key)
-    cuts = sorted(set(keyed.approxQuantile("__k", [i / batches for i in range(1, batches)], 0.001)))
-    bounds = [None, *cuts, None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        part = keyed
-        if lo is not None:
-            part = part.where(F.col("__k") >= lo)
-        if hi is not None:
-            part = part.where(F.col("__k") < hi)
-        part.drop("__k").sortWithinPartitions(order).write.parquet(f"{folder}/part-{i:05d}")
+    spark, ranges = df.sparkSession, f"{folder}-ranges"
+    ranged = df.repartitionByRange(batches, order).withColumn("__range", F.spark_partition_id())
+    ranged.write.partitionBy("__range").parquet(ranges)
+    staged = spark.read.schema(ranged.schema).parquet(ranges)
+    for i in range(batches):
+        part = staged.where(F.col("__range") == i).drop("__range")
+        part.repartition(1).sortWithinPartitions(order).write.parquet(f"{folder}/part-{i:05d}")
     return folder
 
 
