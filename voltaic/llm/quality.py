@@ -202,8 +202,8 @@ def score_documents(documents: DataFrame, labels: DataFrame | None = None, sampl
         sample = text.join(F.broadcast(chosen), "doc_id").select("text", "votes").mapInArrow(lean(list_features), "votes long, features binary").collect()
         features = [np.frombuffer(r["features"], np.int32) for r in sample]
         owners, flat = np.repeat(np.arange(len(sample)), [len(f) for f in features]), np.concatenate([np.zeros(0, np.int32), *features])
-        # A feature of one or two texts says nothing about others.
-        common = np.bincount(flat, minlength=FEATURES)[flat] > 2
+        # A feature of one or two texts says nothing about others, if there are others.
+        common = np.bincount(flat, minlength=FEATURES)[flat] > min(2, len(sample) - 1)
         owners, flat = owners[common], flat[common]
         quiet = np.array([r["votes"] == 0 for r in sample])
         silent = counts[[r["votes"] == 0 for r in counted]].sum()
