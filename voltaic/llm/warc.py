@@ -113,11 +113,12 @@ def _parse(data: bytes) -> tuple:
     return number("WARC-Record-ID"), url, fields["WARC-Type"], number("WARC-Refers-To"), digest, size, None if revisit else payload
 
 
-def read_records(index: DataFrame, gap: int = 64 << 10, most: int = 16 << 20) -> DataFrame:
+def read_records(index: DataFrame, gap: int = 64 << 10, most: int = 16 << 20, task_bytes: int = 128 << 20) -> DataFrame:
     """The records that the rows of ``index`` name, as ``RECORD``; a revisit has the full payload's size and digest but no payload.
 
     Ranges of one archive that lie within ``gap`` bytes of each other are read together, up to about ``most`` bytes at
-    a time.  Any part of an index may be passed; rows are dealt out by place, so a large archive is read by many tasks.
+    a time.  Any part of an index may be passed.  Rows are dealt out by place to a task for every ``task_bytes`` of
+    archive, and to one for each of the session's cores at least, so a large archive is read by many tasks.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,10 @@ def read_records(index: DataFrame, gap: int = 64 << 10, most: int = 16 << 20) ->
             yield fetch(run)
 
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(lean(read), RECORD)
+    # The index is small beside the archives, so its own size says nothing about the work.
+    total = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-total // task_bytes))
+    return places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(lean(read), RECORD)
 
 
 def page_archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
