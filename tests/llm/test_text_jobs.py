@@ -49,6 +49,12 @@ def test_repeated_passages(documents):
     assert substrings.remove_repeats(documents.limit(0)).count() == 0
 
 
+def test_windows_of_equal_hash_and_different_words_stay():
+    hashes, docs, starts = np.array([7, 7, 7], np.uint64), np.array([1, 2, 3]), np.zeros(3, np.int64)
+    assert substrings._later(hashes, docs, starts).tolist() == [False, True, True]
+    assert substrings._later(hashes, docs, starts, np.array([1, 2, 1], np.uint64)).tolist() == [False, False, True]
+
+
 def test_near_copies(documents):
     sets = {}
     for r in documents.collect():
@@ -172,6 +178,15 @@ def test_archive_round_trip(spark):
     assert warc.read_records(index.where("record_id = 5")).count() == 1
 
 
+def test_one_archive_is_read_by_several_tasks(spark):
+    pages = spark.range(400).select(F.col("id").alias("record_id"), F.lit(None).cast("string").alias("url"),
+                                    F.encode(F.concat(F.lit("page "), "id"), "UTF-8").alias("payload"))
+    index = warc.write_archives(pages.coalesce(1))
+    read = warc.read_records(index, task_bytes=index.agg(F.sum("length")).first()[0] // 20)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 20 and sum(sizes) == 400 and max(sizes) < 60
+
+
 def test_packing_plan_is_a_valid_best_fit():
     counts = {7: 3, 5: 4, 3: 10, 2: 1, 1: 6}
     filled = {}

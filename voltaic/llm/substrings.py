@@ -24,6 +24,8 @@ from voltaic.session import read_table
 #: Windows without hashes are known to repeat.
 PACKED = "bucket int, docs binary, counts binary, starts binary, hashes binary"
 SPANS = "doc_id long, spans array<int>"
+#: Base of a second hash of every window, which chooses its bucket.
+BUCKET_BASE = 0xA0761D6478BD642F
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -55,8 +57,11 @@ def _rows(buckets: np.ndarray, docs: np.ndarray, starts: np.ndarray, hashes: np.
                                       ["bucket", *out])
 
 
-def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which windows have the hash of one that starts earlier.  Ties in document and start are the same window."""
+def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
+    """Which windows have the hash of one that starts earlier.  Ties in document and start are the same window.
+
+    With ``others``, a second hash of each window, that has to be equal as well.
+    """
     if not len(hashes):
         return np.zeros(0, bool)
     order = np.argsort(hashes, kind="stable")
@@ -70,6 +75,8 @@ def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarr
     first = np.maximum.accumulate(np.where(new, np.arange(len(h)), 0))
     later = np.zeros(len(hashes), bool)
     later[order] = (d != d[first]) | (s != s[first])
+    if others is not None:
+        later[order] &= others[order] == others[order][first]
     return later
 
 
@@ -90,14 +97,16 @@ def repeated_spans(documents: DataFrame, window: int, chars_per_bucket: int = 12
             for part in slices(chunk, "text"):
                 hashes, rows = word_hashes(*text_bytes(part.column("text")))
                 keys, first = window_hashes(hashes, rows, window)
+                others, _ = window_hashes(hashes, rows, window, BUCKET_BASE)
                 begins = np.searchsorted(rows, rows[first])
-                found.append((keys, part.column("doc_id").to_numpy()[rows[first]], first - begins))
+                found.append((keys, part.column("doc_id").to_numpy()[rows[first]], first - begins, others))
             if not found:
                 continue
-            hashes, docs, starts = (np.concatenate(x) for x in zip(*found, strict=True))
+            hashes, docs, starts, others = (np.concatenate(x) for x in zip(*found, strict=True))
             # Repeats within the chunk need no counting elsewhere, so a hot passage leaves each chunk once.
-            later = _later(hashes, docs, starts)
-            yield _rows((hashes[~later] >> np.uint64(33)).astype(np.int64) % buckets, docs[~later], starts[~later], hashes[~later])
+            later = _later(hashes, docs, starts, others)
+            # Windows meet only where the second hash agrees on the bucket, so more text makes the comparison stricter.
+            yield _rows((others[~later] >> np.uint64(1)).astype(np.int64) % buckets, docs[~later], starts[~later], hashes[~later])
             yield _rows(_home(docs[later], buckets), docs[later], starts[later], None)
 
     def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +148,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     columns stay; ``text`` loses the repeated words and the white space after each, and ``n_words`` and ``n_removed`` are
     added in place of any columns of those names.  A null text counts as empty and stays null.  A row without ``doc_id``
     stays as it is.  Rows that repeat a ``doc_id`` are one document, so exact repeats both stay.  Two different passages
-    are taken for equal with a chance of about n**2 / 2**65 for n windows in all.
+    are taken for equal with a chance of about n**2 / (b * 2**65) for n windows in b buckets of 12 million characters:
+    two hashes have to agree, the second one on the bucket.
     """
     documents = documents.drop("n_words", "n_removed")
     spans = written(repeated_spans(documents, window), "repeated-spans").select(F.col("doc_id").alias("__doc_id"), F.col("spans").alias("__spans"))

@@ -86,8 +86,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return RangeHashes(data.astype(np.uint64) + np.uint64(1), BYTE_BASE)(starts, ends), rows
 
 
-def window_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every window of ``size`` words within one row, and the index of its first word."""
+def window_hashes(words: np.ndarray, rows: np.ndarray, size: int, base: int = WORD_BASE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every window of ``size`` words within one row, and the index of its first word.
+
+    Hashes by different odd bases are independent of each other.
+    """
     starts = np.arange(max(0, len(words) - size + 1))
     starts = starts[rows[starts] == rows[starts + size - 1]]
-    return RangeHashes(words, WORD_BASE)(starts, starts + size), starts
+    return RangeHashes(words, base)(starts, starts + size), starts
