@@ -9,6 +9,7 @@ from collections import Counter
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 
 def tables_dir(scale: str) -> str:
@@ -53,3 +54,11 @@ def same_rows(spark_rows, duck_rows, digits: int = 6) -> tuple[bool, str]:
     only_a = list((a - b).items())[:5]
     only_b = list((b - a).items())[:5]
     return False, f"spark {sum(a.values())} rows, duckdb {sum(b.values())}; only spark {only_a}; only duckdb {only_b}"
+
+
+def staged(df, folder: str, parts: int, order: str) -> str:
+    """``df`` as files that arrived one after another: ``parts`` folders below ``folder``, in ascending ``order``."""
+    ranged = df.repartitionByRange(parts, order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    for i in range(parts):
+        ranged.where(F.col("__range") == i).drop("__range").coalesce(1).write.parquet(f"{folder}/part-{i:05d}")
+    return folder

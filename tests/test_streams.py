@@ -7,10 +7,12 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from compare import tables_dir
+import pytest
+from compare import staged as stage_files, tables_dir
 from voltaic.plans import streams
 from voltaic.streaming import counts
-from voltaic.streaming.sources import bus_records, parquet_stream, replay_table, socket_stream
+from voltaic.streaming.replay import replay
+from voltaic.streaming.sources import bus_records, parquet_stream, socket_stream
 
 
 def test_interval_counts_survive_a_restart(spark, tmp_path):
@@ -42,7 +44,7 @@ def test_interval_counts_survive_a_restart(spark, tmp_path):
 def test_ingest_restart_keeps_one_row_per_id(spark, tmp_path):
     folder = tables_dir("sf0.001")
     readings = spark.read.parquet(f"{folder}/signal_readings.parquet")
-    staged = replay_table(readings, str(tmp_path / "all"), 4, "received_at")
+    staged = stage_files(readings, str(tmp_path / "all"), 4, "received_at")
     parts = sorted(os.listdir(staged))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -67,7 +69,7 @@ def test_missing_count_table_reads_as_empty(spark, tmp_path):
 def test_ingest_is_exact_when_files_arrive_out_of_order(spark, tmp_path):
     folder = tables_dir("sf0.001")
     readings = spark.read.parquet(f"{folder}/signal_readings.parquet")
-    staged = replay_table(readings, str(tmp_path / "all"), 3, "received_at")
+    staged = stage_files(readings, str(tmp_path / "all"), 3, "received_at")
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = str(tmp_path / "job")
@@ -159,12 +161,51 @@ def test_alerts_survive_restarts_and_late_readings(spark, tmp_path):
     assert seen == [[2], [2, 5], [2, 5], [2, 5, 10]]
 
 
-def test_replay_keeps_the_order(spark, tmp_path):
-    rows = spark.range(1000).select("id", ((F.col("id") * 7919) % 1000).alias("at")).repartition(5)
-    folder = replay_table(rows, str(tmp_path / "queue"), 4, "at")
-    tops = []
-    for part in sorted(os.listdir(folder)):
-        at = [r["at"] for r in spark.read.parquet(os.path.join(folder, part)).collect()]
-        assert at == sorted(at) and len(at) > 100
-        tops.append((at[0], at[-1]))
-    assert tops == sorted(tops) and all(a[1] < b[0] for a, b in zip(tops, tops[1:]))
+def test_replay_keeps_its_order_over_a_failure_and_a_longer_log(spark, tmp_path):
+    # Made-up log: 1,000 rows in no order, some with equal times and some without any.
+    def write(first, last):
+        at = F.when(F.col("id") % 50 != 0, F.timestamp_seconds(F.floor(F.col("id") * 7919 % 1000 / 3) + first))
+        spark.range(first, last).select("id", at.alias("at")).repartition(3).write.mode("append").parquet(str(tmp_path / "log"))
+
+    seen = []
+
+    def run(fail_after=None):
+        ranges, rows = replay(spark.read.parquet(str(tmp_path / "log")), "at", 4)
+
+        def take(batch, epoch):
+            if epoch == fail_after:
+                raise ValueError("made-up failure")
+            seen.append([(r["at"] is not None, r["at"], r["id"]) for r in rows(batch).collect()])
+
+        q = ranges.writeStream.foreachBatch(take).option("checkpointLocation", str(tmp_path / "checkpoint")) \
+            .trigger(**streams.AT_ONCE).start()
+        counts.run_through(q)
+
+    write(0, 1000)
+    with pytest.raises(Exception, match="made-up failure"):
+        run(fail_after=2)
+    assert len(seen) == 2
+    run()
+    assert len(seen) == 4 and all(150 < len(part) < 350 for part in seen)
+    assert all(max(a)[:2] < min(b)[:2] for a, b in zip(seen, seen[1:]))
+    assert sorted(i for part in seen for *_, i in part) == list(range(1000))
+    run()
+    assert len(seen) == 4
+    write(1001, 1050)
+    run()
+    assert sorted(i for part in seen[4:] for *_, i in part) == list(range(1001, 1050))
+
+
+def test_replayed_counts_equal_a_batch_count(spark, tmp_path):
+    # Made-up readings; the second run adds only what came since the first.
+    log = spark.range(500).select("id", F.timestamp_seconds(F.col("id") % 90).alias("received_at"))
+    for upto in (40, 90, 90):
+        part = log.where(F.col("received_at") < F.timestamp_seconds(F.lit(upto)))
+        got = {(r.batch_start.second + 60 * r.batch_start.minute, r.bucket): r.n for r in streams.bucket_counts(spark, part, str(tmp_path / "job"), 3).collect()}
+        want = {}
+        for i in range(500):
+            if i % 90 < upto:
+                key = (i % 90 // 20 * 20, i % 10)
+                want[key] = want.get(key, 0) + 1
+        assert got == want
+    assert streams.bucket_counts(spark, log.limit(0), str(tmp_path / "empty")).count() == 0

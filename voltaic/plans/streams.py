@@ -19,10 +19,13 @@ from ..streaming import counts
 from ..streaming.alerts import read_alerts, start_alerts
 from ..streaming.ingest import read_ingested, start_dedup_ingest
 from ..streaming.latest import read_latest, start_latest
-from ..streaming.sources import parquet_stream, replay_table
+from ..streaming.replay import replay
+from ..streaming.sources import parquet_stream
 
 MESSAGE_TOPICS = "fleet.words,fleet.digits"
 REPLAY_BATCHES = 8
+#: One micro-batch after the other without a pause.
+AT_ONCE = {"processingTime": "0 seconds"}
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,25 +87,26 @@ def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sliding_counts(spark, _messages(spark, tables_dir), folder)
 
 
-def signal_bucket_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings per twenty-second arrival interval and id bucket (id mod 10).
+def bucket_counts(spark: SparkSession, readings: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Replay stored ``readings`` in order of arrival and count them per twenty seconds and id bucket (id mod 10).
 
-    The table is replayed as a sequence of files in arrival order, consumed
-    one file per micro-batch.
+    A second run on the same ``folder`` counts only what arrived since.
     """
-    folder = run_folder(spark, "signal_bucket_count")
-    staged = replay_table(read_table(spark, tables_dir, "signal_readings"), f"{folder}/input",
-                          REPLAY_BATCHES, "received_at")
-    stream = parquet_stream(spark, staged, max_files_per_trigger=1)
+    ranges, rows = replay(readings, "received_at", batches)
     q = counts.start_partial_counts(
-        stream, lambda b: [counts.interval_start("received_at", 20).alias("batch_start"),
+        ranges, lambda b: [counts.interval_start("received_at", 20).alias("batch_start"),
                            F.pmod(F.col("id"), F.lit(10)).cast("int").alias("bucket")],
-        f"{folder}/counts", f"{folder}/checkpoint")
-    counts.run_to_end(q)
+        f"{folder}/counts", f"{folder}/checkpoint", AT_ONCE, rows=rows)
+    counts.run_through(q)
     return counts.read_counts(spark, f"{folder}/counts", ["batch_start", "bucket"],
                               "batch_start timestamp, bucket int, n bigint")
 
 
+def signal_bucket_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per twenty-second arrival interval and id bucket, from the telemetry log replayed in order."""
+    return bucket_counts(spark, read_table(spark, tables_dir, "signal_readings"), run_folder(spark, "signal_bucket_count"))
+
+
 READING_COLUMNS = ["SystemNo", "Longitude", "Latitude", "Speed", "Direction", "Elevation", "Acc",
                    "IsLocation", "Mileage", "CurrentTime", "id", "SignalName", "CurrentValue",
                    "received_at"]
@@ -202,16 +206,20 @@ def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rising_words(daily_word_counts(spark, _messages(spark, tables_dir), folder, "fleet.words"))
 
 
+def _usable_charges(readings: DataFrame) -> DataFrame:
+    return clean_signals(readings.where("SignalName = 'BMS_SOC'"), positive_only=False)
+
+
 def charge_alerts(spark: SparkSession, readings: DataFrame, folder: str, below: float = 20.0) -> DataFrame:
     """Bring the alerts in ``folder`` up to date with a stream of readings in order of arrival, and return them."""
-    usable = lambda batch: clean_signals(batch.where("SignalName = 'BMS_SOC'"), positive_only=False)
-    counts.run_to_end(start_alerts(readings, usable, below, folder))
+    counts.run_to_end(start_alerts(readings, _usable_charges, below, folder))
     return read_alerts(spark, folder)
 
 
 def low_charge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert each time a vehicle's battery charge falls below 20 percent."""
+    """One alert each time a vehicle's battery charge falls below 20 percent, from the telemetry log replayed in order."""
     folder = run_folder(spark, "low_charge_alerts")
     charges = read_table(spark, tables_dir, "signal_readings").where("SignalName = 'BMS_SOC'")
-    staged = replay_table(charges, f"{folder}/input", REPLAY_BATCHES, "received_at")
-    return charge_alerts(spark, parquet_stream(spark, staged, max_files_per_trigger=1), f"{folder}/job")
+    ranges, rows = replay(charges, "received_at", REPLAY_BATCHES)
+    counts.run_through(start_alerts(ranges, lambda batch: _usable_charges(rows(batch)), 20.0, folder, AT_ONCE))
+    return read_alerts(spark, folder)

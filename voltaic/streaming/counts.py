@@ -118,3 +118,11 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def run_through(query) -> None:
+    """Let a ``processingTime`` query process all there is, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

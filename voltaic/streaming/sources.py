@@ -1,8 +1,6 @@
-"""Stream sources: arriving files, sockets, a message bus, and table replay.
+"""Stream sources: arriving files, sockets and a message bus.
 
-File sources read the files already present as well as new ones.  Replay
-stages a table as ordered files so that a file-stream query consumes it in
-several micro-batches, the Structured Streaming form of a queue of batches.
+File sources read the files already present as well as new ones.
 """
 
 from __future__ import annotations
@@ -62,26 +60,6 @@ def bus_records(raw: DataFrame) -> DataFrame:
                       F.col("timestamp").alias("sent_at"), F.col("timestamp").alias("arrived_at"))
 
 
-def replay_table(df: DataFrame, folder: str, batches: int, order: str) -> str:
-    """Stage ``df`` as ``batches`` files in ``order``, written one after another.
-
-    One pass over the table deals it out into contiguous ranges of about the
-    same size.  The ranges are then passed on in ascending order, one job each,
-    so their modification times, and with them the order in which a file
-    stream picks them up, follow ``order``.  A stream over ``folder`` with
-    ``maxFilesPerTrigger=1`` then replays the table as a queue of micro-batches
-    in arrival order.
-    """
-    spark, ranges = df.sparkSession, f"{folder}-ranges"
-    ranged = df.repartitionByRange(batches, order).withColumn("__range", F.spark_partition_id())
-    ranged.write.partitionBy("__range").parquet(ranges)
-    staged = spark.read.schema(ranged.schema).parquet(ranges)
-    for i in range(batches):
-        part = staged.where(F.col("__range") == i).drop("__range")
-        part.repartition(1).sortWithinPartitions(order).write.parquet(f"{folder}/part-{i:05d}")
-    return folder
-
-
 def start_preview(stream: DataFrame, rows: int = 10, name: str | None = None, to_memory: bool = False):
     """Show the head of every micro-batch on the console, or keep it in a memory table.
 
