@@ -152,6 +152,12 @@ def split_copies(df: DataFrame, train: float, seed: int) -> DataFrame:
     return copies.select(*df.columns, F.when(draw < train, F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 
+def _drawn(df: DataFrame, train: float) -> tuple[DataFrame, DataFrame]:
+    """The training and test rows of ``split_copies``, drawn once: estimators pass over them many times."""
+    rows = cut_lineage(split_copies(df, train, SEED))
+    return tuple(rows.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+
+
 def random_split_samples(spark: SparkSession, tables_dir: str, train: float = 0.7,
                          seed: int = SEED) -> DataFrame:
     """Every sample once, labelled ``train`` (probability ``train``) or ``test``.
@@ -274,7 +280,7 @@ def embedding_tree_classifier(spark: SparkSession, tables_dir: str, dims: int |
     """
     data, others = _embeddings_labelled(spark, tables_dir, dims)
     indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4).fit(data)
-    train, test = data.randomSplit([0.7, 0.3], seed=SEED)
+    train, test = _drawn(data, 0.7)
     tree = DecisionTreeClassifier(labelCol="label", featuresCol="indexed", impurity="gini",
                                   maxDepth=5, maxBins=32, seed=SEED)
     model = Pipeline(stages=[indexer, tree]).fit(train)
@@ -477,7 +483,7 @@ def ratings_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ratings = parse_ratings(read_table(spark, tables_dir, "rating_lines")).where("valid") \
         .select("user_id", "item_id", "rating")
-    train, test = ratings.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = _drawn(ratings, 0.8)
     model = _factorisation(spark).fit(train)
     scored = model.transform(test)
     rmse = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(scored)
