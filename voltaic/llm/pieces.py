@@ -1,10 +1,12 @@
 """SentencePiece encoding and decoding over a lattice of pieces.
 
-For each distinct word, all substrings up to the longest piece's length are
-joined to the piece table.  The matches are the edges of the word's lattice, and
+Each task looks up all substrings of its new words, up to the longest piece's
+length, in the piece table.  The matches are the edges of the word's lattice, and
 a fold over its positions keeps the best way to each.  In a byte-pair model that
 way is the one whose neighbouring pieces would not have merged otherwise, and
-there is exactly one, so the ids are those of the SentencePiece library.
+there is exactly one, so the ids are those of the SentencePiece library.  The
+lattice stays inside the task: as joined tables, the edges and the words of all
+documents would be shuffled, several times the size of the text.
 """
 
 from __future__ import annotations
