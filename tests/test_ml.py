@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from compare import tables_dir
+from voltaic.operators import topics
 from voltaic.plans import ml
 
 
@@ -128,6 +129,16 @@ def test_topics_cover_every_message_with_words(spark):
     assert [len(r.terms) for r in rows if r.kind == "topic"] == [3] * 10
 
 
+def test_topics_are_the_same_for_small_and_large_vocabularies(spark):
+    # Made-up counts of 30 words in 40 documents.
+    counts = spark.range(1200).selectExpr("concat('d', id % 40) doc", "concat('w', id div 40) word", "1 + id % 3 n").where("n > 1")
+    few, many = (topics.fit_topics(counts, 3, 2, seed=1, at_hand=n) for n in (1000, 0))
+    assert few.tokens == many.tokens and np.isclose(few.log_likelihood, many.log_likelihood)
+    for a, b, key in ((few.terms, many.terms, "word"), (few.documents, many.documents, "doc")):
+        a, b = ({r[key]: r.weights for r in df.collect()} for df in (a, b))
+        assert {*a} == {*b} and all(np.allclose(a[x], b[x]) for x in a)
+
+
 def test_word_vectors_list_other_words_nearest_first(spark):
     near = [r.similarity for r in ml.message_word2vec(spark, tables_dir("sf0.001")).collect()]
     assert len(near) == 5 and near == sorted(near, reverse=True) and near[0] <= 1.0 + 1e-6
