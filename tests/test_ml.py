@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from compare import tables_dir
-from voltaic.operators import topics
+from voltaic.operators import terms, topics
 from voltaic.plans import ml
 
 
@@ -139,6 +139,21 @@ def test_topics_are_the_same_for_small_and_large_vocabularies(spark):
         assert {*a} == {*b} and all(np.allclose(a[x], b[x]) for x in a)
 
 
+def test_words_are_counted_within_their_document(spark):
+    # Made-up texts.
+    texts = spark.createDataFrame([(1, "b a\tb\n b"), (2, " "), (3, None), (4, "Ä")], "id long, text string")
+    found = terms.term_counts(texts, "id", "text")
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 1), (1, "b", 3), (4, "Ä", 1)]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_with_one_key_share_their_term_counts(spark, tmp_path):
+    # Made-up texts.
+    texts = spark.createDataFrame([(1, "a b a"), (1, "a b a"), (2, "b")], "id long, text string")
+    terms.write_term_counts(texts, "id", "text", str(tmp_path / "vocabulary"), str(tmp_path / "vectors"))
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "vectors")).collect()) == ["1 1:4 2:2", "1 1:4 2:2", "2 2:1"]
+
+
 def test_word_vectors_list_other_words_nearest_first(spark):
     near = [r.similarity for r in ml.message_word2vec(spark, tables_dir("sf0.001")).collect()]
     assert len(near) == 5 and near == sorted(near, reverse=True) and near[0] <= 1.0 + 1e-6
