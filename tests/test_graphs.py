@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import heapq
 import random
+from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from voltaic.operators import blocks
 from voltaic.operators import graph as g
 
 FOLLOWERS = [(2, 1), (4, 1), (1, 2), (6, 3), (7, 3), (7, 6), (6, 7), (3, 7)]
@@ -159,6 +161,32 @@ def test_a_hub_is_split_without_changing_results(spark, monkeypatch):
     assert results() == whole
 
 
+def test_ranks_travel_in_blocks_and_equal_a_plain_loop(spark, monkeypatch):
+    rng = random.Random(4)
+    pairs = [(0, i) for i in range(1, 250)] + [(i, 0) for i in range(1, 250)] + [(rng.randrange(250), rng.randrange(300)) for _ in range(600)]
+    edges, ids = spark.createDataFrame(pairs, "src long, dst long"), spark.range(310)
+    out = Counter(a for a, _ in pairs)
+    rank, delta = [0.15] * 310, [0.15] * 310
+    while any(d > 1e-3 for d in delta):
+        received = [0.0] * 310
+        for a, b in pairs:
+            received[b] += delta[a] / out[a] if delta[a] > 1e-3 else 0
+        delta = [0.85 * x for x in received]
+        rank = [r + d for r, d in zip(rank, delta)]
+    want = [r * 310 / sum(rank) for r in rank]
+
+    monkeypatch.setattr(blocks, "BLOCK_VERTICES", 60)
+    monkeypatch.setattr(blocks, "ROW_EDGES", 50)
+    got = {r.id: r.rank for r in g.pagerank_tolerance(ids, edges, 1e-3).collect()}
+    assert len(got) == 310 and all(abs(got[i] - want[i]) < 1e-9 for i in range(310))
+
+    laid = blocks.block_graph(ids, g._rank_weights(edges))
+    state = blocks.pass_on(blocks.start(laid, 1.0, 1.0), laid, lambda ranks, received: (ranks + received, received))
+    assert state.count() == 6 and 6 < laid.edges.count() < 40
+    assert g.pagerank_tolerance(ids.limit(0), edges.limit(0)).count() == 0
+    assert set(ranks(g.pagerank_tolerance(ids, edges.limit(0))).values()) == {1.0}
+
+
 def test_shortest_paths_equal_a_plain_search(spark):
     rng = random.Random(3)
     rows = [(rng.randrange(200), rng.randrange(200), rng.choice([None, 0, 1, 1, 2, 5, 30])) for _ in range(600)]
