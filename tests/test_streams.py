@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import pytest
 from compare import staged as stage_files, tables_dir
 from voltaic.plans import streams
-from voltaic.streaming import counts
+from voltaic.streaming import counts, ingest
 from voltaic.streaming.replay import replay
 from voltaic.streaming.sources import bus_records, parquet_stream, socket_stream
 
@@ -81,6 +81,14 @@ def test_ingest_is_exact_when_files_arrive_out_of_order(spark, tmp_path):
     assert table.join(earliest, "id").where(F.col("received_at") != F.col("m")).count() == 0
 
 
+def test_ingest_sorts_more_rows_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_ROWS", 100)
+    twice = spark.range(0, 2000, 1, 1).select((F.col("id") % 1000).alias("id"), F.col("id").alias("received_at"))
+    first = ingest.earliest_per_key(twice, "id", "received_at")
+    assert first.rdd.getNumPartitions() == 20
+    assert first.count() == 1000 and first.where("id <> received_at").count() == 0
+
+
 def test_counts_do_not_depend_on_arrival_order(spark, tmp_path):
     """Files that each span the whole period: every record still counts, and once."""
     log = spark.read.parquet(f"{tables_dir('sf0.001')}/stream_messages.parquet")

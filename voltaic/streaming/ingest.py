@@ -12,15 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: A task sorts about this many rows.
+TASK_ROWS = 250_000
+
 
 def earliest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """The row with the smallest ``order`` per ``key``; ties fall to the other columns.
 
-    One aggregate with map-side partial minima, so a key repeated many times
-    never gathers its copies in one place.
+    Minima of whole rows need rows sorted by ``key``.  They are dealt out before
+    that, to more tasks the more rows there are, so a task's memory depends
+    neither on the size of the table nor on that of its files.
     """
     others = [c for c in df.columns if c not in (key, order)]
-    best = df.groupBy(key).agg(F.min(F.struct(order, *others)).alias("__r"))
+    dealt = df.repartition(max(1, -(-df.count() // TASK_ROWS)), key)
+    best = dealt.groupBy(key).agg(F.min(F.struct(order, *others)).alias("__r"))
     return best.select(key, *[F.col(f"__r.{c}").alias(c) for c in [order, *others]]).select(*df.columns)
 
 
