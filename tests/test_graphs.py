@@ -187,6 +187,13 @@ def test_ranks_travel_in_blocks_and_equal_a_plain_loop(spark, monkeypatch):
     assert set(ranks(g.pagerank_tolerance(ids, edges.limit(0))).values()) == {1.0}
 
 
+def test_blocks_weigh_edges_by_their_share_of_those_that_leave(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 2), (1, 2), (1, 3), (3, 3)], "src long, dst long")
+    laid = blocks.block_graph(spark.range(1, 5), edges)
+    state = blocks.pass_on(blocks.start(laid, 0.0, 1.0), laid, lambda ranks, received: (received, received))
+    assert {r.id: r.rank for r in blocks.ranks_by_id(state, laid).collect()} == {1: 0.0, 2: 0.75, 3: 1.25, 4: 0.0}
+
+
 def test_shortest_paths_equal_a_plain_search(spark):
     rng = random.Random(3)
     rows = [(rng.randrange(200), rng.randrange(200), rng.choice([None, 0, 1, 1, 2, 5, 30])) for _ in range(600)]

@@ -43,8 +43,11 @@ class BlockGraph:
     edges: DataFrame
 
 
-def block_graph(ids: DataFrame, w: DataFrame) -> BlockGraph:
-    """Lay out distinct weighted edges (``src``, ``dst``, ``w``) between ``ids`` for ``pass_on``."""
+def block_graph(ids: DataFrame, edges: DataFrame) -> BlockGraph:
+    """Lay out ``edges`` (``src``, ``dst``) between ``ids`` for ``pass_on``.
+
+    The weight from one vertex to another is the share of the edges leaving the first that go to the second.
+    """
     def pack(key: tuple, edges: pa.Table) -> pa.Table:
         """Edges of one piece as one row, in the order of their targets."""
         source, target, w = (edges[c].to_numpy() for c in ("source", "target", "w"))
@@ -54,20 +57,22 @@ def block_graph(ids: DataFrame, w: DataFrame) -> BlockGraph:
         arrays = {"sources": source[order].astype(np.int32), "weights": w[order], "first": first, "targets": target[first]}
         return pa.table({"block": [key[0].as_py()], "piece": [key[1].as_py()]} | {c: [a.tobytes()] for c, a in arrays.items()})
 
-    ids, w = materialise(ids.select("id")), materialise(w)
-    n = max(1, -(-ids.count() // BLOCK_VERTICES), -(-w.count() // BLOCK_EDGES))
+    ids = materialise(ids.select("id"))
+    pairs = materialise(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times")))
+    n = max(1, -(-ids.count() // BLOCK_VERTICES), -(-pairs.count() // BLOCK_EDGES))
     block = lambda key: F.pmod(F.xxhash64(key), F.lit(n))
-    vertices = materialise(ids.withColumn("block", block("id")).withColumn(
+    leaving = pairs.groupBy(F.col("src").alias("id")).agg(F.sum("times").alias("out"), F.count(F.lit(1)).alias("targets"))
+    vertices = materialise(ids.join(leaving, "id", "left").withColumn("block", block("id")).withColumn(
         "place", F.row_number().over(Window.partitionBy("block").orderBy("id")).cast("long") - 1))
 
-    leaving = w.groupBy(block("src").alias("block")).agg(F.ceil(F.count(F.lit(1)) / ROW_EDGES).alias("pieces"))
-    blocks = materialise(vertices.groupBy("block").agg(F.count(F.lit(1)).alias("n")).join(leaving, "block", "left")
-                         .select("block", "n", F.coalesce("pieces", F.lit(1)).alias("pieces")))
+    blocks = materialise(vertices.groupBy("block").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.ceil(F.sum("targets") / ROW_EDGES), F.lit(1)).alias("pieces")))
 
-    source = vertices.select(F.col("id").alias("src"), "block", F.col("place").alias("source"))
-    target = vertices.select(F.col("id").alias("dst"), (F.shiftleft("block", 32) + F.col("place")).alias("target"))
-    packed = w.join(source, "src").join(target, "dst").join(F.broadcast(blocks), "block") \
-        .select("block", F.pmod(F.xxhash64("dst"), "pieces").alias("piece"), "source", "target", "w") \
+    # The vertices fit in memory part by part, so the edges need no sorting.
+    source = vertices.select(F.col("id").alias("src"), "block", F.col("place").alias("source"), "out").hint("shuffle_hash")
+    target = vertices.select(F.col("id").alias("dst"), (F.shiftleft("block", 32) + F.col("place")).alias("target")).hint("shuffle_hash")
+    packed = pairs.join(source, "src").join(target, "dst").join(F.broadcast(blocks), "block") \
+        .select("block", F.pmod(F.xxhash64("dst"), "pieces").alias("piece"), "source", "target", (F.col("times") / F.col("out")).alias("w")) \
         .groupBy("block", "piece").applyInArrow(
             pack, "block long, piece long, sources binary, weights binary, first binary, targets binary")
     # Blocks that nothing leaves have a row too, as every block's ranks go through its first row.
